@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators import integrity as I
 from carelake.operators import mart as M
+from carelake.operators import quality as Q
 from carelake.operators import reports as R
 from carelake.plans import context as C
 from carelake.sources import loading
@@ -106,3 +108,90 @@ def top_high_utilizers(spark: SparkSession, folder: str) -> DataFrame:
 def top_readmitted_by_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 costliest patients with a 30-day readmission."""
     return R.top_readmitted_by_cost(C.mart(spark, folder).mart_patient_journey)
+
+
+# ---- quality -----------------------------------------------------------------
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the four loaded sources and the six mart tables."""
+    raw = C.raw_sources(spark, folder)
+    return Q.table_counts(loading.loaded_sources(raw), C.mart_from_raw(raw))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quality rule with its violation count, in build order."""
+    raw = C.raw_sources(spark, folder)
+    return Q.quality_report(loading.loaded_sources(raw), C.mart_from_raw(raw))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys appearing in more than one raw row."""
+    return I.key_violations(C.raw_sources(spark, folder))
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per source column among current rows."""
+    return I.null_violations(C.current(spark, folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows pointing at a patient or encounter that is not loaded."""
+    raw = C.raw_sources(spark, folder)
+    return I.orphan_references(loading.current_sources(raw), loading.loaded_sources(raw))
+
+
+def lab_patient_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab orders whose patient differs from their encounter's."""
+    return I.lab_patient_mismatch(C.loaded(spark, folder))
+
+
+def claim_patient_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims whose patient differs from the billed encounter's."""
+    return I.claim_patient_mismatch(C.loaded(spark, folder))
+
+
+def negative_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters discharged before admission."""
+    return I.negative_stays(C.loaded(spark, folder).encounters)
+
+
+def encounters_without_claim(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded encounters with no loaded claim."""
+    return I.encounters_without_claim(C.loaded(spark, folder))
+
+
+def overlapping_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of a patient's encounters with overlapping intervals."""
+    raw = C.raw_sources(spark, folder)
+    return I.overlapping_encounters(loading.loaded_sources(raw).encounters, C.hot_patients(raw))
+
+
+def visits_after_death(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters admitted after the patient's recorded death."""
+    return I.visits_after_death(C.loaded(spark, folder).encounters)
+
+
+def duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters billed by more than one claim."""
+    return I.duplicate_claims(C.loaded(spark, folder).claims)
+
+
+def registration_after_first_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients registered after their first encounter."""
+    return I.registration_after_first_visit(C.loaded(spark, folder))
+
+
+def category_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored spellings of the categorical columns."""
+    return I.category_value_profile(C.current(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-arriving rows per table and extraction month."""
+    raw = C.raw_sources(spark, folder)
+    return I.late_arrivals(raw, loading.current_sources(raw))
+
+
+def in_care_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters whose latest row has no discharge yet."""
+    return I.in_care_encounters(C.current(spark, folder))

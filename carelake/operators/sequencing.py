@@ -101,6 +101,77 @@ def with_next(df: DataFrame, partition: Sequence[str], order: Sequence[str | Col
     return plain(cold, partition).unionByName(hot_out)
 
 
+def with_running(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column],
+                 value: Column, name: str, how: str = "sum", exclusive: bool = False,
+                 hot: list[tuple] | None = None) -> DataFrame:
+    """Add ``name``: running ``sum`` or ``max`` of ``value`` in ``order``.
+
+    With ``exclusive`` the current row is left out (null before the first
+    row).  Hot keys are sliced; each slice starts from the aggregate of all
+    earlier slices of its key, which is exact because sum and max are
+    associative.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    upper = -1 if exclusive else Window.currentRow
+
+    def plain(frame: DataFrame, part) -> DataFrame:
+        w = (Window.partitionBy(*part).orderBy(*_cols(order))
+             .rowsBetween(Window.unboundedPreceding, upper))
+        return frame.withColumn(name, agg(value).over(w))
+
+    split = _split_hot(df, partition, hot)
+    if split is None:
+        return plain(df, partition)
+    cold, hot_df, slices = split
+    sliced = _sliced(hot_df, partition, order, slices)
+    part = list(partition) + ["_slice"]
+    within = plain(sliced, part)
+    totals = sliced.groupBy(*part).agg(agg(value).alias("_total"))
+    w_before = (Window.partitionBy(*partition).orderBy("_slice")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    carry = totals.withColumn("_carry", agg("_total").over(w_before)).select(*part, "_carry")
+    joined = within.join(carry, part, "left")
+    if how == "sum":
+        combined = F.when(F.col(name).isNull() & F.col("_carry").isNull(), F.lit(None)) \
+            .otherwise(F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
+    else:
+        combined = F.greatest(F.col(name), F.col("_carry"))
+    hot_out = joined.withColumn(name, combined.cast(within.schema[name].dataType)) \
+        .drop("_carry", "_slice")
+    return plain(cold, partition).unionByName(hot_out)
+
+
+def with_following_first(df: DataFrame, partition: Sequence[str],
+                         order: Sequence[str | Column], value: Column, name: str,
+                         hot: list[tuple] | None = None) -> DataFrame:
+    """Add ``name``: the first non-null ``value`` strictly after the current row."""
+    def plain(frame: DataFrame, part) -> DataFrame:
+        w = (Window.partitionBy(*part).orderBy(*_cols(order))
+             .rowsBetween(1, Window.unboundedFollowing))
+        return frame.withColumn(name, F.first(value, ignorenulls=True).over(w))
+
+    split = _split_hot(df, partition, hot)
+    if split is None:
+        return plain(df, partition)
+    cold, hot_df, slices = split
+    sliced = _sliced(hot_df, partition, order, slices).withColumn("_value", value)
+    part = list(partition) + ["_slice"]
+    within = plain(sliced, part)
+    firsts = (sliced.where(F.col("_value").isNotNull()).groupBy(*part)
+              .agg(F.min_by("_value", F.struct(*_cols(order))).alias("_first")))
+    w_after = (Window.partitionBy(*partition).orderBy("_slice")
+               .rowsBetween(1, Window.unboundedFollowing))
+    # Slices without any non-null value still need the carry of later slices.
+    all_slices = sliced.select(*part).distinct()
+    slice_firsts = all_slices.join(firsts, part, "left")
+    carry = (slice_firsts.withColumn("_carry", F.first("_first", ignorenulls=True).over(w_after))
+             .select(*part, "_carry"))
+    hot_out = (within.join(carry, part, "left")
+               .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
+               .drop("_carry", "_slice", "_value"))
+    return plain(cold, partition).unionByName(hot_out)
+
+
 def with_position(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column],
                   name: str = "position", hot: list[tuple] | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` within ``partition`` (row_number)."""

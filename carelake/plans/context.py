@@ -12,7 +12,7 @@ from carelake.operators.mart import Mart, derive_mart
 from carelake.operators.sequencing import DEFAULT_HOT_ROWS, hot_keys
 from carelake.session import apply_recommended_conf
 from carelake.sources.extracts import SourceTables, read_extracts
-from carelake.sources.loading import loaded_sources
+from carelake.sources.loading import current_sources, loaded_sources
 
 
 def raw_sources(spark: SparkSession, folder: str) -> SourceTables:
@@ -37,3 +37,8 @@ def mart_from_raw(raw: SourceTables) -> Mart:
 def mart(spark: SparkSession, folder: str) -> Mart:
     """The six mart tables of a folder of raw extracts, as lazy DataFrames."""
     return mart_from_raw(raw_sources(spark, folder))
+
+
+def current(spark: SparkSession, folder: str) -> SourceTables:
+    """Each key's current raw row (latest extraction), before validation."""
+    return current_sources(raw_sources(spark, folder))

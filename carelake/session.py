@@ -32,6 +32,7 @@ def local_session(app_name: str = "carelake", cores: int | str = "*",
     """Build (or reuse) a local session for development, tests and timing runs."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
