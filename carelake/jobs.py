@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import integrity as I
 from carelake.operators import mart as M
+from carelake.operators import pathways as P
 from carelake.operators import quality as Q
+from carelake.operators import utilization as U
 from carelake.operators import reports as R
 from carelake.plans import context as C
 from carelake.sources import loading
@@ -195,3 +197,186 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def in_care_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters whose latest row has no discharge yet."""
     return I.in_care_encounters(C.current(spark, folder))
+
+
+# ---- readmission and utilization analytics ----------------------------------------
+
+def readmission_by_risk_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """30-day readmission rate by risk segment."""
+    m = C.mart(spark, folder)
+    return U.readmission_by_risk_segment(m.mart_readmission_30d, m.dim_patient)
+
+
+def readmission_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """30-day readmission rate by diagnosis code of the index encounter."""
+    raw = C.raw_sources(spark, folder)
+    src = loading.loaded_sources(raw)
+    return U.readmission_by_diagnosis(C.mart_from_raw(raw).mart_readmission_30d, src.encounters)
+
+
+def readmission_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """30-day readmission rate by month of discharge."""
+    return U.readmission_rate_by_month(C.mart(spark, folder).mart_readmission_30d)
+
+
+def readmission_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """7, 30 and 90-day readmission counts per service line."""
+    return U.readmission_windows(C.mart(spark, folder).mart_readmission_30d)
+
+
+def gap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Discharge-to-next-admission gaps in fixed buckets."""
+    return U.gap_distribution(C.mart(spark, folder).mart_readmission_30d)
+
+
+def claim_denial_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim volume, denial rate and amounts per payer."""
+    return U.claim_denial_by_payer(C.loaded(spark, folder).claims)
+
+
+def cost_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed amount per payer and admission month."""
+    return U.cost_by_payer_month(C.loaded(spark, folder))
+
+
+def abnormal_lab_rate_by_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Abnormal and critical results per lab test."""
+    return U.abnormal_lab_rate_by_test(C.mart(spark, folder).fact_lab_order)
+
+
+def lab_result_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last result per patient and lab test."""
+    return U.lab_result_trends(C.loaded(spark, folder).lab_orders)
+
+
+def los_stats_by_service_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Stay statistics per service line and encounter type."""
+    return U.los_stats_by_service_line(C.loaded(spark, folder).encounters)
+
+
+def los_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays over three standard deviations above their type's mean."""
+    return U.los_outliers(C.loaded(spark, folder).encounters)
+
+
+def daily_inpatient_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily inpatient admissions, discharges and midnight census."""
+    src = C.loaded(spark, folder)
+    return U.daily_inpatient_census(M.dim_date(src.encounters), src.encounters)
+
+
+def bed_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Inpatient bed days per month and service line."""
+    return U.bed_days_by_month(C.loaded(spark, folder).encounters)
+
+
+def monthly_active_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Active and new patients per admission month."""
+    return U.monthly_active_patients(C.loaded(spark, folder).encounters)
+
+
+def first_encounter_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Return-visit retention by first-admission month."""
+    return U.first_encounter_cohorts(C.loaded(spark, folder).encounters)
+
+
+def weekly_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions per calendar week by encounter type."""
+    m = C.mart(spark, folder)
+    return U.weekly_admissions(m.fact_encounter, m.dim_date)
+
+
+def admissions_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions per weekday and hour by encounter type."""
+    return U.admissions_by_weekday_hour(C.loaded(spark, folder).encounters)
+
+
+def age_band_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilization and cost by age band and risk segment."""
+    return U.age_band_utilization(C.mart(spark, folder).mart_patient_journey)
+
+
+def city_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilization per city with spellings unified."""
+    return U.city_utilization(C.mart(spark, folder).mart_patient_journey)
+
+
+def mortality_by_risk_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mortality rate per risk segment."""
+    return U.mortality_by_risk_segment(C.mart(spark, folder).mart_patient_journey)
+
+
+def lab_abnormality_burden(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of abnormal lab results per patient."""
+    return U.lab_abnormality_burden(C.mart(spark, folder).mart_patient_journey)
+
+
+def service_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, cost, stay, denials, deaths and readmissions per service line."""
+    m = C.mart(spark, folder)
+    return U.service_line_outcomes(m.fact_encounter, m.mart_readmission_30d)
+
+
+def patient_cost_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost rank and decile of every journey patient."""
+    return U.patient_cost_deciles(C.mart(spark, folder).mart_patient_journey)
+
+
+def cost_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cost held by the costliest patients."""
+    return U.cost_concentration(C.mart(spark, folder).mart_patient_journey)
+
+
+# ---- pathways ------------------------------------------------------------------------
+
+def _encounters_and_hot(spark: SparkSession, folder: str):
+    raw = C.raw_sources(spark, folder)
+    return loading.loaded_sources(raw), C.hot_patients(raw)
+
+
+def encounter_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between consecutive encounter types."""
+    src, hot = _encounters_and_hot(spark, folder)
+    return P.encounter_type_transitions(src.encounters, hot)
+
+
+def encounter_type_steady_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-run share of each encounter type."""
+    src, hot = _encounters_and_hot(spark, folder)
+    return P.encounter_type_steady_state(P.encounter_type_transitions(src.encounters, hot))
+
+
+def care_pathway_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Most common first-three encounter type sequences."""
+    return P.care_pathway_patterns(C.loaded(spark, folder).encounters)
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters grouped into care episodes."""
+    src, hot = _encounters_and_hot(spark, folder)
+    return P.care_episodes(src.encounters, hot)
+
+
+def emergency_revisit_72h(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency visits with another emergency visit within 72 hours."""
+    src, hot = _encounters_and_hot(spark, folder)
+    return P.emergency_revisit_72h(src.encounters, hot)
+
+
+def emergency_to_inpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency visits followed directly by an inpatient admission."""
+    src, hot = _encounters_and_hot(spark, folder)
+    return P.emergency_to_inpatient(src.encounters, hot=hot)
+
+
+def time_to_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from the first outpatient visit to the target diagnosis."""
+    return P.time_to_diagnosis(C.loaded(spark, folder).encounters)
+
+
+def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered admissions, lab orders and discharges per patient."""
+    raw = C.raw_sources(spark, folder)
+    src = loading.loaded_sources(raw)
+    hot = C.hot_patients(raw, lab_orders=True)
+    return P.patient_timeline(src.encounters, src.lab_orders, hot)

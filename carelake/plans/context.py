@@ -25,9 +25,18 @@ def loaded(spark: SparkSession, folder: str) -> SourceTables:
     return loaded_sources(raw_sources(spark, folder))
 
 
-def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS) -> list[tuple]:
-    """Patients whose raw encounter rows exceed ``hot_rows`` (bounded list)."""
-    return hot_keys(raw.encounters.select("patient_id"), ["patient_id"], hot_rows)
+def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS,
+                 lab_orders: bool = False) -> list[tuple]:
+    """Patients whose raw rows exceed ``hot_rows`` (a bounded list).
+
+    Counted on the raw extract's ``patient_id`` column, an upper bound of the
+    loaded rows, so detection is one narrow, partially aggregated scan.  With
+    ``lab_orders`` the patient's lab rows count too (for timelines).
+    """
+    ids = raw.encounters.select("patient_id")
+    if lab_orders:
+        ids = ids.unionByName(raw.lab_orders.select("patient_id"))
+    return hot_keys(ids, ["patient_id"], hot_rows)
 
 
 def mart_from_raw(raw: SourceTables) -> Mart:
