@@ -71,10 +71,13 @@ def with_next(df: DataFrame, partition: Sequence[str], order: Sequence[str | Col
     Rows are ordered by ``order`` within ``partition``; the last row of a key
     gets nulls.  Keys listed in ``hot`` (from :func:`hot_keys`) are sliced.
     """
-    def plain(frame: DataFrame, part) -> DataFrame:
+    def plain(frame: DataFrame, part, mark_last: bool = False) -> DataFrame:
         w = Window.partitionBy(*part).orderBy(*_cols(order))
         for c in columns:
             frame = frame.withColumn(prefix + c, F.lead(c).over(w))
+        if mark_last:
+            # Same window as the leads, so ties resolve the same way.
+            frame = frame.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
         return frame
 
     split = _split_hot(df, partition, hot)
@@ -83,15 +86,13 @@ def with_next(df: DataFrame, partition: Sequence[str], order: Sequence[str | Col
     cold, hot, slices = split
     sliced = _sliced(hot, partition, order, slices)
     part = list(partition) + ["_slice"]
-    within = plain(sliced, part)
+    within = plain(sliced, part, mark_last=True)
     first_of_slice = (sliced.groupBy(*part)
                       .agg(F.min_by(F.struct(*[F.col(c).alias(prefix + c) for c in columns]),
                                     F.struct(*_cols(order))).alias("_first")))
     w_slices = Window.partitionBy(*partition).orderBy("_slice")
     carry = (first_of_slice.withColumn("_carry", F.lead("_first").over(w_slices))
              .select(*part, "_carry"))
-    w_last = Window.partitionBy(*part).orderBy(*[c.desc() for c in _cols(order)])
-    within = within.withColumn("_is_last", F.row_number().over(w_last) == 1)
     patched = within.join(carry, part, "left")
     for c in columns:
         patched = patched.withColumn(
