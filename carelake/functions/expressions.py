@@ -94,22 +94,6 @@ def day_gap(later_date, earlier_date) -> Column:
     return F.datediff(_col(later_date), _col(earlier_date))
 
 
-def _fold_city(values):
-    import re
-    import unicodedata
-
-    import pandas as pd
-
-    def fold(text):
-        if text is None:
-            return None
-        text = unicodedata.normalize("NFKD", text)
-        text = "".join(ch for ch in text if not unicodedata.combining(ch))
-        return re.sub(r"\s+", " ", text.lower()).strip()
-
-    return pd.Series([fold(v) for v in values], dtype=object)
-
-
 def city_key(c) -> Column:
     """City text folded for grouping: Unicode compatibility decomposition,
     combining accents removed, lower case, trimmed and white-space runs
@@ -117,5 +101,21 @@ def city_key(c) -> Column:
 
     Spark has no Unicode normalization function, so this one step is an
     Arrow-batched pandas UDF; callers apply it to distinct spellings only.
+    The function is defined here so it travels to the workers by value.
     """
-    return F.pandas_udf(_fold_city, "string")(_col(c))
+    def fold_city(values):
+        import re
+        import unicodedata
+
+        import pandas as pd
+
+        def fold(text):
+            if text is None:
+                return None
+            text = unicodedata.normalize("NFKD", text)
+            text = "".join(ch for ch in text if not unicodedata.combining(ch))
+            return re.sub(r"\s+", " ", text.lower()).strip()
+
+        return pd.Series([fold(v) for v in values], dtype=object)
+
+    return F.pandas_udf(fold_city, "string")(_col(c))

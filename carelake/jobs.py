@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators import approx as A
 from carelake.operators import integrity as I
 from carelake.operators import mart as M
+from carelake.operators import models as ML
 from carelake.operators import pathways as P
 from carelake.operators import quality as Q
 from carelake.operators import utilization as U
@@ -380,3 +382,49 @@ def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
     src = loading.loaded_sources(raw)
     hot = C.hot_patients(raw, lab_orders=True)
     return P.patient_timeline(src.encounters, src.lab_orders, hot)
+
+
+# ---- approximate summaries ------------------------------------------------------------
+
+def los_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate stay percentiles per encounter type."""
+    return A.los_quantiles_approx(C.loaded(spark, folder).encounters)
+
+
+def distinct_patients_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct patients per month and service line."""
+    return A.distinct_patients_approx(C.loaded(spark, folder).encounters)
+
+
+def diagnosis_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis codes on at least 1% of encounters."""
+    return A.diagnosis_heavy_hitters(C.loaded(spark, folder).encounters)
+
+
+# ---- models --------------------------------------------------------------------------------
+
+def patient_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means utilization segment of every journey patient."""
+    return ML.patient_segments_kmeans(C.mart(spark, folder).mart_patient_journey)
+
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission probability of every encounter row."""
+    raw = C.raw_sources(spark, folder)
+    return ML.readmission_risk_model(C.mart_from_raw(raw), loading.loaded_sources(raw))
+
+
+def claim_denial_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Denial probability of every loaded claim."""
+    return ML.claim_denial_model(C.loaded(spark, folder))
+
+
+def length_of_stay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Stay length predicted at admission for every encounter."""
+    raw = C.raw_sources(spark, folder)
+    return ML.length_of_stay_model(loading.loaded_sources(raw), C.mart_from_raw(raw))
+
+
+def high_utilizer_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of becoming a high utilizer in the next period."""
+    return ML.high_utilizer_forecast(C.loaded(spark, folder))
