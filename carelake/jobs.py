@@ -17,7 +17,11 @@ from carelake.operators import pathways as P
 from carelake.operators import quality as Q
 from carelake.operators import utilization as U
 from carelake.operators import reports as R
+from carelake.plans import build as B
 from carelake.plans import context as C
+from carelake.plans import deidentify as D
+from carelake.plans import refresh as RF
+from carelake.session import scratch_path
 from carelake.sources import loading
 
 
@@ -428,3 +432,57 @@ def length_of_stay_model(spark: SparkSession, folder: str) -> DataFrame:
 def high_utilizer_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of becoming a high utilizer in the next period."""
     return ML.high_utilizer_forecast(C.loaded(spark, folder))
+
+
+# ---- end-to-end jobs ------------------------------------------------------------------------
+# Each writes under a fresh folder below the session's shared checkpoint
+# directory (``spark.checkpoint.dir``); production callers pass their own roots
+# to the functions in ``carelake.plans``.
+
+def build_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Full build; fails naming the first failing quality rule."""
+    return B.build_mart(spark, folder, scratch_path(spark, "mart"))
+
+
+def resume_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish an interrupted build of these sources (or build anew)."""
+    return B.resume_build(spark, folder, scratch_path(spark, "mart"))
+
+
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three CSV reports, building the mart first if needed."""
+    return B.export_reports(spark, folder, scratch_path(spark, "mart"),
+                            scratch_path(spark, "reports"))
+
+
+def mart_sql_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the ten mart tables as views and answer an ad-hoc question."""
+    root = scratch_path(spark, "mart")
+    try:
+        B.build_mart(spark, folder, root)
+        build_id = B.latest_build(spark, root)
+    except Q.QualityRuleFailed:
+        # Ad-hoc SQL can still inspect a build that failed a rule.
+        build_id = B.latest_build(spark, root, published_only=False)
+    B.mart_sql_session(spark, root, build_id)
+    return spark.sql(B.EXAMPLE_SESSION_SQL)
+
+
+def journey_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Journey as it stood at the default past extraction time."""
+    return RF.journey_as_of(spark, folder)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Journey after merging rows extracted after the cutoff into the mart."""
+    return RF.incremental_refresh(spark, folder, scratch_path(spark, "refresh"))
+
+
+def merge_source_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter extract upserted batch by batch into a keyed table."""
+    return RF.merge_source_batches(spark, folder, scratch_path(spark, "encounters_current"))
+
+
+def deidentified_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """De-identified encounters (the other three tables come with them)."""
+    return D.deidentified_extract(C.loaded(spark, folder), secret="carelake-share").encounters

@@ -161,3 +161,5 @@ FROM (
          (SELECT count(*) FROM cur_claims), (SELECT count(*) FROM loaded_claims)
 ) ORDER BY o
 """
+
+CURRENT_ENCOUNTERS_SQL = LOADED_SOURCES_SQL + " SELECT * FROM cur_encounters"
