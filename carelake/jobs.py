@@ -123,13 +123,13 @@ def top_readmitted_by_cost(spark: SparkSession, folder: str) -> DataFrame:
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the four loaded sources and the six mart tables."""
     raw = C.raw_sources(spark, folder)
-    return Q.table_counts(loading.loaded_sources(raw), C.mart_from_raw(raw))
+    return Q.table_counts(C.persisted_loaded(raw), C.mart_from_raw(raw))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every quality rule with its violation count, in build order."""
     raw = C.raw_sources(spark, folder)
-    return Q.quality_report(loading.loaded_sources(raw), C.mart_from_raw(raw))
+    return Q.quality_report(C.persisted_loaded(raw), C.mart_from_raw(raw))
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def null_violations(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows pointing at a patient or encounter that is not loaded."""
     raw = C.raw_sources(spark, folder)
-    return I.orphan_references(loading.current_sources(raw), loading.loaded_sources(raw))
+    return I.orphan_references(loading.current_sources(raw), C.persisted_loaded(raw))
 
 
 def lab_patient_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +171,7 @@ def encounters_without_claim(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a patient's encounters with overlapping intervals."""
     raw = C.raw_sources(spark, folder)
-    return I.overlapping_encounters(loading.loaded_sources(raw).encounters, C.hot_patients(raw))
+    return I.overlapping_encounters(C.persisted_loaded(raw).encounters, C.hot_patients(raw))
 
 
 def visits_after_death(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def readmission_by_risk_segment(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """30-day readmission rate by diagnosis code of the index encounter."""
     raw = C.raw_sources(spark, folder)
-    src = loading.loaded_sources(raw)
+    src = C.persisted_loaded(raw)
     return U.readmission_by_diagnosis(C.mart_from_raw(raw).mart_readmission_30d, src.encounters)
 
 
@@ -337,7 +337,7 @@ def cost_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encounters_and_hot(spark: SparkSession, folder: str):
     raw = C.raw_sources(spark, folder)
-    return loading.loaded_sources(raw), C.hot_patients(raw)
+    return C.persisted_loaded(raw), C.hot_patients(raw)
 
 
 def encounter_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +383,7 @@ def time_to_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered admissions, lab orders and discharges per patient."""
     raw = C.raw_sources(spark, folder)
-    src = loading.loaded_sources(raw)
+    src = C.persisted_loaded(raw)
     hot = C.hot_patients(raw, lab_orders=True)
     return P.patient_timeline(src.encounters, src.lab_orders, hot)
 
@@ -415,7 +415,7 @@ def patient_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission probability of every encounter row."""
     raw = C.raw_sources(spark, folder)
-    return ML.readmission_risk_model(C.mart_from_raw(raw), loading.loaded_sources(raw))
+    return ML.readmission_risk_model(C.mart_from_raw(raw), C.persisted_loaded(raw))
 
 
 def claim_denial_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,7 +426,7 @@ def claim_denial_model(spark: SparkSession, folder: str) -> DataFrame:
 def length_of_stay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Stay length predicted at admission for every encounter."""
     raw = C.raw_sources(spark, folder)
-    return ML.length_of_stay_model(loading.loaded_sources(raw), C.mart_from_raw(raw))
+    return ML.length_of_stay_model(C.persisted_loaded(raw), C.mart_from_raw(raw))
 
 
 def high_utilizer_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,9 +58,18 @@ def _split_hot(df: DataFrame, partition: Sequence[str], hot: list[tuple] | None)
 
 
 def _sliced(hot_df: DataFrame, partition, order, slices: int) -> DataFrame:
-    """Hot rows tagged with ``_slice``: contiguous, ordered ranges of a key."""
+    """Hot rows tagged with ``_slice``: contiguous, ordered ranges of a key.
+
+    Range bounds come from sampling, so the tagged rows are checkpointed to
+    the shared checkpoint folder: the per-row window and the per-slice
+    summary then read one and the same slice assignment, also after a retry.
+    """
+    from carelake.session import checkpoint_dir
+
+    checkpoint_dir(hot_df.sparkSession)
     return (hot_df.repartitionByRange(slices, *_cols(partition), *_cols(order))
-            .withColumn("_slice", F.spark_partition_id()))
+            .withColumn("_slice", F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def with_next(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column],

@@ -8,6 +8,7 @@ position operator instead of an unpartitioned window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -336,6 +337,8 @@ def _ranked_by_cost(journey: DataFrame, n: int) -> DataFrame:
 
 def patient_cost_deciles(journey: DataFrame) -> DataFrame:
     """Cost rank and decile (1 = costliest tenth) of every journey patient."""
+    # Counted, then ranked: keep the two passes from recomputing the journey.
+    journey = journey.select("patient_id", "total_cost").persist(StorageLevel.MEMORY_AND_DISK)
     n = journey.count()
     ranked = _ranked_by_cost(journey, n)
     return ranked.select("patient_id", "total_cost", F.col("cost_rank").cast("long"),
@@ -345,6 +348,8 @@ def patient_cost_deciles(journey: DataFrame) -> DataFrame:
 
 def cost_concentration(journey: DataFrame) -> DataFrame:
     """Share of total cost held by the costliest 1, 5, 10, 20 and 50 percent."""
+    # Counted, then ranked: keep the two passes from recomputing the journey.
+    journey = journey.select("patient_id", "total_cost").persist(StorageLevel.MEMORY_AND_DISK)
     n = journey.count()
     ranked = _ranked_by_cost(journey, n)
     tops = {p: -(-p * n // 100) for p in COST_SHARES}

@@ -6,6 +6,7 @@ of the plan, so a query over encounters never scans lab orders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from carelake.operators.mart import Mart, derive_mart
@@ -20,9 +21,21 @@ def raw_sources(spark: SparkSession, folder: str) -> SourceTables:
     return read_extracts(spark, folder)
 
 
+def persisted_loaded(raw: SourceTables) -> SourceTables:
+    """Loaded tables kept in memory and on local disk once computed.
+
+    Validation feeds several branches of one plan (facts, foreign-key checks
+    of lab orders and claims), which prune columns differently and so would
+    each repeat the latest-row shuffle.  Persisting computes the loaded rows
+    once; later queries of the same session over the same extracts reuse
+    them, and lost blocks are recomputed from the extracts.
+    """
+    return loaded_sources(raw).map(lambda _, df: df.persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def loaded(spark: SparkSession, folder: str) -> SourceTables:
     """The loaded source tables of a folder of raw extracts."""
-    return loaded_sources(raw_sources(spark, folder))
+    return persisted_loaded(raw_sources(spark, folder))
 
 
 def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS,
@@ -40,7 +53,7 @@ def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS,
 
 
 def mart_from_raw(raw: SourceTables) -> Mart:
-    return derive_mart(loaded_sources(raw), hot_patients(raw))
+    return derive_mart(persisted_loaded(raw), hot_patients(raw))
 
 
 def mart(spark: SparkSession, folder: str) -> Mart:
