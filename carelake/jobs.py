@@ -17,6 +17,7 @@ from carelake.operators import pathways as P
 from carelake.operators import quality as Q
 from carelake.operators import utilization as U
 from carelake.operators import reports as R
+from carelake.operators import synthetic as SY
 from carelake.plans import build as B
 from carelake.plans import context as C
 from carelake.plans import deidentify as D
@@ -486,3 +487,11 @@ def merge_source_batches(spark: SparkSession, folder: str) -> DataFrame:
 def deidentified_extract(spark: SparkSession, folder: str) -> DataFrame:
     """De-identified encounters (the other three tables come with them)."""
     return D.deidentified_extract(C.loaded(spark, folder), secret="carelake-share").encounters
+
+
+def synthetic_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters of a synthetic copy with as many patients as the loaded
+    sources, drawn from distributions fitted on them."""
+    src = C.loaded(spark, folder)
+    profile = SY.fit_profile(src)
+    return SY.generate(spark, profile, src.patients.count(), seed=42).encounters

@@ -1,0 +1,259 @@
+"""Synthetic source tables that follow the distributions of real ones.
+
+:func:`fit_profile` summarizes loaded tables into small distributions
+(category frequencies and quantiles, per risk segment and encounter type);
+:func:`generate` draws any number of patients from such a profile.  Every
+random draw is a hash of (seed, purpose, row keys), so the output does not
+depend on partitioning or task order, and generation is a chain of
+``range``/``explode`` steps that Spark spreads over the cluster.  Synthetic
+tables let a data team test jobs at any scale without sharing patient data.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from carelake.functions import expressions as X
+from carelake.sources.extracts import SourceTables
+
+QUANTILE_POINTS = 101
+TOP_CATEGORIES = 200
+MAX_VISITS = 9_999
+MAX_LABS = 99
+_GRID = [i / (QUANTILE_POINTS - 1) for i in range(QUANTILE_POINTS)]
+
+
+@dataclass(frozen=True)
+class Categorical:
+    values: list
+    cumulative: list  # ascending, last entry 1.0
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Distributions fitted on loaded tables; small enough for the driver."""
+
+    patient_cats: dict[str, Categorical]
+    age_days: list
+    registered_days: list
+    visits_by_risk: dict[str, list]
+    type_by_risk: dict[str, Categorical]
+    first_admit_seconds: list
+    gap_hours: list
+    by_type: dict[str, dict]
+    claim_share: float
+    denial_by_payer: dict[str, float]
+    payer: Categorical
+    lab_status_by_test: dict[str, Categorical]
+    lab_value: dict[tuple, list]
+
+
+def _categorical(rows) -> Categorical:
+    rows = sorted(rows, key=lambda r: (-r[1], str(r[0])))[:TOP_CATEGORIES]
+    total = float(sum(r[1] for r in rows)) or 1.0
+    acc, cum = 0.0, []
+    for _, n in rows:
+        acc += n / total
+        cum.append(acc)
+    cum[-1] = 1.0
+    return Categorical([r[0] for r in rows], cum)
+
+
+def _freq(df: DataFrame, col: str, by: str | None = None):
+    keys = [by, col] if by else [col]
+    rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    if not by:
+        return _categorical([(r[col], r["n"]) for r in rows])
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r[by], []).append((r[col], r["n"]))
+    return {k: _categorical(v) for k, v in out.items()}
+
+
+def _quantiles(df: DataFrame, expr: Column, by: str | None = None):
+    q = F.percentile_approx(expr, _GRID, 1000).alias("q")
+    if not by:
+        row = df.agg(q).first()
+        return [float(x) for x in row["q"]] if row["q"] else [0.0] * QUANTILE_POINTS
+    return {r[by]: [float(x) for x in r["q"]] for r in df.groupBy(by).agg(q).collect()}
+
+
+def fit_profile(loaded: SourceTables) -> Profile:
+    """Summarize loaded tables into the distributions the generator draws from."""
+    pat, enc, labs, claims = loaded.patients, loaded.encounters, loaded.lab_orders, loaded.claims
+    risk = pat.select("patient_id", "risk_segment")
+    visits = enc.groupBy("patient_id").agg(F.count(F.lit(1)).alias("k")).join(risk, "patient_id")
+    w = Window.partitionBy("patient_id").orderBy("admit_datetime", "encounter_id")
+    gaps = enc.select(X.micros_between("admit_datetime", F.lead("admit_datetime").over(w))
+                      .alias("g")).where(F.col("g").isNotNull())
+    stay = X.micros_between("admit_datetime", "discharge_datetime") / X.MICROS_PER_HOUR
+    lab_counts = (enc.select("encounter_id", "encounter_type")
+                  .join(labs.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("n")),
+                        "encounter_id", "left").fillna(0, ["n"]))
+    billed = claims.join(enc.select("encounter_id", "encounter_type"), "encounter_id")
+    n_enc = enc.count()
+    by_type = {}
+    for t, cat in _freq(enc, "service_line", "encounter_type").items():
+        by_type[t] = {"service_line": cat}
+    for key, fn in (("diagnosis", lambda: _freq(enc, "primary_diagnosis_code", "encounter_type")),
+                    ("disposition", lambda: _freq(enc, "discharge_disposition", "encounter_type"))):
+        for t, cat in fn().items():
+            by_type.setdefault(t, {})[key] = cat
+    for key, df, expr in (("stay_hours", enc, stay), ("lab_count", lab_counts, F.col("n")),
+                          ("amount", billed, F.col("allowed_amount"))):
+        for t, q in _quantiles(df, expr, "encounter_type").items():
+            by_type.setdefault(t, {})[key] = q
+    for t, cat in _freq(labs.join(enc.select("encounter_id", "encounter_type"), "encounter_id"),
+                        "lab_test", "encounter_type").items():
+        by_type.setdefault(t, {})["lab_test"] = cat
+    denial = {r["payer"]: float(r["rate"]) for r in
+              claims.groupBy("payer").agg(F.avg("denied_flag").alias("rate")).collect()}
+    value_rows = (labs.groupBy("lab_test", "result_status")
+                  .agg(F.percentile_approx("result_value", _GRID, 1000).alias("q")).collect())
+    return Profile(
+        patient_cats={c: _freq(pat, c) for c in ("sex", "city", "risk_segment")},
+        age_days=_quantiles(pat, F.datediff(F.lit("2026-01-01").cast("date"), "birth_date")),
+        registered_days=_quantiles(pat, F.unix_date("registered_date")),
+        visits_by_risk=_quantiles(visits, F.col("k"), "risk_segment"),
+        type_by_risk=_freq(enc.join(risk, "patient_id"), "encounter_type", "risk_segment"),
+        first_admit_seconds=_quantiles(enc.groupBy("patient_id").agg(F.min("admit_datetime").alias("a")),
+                                       F.unix_seconds(F.col("a").cast("timestamp"))),
+        gap_hours=[g / X.MICROS_PER_HOUR for g in _quantiles(gaps, F.col("g"))],
+        by_type=by_type,
+        claim_share=(billed.select("encounter_id").distinct().count() / n_enc) if n_enc else 0.0,
+        denial_by_payer=denial,
+        payer=_freq(claims, "payer"),
+        lab_status_by_test=_freq(labs, "result_status", "lab_test"),
+        lab_value={(r["lab_test"], r["result_status"]): [float(x) for x in r["q"]] for r in value_rows},
+    )
+
+
+# ---- drawing -----------------------------------------------------------------
+
+def uniform(seed: int, tag: str, *keys) -> Column:
+    """A uniform draw in (0, 1) from a hash of seed, purpose and row keys."""
+    h = F.xxhash64(F.lit(seed), F.lit(tag), *keys)
+    return ((h.bitwiseAND(F.lit((1 << 52) - 1)).cast("double") + 0.5) / float(1 << 52))
+
+
+def draw_categorical(cat: Categorical, u: Column) -> Column:
+    cum = F.array(*[F.lit(float(c)) for c in cat.cumulative])
+    vals = F.array(*[F.lit(v) for v in cat.values])
+    idx = F.size(F.filter(cum, lambda c: c < u))
+    return F.element_at(vals, F.least(idx + 1, F.lit(len(cat.values))))
+
+
+def draw_quantile(q: list, u: Column) -> Column:
+    arr = F.array(*[F.lit(float(x)) for x in q])
+    pos = u * (len(q) - 1)
+    lo = F.floor(pos).cast("int")
+    a = F.element_at(arr, lo + 1)
+    b = F.element_at(arr, F.least(lo + 2, F.lit(len(q))))
+    return a + (pos - lo) * (b - a)
+
+
+def _by_group(group: Column, table: dict, make, default):
+    expr = None
+    for key, value in table.items():
+        branch = make(value)
+        expr = F.when(group == key, branch) if expr is None else expr.when(group == key, branch)
+    return default if expr is None else expr.otherwise(default)
+
+
+def generate(spark: SparkSession, profile: Profile, patients: int, seed: int = 42,
+             partitions: int | None = None) -> SourceTables:
+    """Synthetic loaded tables with ``patients`` patients drawn from ``profile``.
+
+    The rows do not depend on ``partitions`` (the number of generator tasks).
+    """
+    pid = F.col("patient_no")
+    ids = spark.range(1, patients + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
+    pats = ids.withColumnRenamed("id", "patient_no").select(
+        "patient_no", F.format_string("PAT-%010d", pid).alias("patient_id"),
+        F.date_sub(F.lit("2026-01-01").cast("date"),
+                   draw_quantile(profile.age_days, uniform(seed, "age", pid)).cast("int")).alias("birth_date"),
+        draw_categorical(profile.patient_cats["sex"], uniform(seed, "sex", pid)).alias("sex"),
+        draw_categorical(profile.patient_cats["city"], uniform(seed, "city", pid)).alias("city"),
+        draw_categorical(profile.patient_cats["risk_segment"], uniform(seed, "risk", pid)).alias("risk_segment"),
+        F.date_from_unix_date(draw_quantile(profile.registered_days, uniform(seed, "reg", pid)).cast("int"))
+        .alias("registered_date"))
+    visits = _by_group(F.col("risk_segment"), profile.visits_by_risk,
+                       lambda q: draw_quantile(q, uniform(seed, "visits", pid)),
+                       F.lit(1.0))
+    start = draw_quantile(profile.first_admit_seconds, uniform(seed, "start", pid))
+    enc = (pats.select("patient_no", "patient_id", "risk_segment", start.alias("start"),
+                       F.least(F.greatest(F.round(visits), F.lit(1.0)), F.lit(float(MAX_VISITS)))
+                       .cast("int").alias("k"))
+           .select("*", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("visit_no")))
+    vid = F.col("visit_no")
+    any_type = _categorical([(t, 1) for t in profile.by_type] or [("outpatient", 1)])
+    etype = _by_group(F.col("risk_segment"), profile.type_by_risk,
+                      lambda c: draw_categorical(c, uniform(seed, "type", pid, vid)),
+                      draw_categorical(any_type, uniform(seed, "type", pid, vid)))
+    enc = enc.withColumn("encounter_type", etype).withColumn(
+        "gap", draw_quantile(profile.gap_hours, uniform(seed, "gap", pid, vid)))
+    w = Window.partitionBy("patient_no").orderBy("visit_no").rowsBetween(Window.unboundedPreceding, -1)
+    offset_hours = F.coalesce(F.sum("gap").over(w), F.lit(0.0))
+    enc = enc.withColumn("admit_datetime", F.timestamp_seconds(
+        (F.col("start") + offset_hours * 3600).cast("long")).cast("timestamp_ntz"))
+
+    def per_type(key, make, default):
+        return _by_group(F.col("encounter_type"),
+                         {t: v[key] for t, v in profile.by_type.items() if key in v}, make, default)
+
+    stay = per_type("stay_hours", lambda q: draw_quantile(q, uniform(seed, "stay", pid, vid)), F.lit(1.0))
+    enc = enc.select(
+        "patient_no", "visit_no",
+        F.format_string("ENC-%012d", pid * 10_000 + vid).alias("encounter_id"), "patient_id",
+        "encounter_type",
+        per_type("service_line", lambda c: draw_categorical(c, uniform(seed, "line", pid, vid)),
+                 F.lit("primary_care")).alias("service_line"),
+        "admit_datetime",
+        F.timestamp_add("SECOND", (stay * 3600).cast("long"), F.col("admit_datetime")).alias("discharge_datetime"),
+        per_type("diagnosis", lambda c: draw_categorical(c, uniform(seed, "dx", pid, vid)),
+                 F.lit("R07")).alias("primary_diagnosis_code"),
+        per_type("disposition", lambda c: draw_categorical(c, uniform(seed, "disp", pid, vid)),
+                 F.lit("home")).alias("discharge_disposition"),
+        per_type("lab_count", lambda q: draw_quantile(q, uniform(seed, "labs", pid, vid)), F.lit(0.0))
+        .alias("_labs"),
+        per_type("amount", lambda q: draw_quantile(q, uniform(seed, "amount", pid, vid)), F.lit(0.0))
+        .alias("_amount"),
+        per_type("lab_test", lambda c: draw_categorical(c, uniform(seed, "test", pid, vid)),
+                 F.lit("cbc")).alias("_test"))
+    encounters = enc.select("encounter_id", "patient_id", "encounter_type", "service_line",
+                            "admit_datetime", "discharge_datetime", "primary_diagnosis_code",
+                            "discharge_disposition")
+    n_labs = F.least(F.round("_labs"), F.lit(float(MAX_LABS))).cast("int")
+    labs = (enc.where(n_labs > 0)
+            .select("*", F.explode(F.sequence(F.lit(1), n_labs)).alias("lab_no")))
+    lno = F.col("lab_no")
+    test = per_type("lab_test", lambda c: draw_categorical(c, uniform(seed, "test", pid, vid, lno)),
+                    F.lit("cbc"))
+    labs = labs.withColumn("lab_test", test)
+    status = _by_group(F.col("lab_test"), profile.lab_status_by_test,
+                       lambda c: draw_categorical(c, uniform(seed, "status", pid, vid, lno)),
+                       F.lit("normal"))
+    labs = labs.withColumn("result_status", status)
+    value = None
+    for (t, s), q in profile.lab_value.items():
+        cond = (F.col("lab_test") == t) & (F.col("result_status") == s)
+        branch = draw_quantile(q, uniform(seed, "value", pid, vid, lno))
+        value = F.when(cond, branch) if value is None else value.when(cond, branch)
+    value = F.lit(0.0) if value is None else value.otherwise(F.lit(0.0))
+    lab_orders = labs.select(
+        F.format_string("LAB-%013d", (pid * 10_000 + vid) * 100 + lno).alias("lab_order_id"),
+        "encounter_id", "patient_id", F.col("admit_datetime").alias("order_datetime"), "lab_test",
+        F.round(F.greatest(value, F.lit(0.0)), 2).alias("result_value"), "result_status")
+    payer = draw_categorical(profile.payer, uniform(seed, "payer", pid, vid))
+    denied_rate = _by_group(payer, profile.denial_by_payer, lambda r: F.lit(float(r)), F.lit(0.0))
+    claims = (enc.where(uniform(seed, "billed", pid, vid) < profile.claim_share)
+              .select(F.format_string("CLM-%012d", pid * 10_000 + vid).alias("claim_id"),
+                      "encounter_id", "patient_id", payer.alias("payer"),
+                      F.round(F.greatest(F.col("_amount"), F.lit(0.01)), 2).alias("allowed_amount"),
+                      F.when(uniform(seed, "denied", pid, vid) < denied_rate, 1).otherwise(0)
+                      .cast("int").alias("denied_flag")))
+    patients_out = pats.drop("patient_no")
+    return SourceTables(patients_out, encounters, lab_orders, claims)

@@ -49,11 +49,24 @@ def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS,
     ids = raw.encounters.select("patient_id")
     if lab_orders:
         ids = ids.unionByName(raw.lab_orders.select("patient_id"))
+    # No key can exceed the threshold when the whole extract does not; a row
+    # count reads no columns, so this skips the grouped scan on small inputs.
+    if ids.count() <= hot_rows:
+        return []
     return hot_keys(ids, ["patient_id"], hot_rows)
 
 
+# Derived tables read by several branches of typical queries.
+_SHARED_TABLES = ("fact_encounter", "mart_readmission_30d")
+
+
 def mart_from_raw(raw: SourceTables) -> Mart:
-    return derive_mart(persisted_loaded(raw), hot_patients(raw))
+    """The mart over ``raw``; the fact and readmission tables, which feed
+    several rollups and checks, are persisted once computed."""
+    def keep(name, df):
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if name in _SHARED_TABLES else df
+
+    return derive_mart(persisted_loaded(raw), hot_patients(raw), reuse=keep)
 
 
 def mart(spark: SparkSession, folder: str) -> Mart:

@@ -1,5 +1,6 @@
-"""Streaming jobs: live volume, patient cost, critical-lab alerts, in-care
-list and readmission flags, each restartable from its checkpoint."""
+"""Streaming jobs: live volume, patient cost, critical-lab alerts and the
+in-care list, each restartable from its checkpoint (readmission flags are in
+``carelake.streaming.readmission``)."""
 
 from __future__ import annotations
 
@@ -8,9 +9,6 @@ from pyspark.sql import functions as F
 
 from carelake import schemas as S
 from carelake.functions import expressions as X
-from carelake.operators.mart import derive_mart
-from carelake.sources.extracts import SourceTables
-from carelake.sources.loading import validate
 from carelake.streaming.upserts import (KeyedUpsert, VersionedTable, extract_stream,
                                         run_until_caught_up)
 
@@ -98,24 +96,3 @@ def critical_lab_alerts(spark: SparkSession, landing: str, root: str) -> DataFra
     handler = CriticalAlerts(spark, root)
     run_until_caught_up(extract_stream(spark, landing, S.LAB_ORDERS), handler, f"{root}/checkpoint")
     return handler.alerts()
-
-
-def readmission_flags(spark: SparkSession, landings: dict[str, str], root: str) -> DataFrame:
-    """Current 30-day readmission flags from streamed patients, encounters and claims.
-
-    Three streams keep the current rows of their extracts; the flags are
-    derived from those current rows with the batch definitions, so late
-    rows and corrections change earlier encounters' flags too.
-    """
-    current = {}
-    for table in (S.PATIENTS, S.ENCOUNTERS, S.CLAIMS):
-        handler = KeyedUpsert(spark, f"{root}/{table}/state", table)
-        run_until_caught_up(extract_stream(spark, landings[table], table), handler,
-                            f"{root}/{table}/checkpoint")
-        current[table] = handler.current.read(S.RAW_SCHEMAS[table])
-    no_labs = spark.createDataFrame([], S.RAW_SCHEMAS[S.LAB_ORDERS])
-    cur = SourceTables(current[S.PATIENTS], current[S.ENCOUNTERS], no_labs, current[S.CLAIMS])
-    loaded = validate(cur)[0]
-    return derive_mart(loaded).mart_readmission_30d
-
-

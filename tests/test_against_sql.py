@@ -10,51 +10,113 @@ from carelake import jobs
 from carelake.operators import approx, integrity, mart, pathways, quality, reports, utilization
 from carelake.sources import loading
 
+# Query name -> DuckDB statement over the raw extracts (views named like the tables).
 CHECKS = {
     "load_sources": loading.LOAD_SOURCES_SQL,
-    "mart_patient_journey": mart.MART_PATIENT_JOURNEY_SQL,
-    "mart_readmission_30d": mart.MART_READMISSION_30D_SQL,
+    "merge_source_batches": loading.CURRENT_ENCOUNTERS_SQL,
+    "dim_patient": mart.DIM_PATIENT_SQL,
     "dim_date": mart.DIM_DATE_SQL,
+    "encounter_date_bounds": mart.ENCOUNTER_DATE_BOUNDS_SQL,
     "fact_encounter": mart.FACT_ENCOUNTER_SQL,
+    "fact_lab_order": mart.FACT_LAB_ORDER_SQL,
+    "mart_readmission_30d": mart.MART_READMISSION_30D_SQL,
+    "mart_patient_journey": mart.MART_PATIENT_JOURNEY_SQL,
+    "incremental_refresh": mart.MART_PATIENT_JOURNEY_SQL,
+    "encounter_rollup": mart.ENCOUNTER_ROLLUP_SQL,
+    "lab_rollup": mart.LAB_ROLLUP_SQL,
+    "readmission_rollup": mart.READMISSION_ROLLUP_SQL,
     "readmission_by_service_line": reports.READMISSION_BY_SERVICE_LINE_SQL,
+    "readmission_summary": reports.READMISSION_SUMMARY_SQL,
     "monthly_volume_cost": reports.MONTHLY_VOLUME_COST_SQL,
+    "high_utilizers": reports.HIGH_UTILIZERS_SQL,
+    "top_high_utilizers": reports.TOP_HIGH_UTILIZERS_SQL,
+    "top_readmitted_by_cost": reports.TOP_READMITTED_BY_COST_SQL,
+    "table_counts": quality.TABLE_COUNTS_SQL,
     "quality_report": quality.QUALITY_REPORT_SQL,
+    "key_violations": integrity.KEY_VIOLATIONS_SQL,
+    "null_violations": integrity.NULL_VIOLATIONS_SQL,
+    "orphan_references": integrity.ORPHAN_REFERENCES_SQL,
+    "lab_patient_mismatch": integrity.LAB_PATIENT_MISMATCH_SQL,
+    "claim_patient_mismatch": integrity.CLAIM_PATIENT_MISMATCH_SQL,
+    "negative_stays": integrity.NEGATIVE_STAYS_SQL,
+    "encounters_without_claim": integrity.ENCOUNTERS_WITHOUT_CLAIM_SQL,
     "overlapping_encounters": integrity.OVERLAPPING_ENCOUNTERS_SQL,
+    "visits_after_death": integrity.VISITS_AFTER_DEATH_SQL,
+    "duplicate_claims": integrity.DUPLICATE_CLAIMS_SQL,
+    "registration_after_first_visit": integrity.REGISTRATION_AFTER_FIRST_VISIT_SQL,
+    "category_value_profile": integrity.CATEGORY_VALUE_PROFILE_SQL,
     "late_arrivals": integrity.LATE_ARRIVALS_SQL,
+    "in_care_encounters": integrity.IN_CARE_ENCOUNTERS_SQL,
+    "readmission_by_risk_segment": utilization.READMISSION_BY_RISK_SEGMENT_SQL,
+    "readmission_by_diagnosis": utilization.READMISSION_BY_DIAGNOSIS_SQL,
+    "readmission_rate_by_month": utilization.READMISSION_RATE_BY_MONTH_SQL,
+    "readmission_windows": utilization.READMISSION_WINDOWS_SQL,
+    "gap_distribution": utilization.GAP_DISTRIBUTION_SQL,
+    "claim_denial_by_payer": utilization.CLAIM_DENIAL_BY_PAYER_SQL,
+    "cost_by_payer_month": utilization.COST_BY_PAYER_MONTH_SQL,
+    "abnormal_lab_rate_by_test": utilization.ABNORMAL_LAB_RATE_BY_TEST_SQL,
+    "lab_result_trends": utilization.LAB_RESULT_TRENDS_SQL,
+    "los_stats_by_service_line": utilization.LOS_STATS_BY_SERVICE_LINE_SQL,
+    "los_outliers": utilization.LOS_OUTLIERS_SQL,
     "daily_inpatient_census": utilization.DAILY_INPATIENT_CENSUS_SQL,
     "bed_days_by_month": utilization.BED_DAYS_BY_MONTH_SQL,
+    "monthly_active_patients": utilization.MONTHLY_ACTIVE_PATIENTS_SQL,
+    "first_encounter_cohorts": utilization.FIRST_ENCOUNTER_COHORTS_SQL,
+    "weekly_admissions": utilization.WEEKLY_ADMISSIONS_SQL,
+    "admissions_by_weekday_hour": utilization.ADMISSIONS_BY_WEEKDAY_HOUR_SQL,
+    "age_band_utilization": utilization.AGE_BAND_UTILIZATION_SQL,
+    "mortality_by_risk_segment": utilization.MORTALITY_BY_RISK_SEGMENT_SQL,
+    "lab_abnormality_burden": utilization.LAB_ABNORMALITY_BURDEN_SQL,
+    "service_line_outcomes": utilization.SERVICE_LINE_OUTCOMES_SQL,
+    "patient_cost_deciles": utilization.PATIENT_COST_DECILES_SQL,
     "cost_concentration": utilization.COST_CONCENTRATION_SQL,
+    "encounter_type_transitions": pathways.ENCOUNTER_TYPE_TRANSITIONS_SQL,
+    "care_pathway_patterns": pathways.CARE_PATHWAY_PATTERNS_SQL,
     "care_episodes": pathways.CARE_EPISODES_SQL,
     "emergency_revisit_72h": pathways.EMERGENCY_REVISIT_72H_SQL,
+    "emergency_to_inpatient": pathways.EMERGENCY_TO_INPATIENT_SQL,
+    "time_to_diagnosis": pathways.TIME_TO_DIAGNOSIS_SQL,
     "patient_timeline": pathways.PATIENT_TIMELINE_SQL,
     "distinct_patients_approx": approx.DISTINCT_PATIENTS_EXACT_SQL,
+    "diagnosis_heavy_hitters": approx.DIAGNOSIS_HEAVY_HITTERS_SQL,
 }
 
+# Compared on the smallest tables too; the rest run on the odd tables only.
+ALSO_SMALL = {"load_sources", "mart_patient_journey", "mart_readmission_30d", "fact_encounter",
+              "readmission_by_service_line", "quality_report", "overlapping_encounters",
+              "care_episodes", "patient_timeline", "cost_concentration"}
+
 
 def _norm(rows):
     return sorted(repr(tuple(round(v, 6) if isinstance(v, float) else
                              (tuple(v) if isinstance(v, list) else v) for v in r)) for r in rows)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_dir):
-    return os.path.join(data_dir, request.param)
-
-
-@pytest.mark.parametrize("name", sorted(CHECKS))
-def test_query_matches_sql(spark, folder, name):
+def _duckdb(folder):
     con = duckdb.connect()
     for t in ("src_patients", "src_encounters", "src_lab_orders", "src_claims"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    expected = con.execute(CHECKS[name]).fetchall()
+    return con
+
+
+CASES = [("odd", n) for n in sorted(CHECKS)] + [("sf0.001", n) for n in sorted(ALSO_SMALL)]
+
+
+@pytest.mark.parametrize("table_set,name", CASES)
+def test_query_matches_sql(spark, data_dir, table_set, name):
+    folder = os.path.join(data_dir, table_set)
+    expected = _duckdb(folder).execute(CHECKS[name]).fetchall()
     got = getattr(jobs, name)(spark, folder).collect()
     assert _norm(got) == _norm(expected)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 def test_ordered_reports_keep_order(spark, folder):
-    con = duckdb.connect()
-    for t in ("src_patients", "src_encounters", "src_lab_orders", "src_claims"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    con = _duckdb(folder)
     for name, sql in [("high_utilizers", reports.HIGH_UTILIZERS_SQL),
                       ("readmission_by_service_line", reports.READMISSION_BY_SERVICE_LINE_SQL)]:
         got = [r[0] for r in getattr(jobs, name)(spark, folder).collect()]

@@ -1,0 +1,45 @@
+"""Synthetic tables: valid, independent of partitioning, shaped like the source."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from carelake.operators import synthetic
+from carelake.operators.quality import quality_report
+from carelake.operators.mart import derive_mart
+from carelake.plans import context as C
+from carelake.sources.extracts import SourceTables
+from carelake.sources.loading import validate
+
+
+def test_generated_tables_load_cleanly_and_ignore_partitioning(spark, data_dir):
+    loaded = C.loaded(spark, os.path.join(data_dir, "sf0.001"))
+    profile = synthetic.fit_profile(loaded)
+    one = synthetic.generate(spark, profile, 300, seed=7, partitions=1)
+    many = synthetic.generate(spark, profile, 300, seed=7, partitions=8)
+    for (name, a), (_, b) in zip(one.items(), many.items()):
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), name
+    # Every generated row passes the load rules, and keys are unique.
+    with_time = one.map(lambda _, df: df.withColumn("extracted_at", F.current_timestamp()
+                                                    .cast("timestamp_ntz")))
+    kept = validate(with_time)[0]
+    for (name, a), (_, b) in zip(one.items(), kept.items()):
+        assert a.count() == b.count(), name
+    report = {r["check"]: r["violations"] for r in quality_report(one, derive_mart(one)).collect()}
+    assert report["check_primary_keys"] == 0 and report["check_foreign_keys"] == 0
+    assert report["check_not_null"] == 0
+
+
+def test_type_mix_follows_the_profile(spark, data_dir):
+    loaded = C.loaded(spark, os.path.join(data_dir, "sf0.01"))
+    gen = synthetic.generate(spark, synthetic.fit_profile(loaded), 3000, seed=11)
+
+    def shares(df):
+        rows = df.groupBy("encounter_type").count().collect()
+        total = sum(r["count"] for r in rows)
+        return {r["encounter_type"]: r["count"] / total for r in rows}
+
+    real, fake = shares(loaded.encounters), shares(gen.encounters)
+    for t in ("outpatient", "emergency", "inpatient"):
+        assert abs(real[t] - fake[t]) < 0.05, t
+    assert isinstance(gen, SourceTables)
