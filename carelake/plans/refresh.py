@@ -51,7 +51,7 @@ def initial_state(raw: SourceTables, root: str) -> MartState:
     cur = current_sources(raw)
     current = SourceTables(*[storage.materialize(cur.table(t), f"{root}/state0/{t}")
                              for t in S.SOURCE_TABLES])
-    journey = storage.materialize(_journey(validate(current)[0]), f"{root}/state0/journey")
+    journey = storage.materialize(_journey(validate(current, with_rejected=False)[0]), f"{root}/state0/journey")
     return MartState(current, journey)
 
 
@@ -92,8 +92,8 @@ def merge_batch(state: MartState, batch: SourceTables, root: str, step: str) ->
         merged.append(storage.materialize(untouched.unionByName(redecided),
                                           f"{root}/{step}/{table}"))
     current = SourceTables(*merged)
-    old_loaded = validate(state.current)[0]
-    new_loaded = validate(current)[0]
+    old_loaded = validate(state.current, with_rejected=False)[0]
+    new_loaded = validate(current, with_rejected=False)[0]
     touched = storage.materialize(_changed_patients(old_loaded, new_loaded), f"{root}/{step}/touched")
     subset = SourceTables(
         new_loaded.patients.join(touched, "patient_id", "left_semi"),

@@ -45,12 +45,14 @@ def current_sources(raw: SourceTables) -> SourceTables:
     return raw.map(lambda name, df: current_rows(df, S.KEYS[name]))
 
 
-def validate(current: SourceTables) -> tuple[SourceTables, dict[str, DataFrame]]:
+def validate(current: SourceTables,
+             with_rejected: bool = True) -> tuple[SourceTables, dict[str, DataFrame]]:
     """Split current rows into loaded tables and annotated rejected rows.
 
     Returns the loaded tables (source columns only, in source order) and, per
     table, the rejected rows with ``rule`` (``not_null`` or ``foreign_key``)
-    and ``detail`` (the null columns or the missing reference).
+    and ``detail`` (the null columns or the missing reference); the second
+    part is empty unless ``with_rejected``.
     """
     loaded: dict[str, DataFrame] = {}
     rejected: dict[str, DataFrame] = {}
@@ -69,16 +71,18 @@ def validate(current: SourceTables) -> tuple[SourceTables, dict[str, DataFrame]]
         for column in missing:
             ok = ok & F.col(f"_has_{column}").isNotNull()
         loaded[table] = checked.where(ok).select(*cols)
+        if not with_rejected:
+            continue
+        nulls = _null_columns(table)
         fk_detail = F.concat_ws(",", *[F.when(F.col(f"_has_{c}").isNull(),
                                               F.concat(F.lit(f"{c}="), F.col(c)))
                                        for c in missing]) if missing else F.lit("")
         rejected[table] = (checked.where(~ok)
                            .select(F.lit(table).alias("table_name"),
                                    F.col(S.KEYS[table]).alias("row_id"),
-                                   F.when(F.size(_null_columns(table)) > 0, F.lit("not_null"))
+                                   F.when(F.size(nulls) > 0, F.lit("not_null"))
                                    .otherwise(F.lit("foreign_key")).alias("rule"),
-                                   F.when(F.size(_null_columns(table)) > 0,
-                                          F.array_join(_null_columns(table), ","))
+                                   F.when(F.size(nulls) > 0, F.array_join(nulls, ","))
                                    .otherwise(fk_detail).alias("detail"),
                                    F.to_json(F.struct(*cols, S.EXTRACTED_AT)).alias("record")))
     return SourceTables(*[loaded[t] for t in S.SOURCE_TABLES]), rejected
@@ -123,7 +127,7 @@ def load_sources(raw: SourceTables) -> LoadResult:
 
 def loaded_sources(raw: SourceTables) -> SourceTables:
     """Just the loaded tables (the input of every mart table)."""
-    return validate(current_sources(raw))[0]
+    return validate(current_sources(raw), with_rejected=False)[0]
 
 
 def _loaded_sources_sql() -> str:
