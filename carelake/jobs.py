@@ -30,7 +30,8 @@ from carelake.sources import loading
 
 def load_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per source table: rows read, superseded, rejected and loaded."""
-    return loading.load_sources(C.raw_sources(spark, folder)).counts
+    raw = C.raw_sources(spark, folder)
+    return loading.load_sources(raw, C.persisted_loaded(raw)).counts
 
 
 # ---- mart tables -----------------------------------------------------------

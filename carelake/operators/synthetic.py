@@ -139,90 +139,125 @@ def uniform(seed: int, tag: str, *keys) -> Column:
     return ((h.bitwiseAND(F.lit((1 << 52) - 1)).cast("double") + 0.5) / float(1 << 52))
 
 
-def draw_categorical(cat: Categorical, u: Column) -> Column:
-    cum = F.array(*[F.lit(float(c)) for c in cat.cumulative])
-    vals = F.array(*[F.lit(v) for v in cat.values])
-    idx = F.size(F.filter(cum, lambda c: c < u))
-    return F.element_at(vals, F.least(idx + 1, F.lit(len(cat.values))))
+def draw_categorical(values: Column, cumulative: Column, u: Column) -> Column:
+    """The category whose cumulative share first reaches ``u``."""
+    idx = F.size(F.filter(cumulative, lambda c: c < u))
+    return F.element_at(values, F.least(idx + 1, F.size(values)))
 
 
-def draw_quantile(q: list, u: Column) -> Column:
-    arr = F.array(*[F.lit(float(x)) for x in q])
-    pos = u * (len(q) - 1)
+def draw_quantile(q: Column, u: Column) -> Column:
+    """Linear interpolation in a quantile array at probability ``u``."""
+    n = F.size(q)
+    pos = u * (n - 1)
     lo = F.floor(pos).cast("int")
-    a = F.element_at(arr, lo + 1)
-    b = F.element_at(arr, F.least(lo + 2, F.lit(len(q))))
+    a = F.element_at(q, lo + 1)
+    b = F.element_at(q, F.least(lo + 2, n))
     return a + (pos - lo) * (b - a)
 
 
-def _by_group(group: Column, table: dict, make, default):
-    expr = None
-    for key, value in table.items():
-        branch = make(value)
-        expr = F.when(group == key, branch) if expr is None else expr.when(group == key, branch)
-    return default if expr is None else expr.otherwise(default)
+def _lookup(spark: SparkSession, keys: list[str], rows: list[tuple], cols: list[tuple]) -> DataFrame:
+    """A small table of fitted distributions keyed by group, for broadcast joins.
+
+    Its size is the number of groups (risk segments, encounter types, lab
+    tests), never the number of generated rows.
+    """
+    schema = ", ".join([f"{k} string" for k in keys] + [f"{n} {t}" for n, t in cols])
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def _cat_cols(prefix: str, cat: Categorical | None):
+    if cat is None:
+        return [None, None]
+    return [[str(v) if v is not None else None for v in cat.values], [float(c) for c in cat.cumulative]]
+
+
+_CAT = "array<string>"
+_NUM = "array<double>"
 
 
 def generate(spark: SparkSession, profile: Profile, patients: int, seed: int = 42,
              partitions: int | None = None) -> SourceTables:
     """Synthetic loaded tables with ``patients`` patients drawn from ``profile``.
 
-    The rows do not depend on ``partitions`` (the number of generator tasks).
+    Fitted distributions travel as small broadcast tables joined by group,
+    so the generated expressions stay compact.  The rows do not depend on
+    ``partitions`` (the number of generator tasks).
     """
     pid = F.col("patient_no")
+    pc = profile.patient_cats
+    glob = _lookup(spark, [], [tuple(
+        _cat_cols("sex", pc["sex"]) + _cat_cols("city", pc["city"]) + _cat_cols("risk", pc["risk_segment"])
+        + [[float(x) for x in profile.age_days], [float(x) for x in profile.registered_days],
+           [float(x) for x in profile.first_admit_seconds], [float(x) for x in profile.gap_hours]]
+        + _cat_cols("payer", profile.payer))],
+        [("sex_v", _CAT), ("sex_c", _NUM), ("city_v", _CAT), ("city_c", _NUM), ("risk_v", _CAT),
+         ("risk_c", _NUM), ("age_q", _NUM), ("reg_q", _NUM), ("start_q", _NUM), ("gap_q", _NUM),
+         ("payer_v", _CAT), ("payer_c", _NUM)])
     ids = spark.range(1, patients + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
-    pats = ids.withColumnRenamed("id", "patient_no").select(
-        "patient_no", F.format_string("PAT-%010d", pid).alias("patient_id"),
-        F.date_sub(F.lit("2026-01-01").cast("date"),
-                   draw_quantile(profile.age_days, uniform(seed, "age", pid)).cast("int")).alias("birth_date"),
-        draw_categorical(profile.patient_cats["sex"], uniform(seed, "sex", pid)).alias("sex"),
-        draw_categorical(profile.patient_cats["city"], uniform(seed, "city", pid)).alias("city"),
-        draw_categorical(profile.patient_cats["risk_segment"], uniform(seed, "risk", pid)).alias("risk_segment"),
-        F.date_from_unix_date(draw_quantile(profile.registered_days, uniform(seed, "reg", pid)).cast("int"))
-        .alias("registered_date"))
-    visits = _by_group(F.col("risk_segment"), profile.visits_by_risk,
-                       lambda q: draw_quantile(q, uniform(seed, "visits", pid)),
-                       F.lit(1.0))
-    start = draw_quantile(profile.first_admit_seconds, uniform(seed, "start", pid))
-    enc = (pats.select("patient_no", "patient_id", "risk_segment", start.alias("start"),
-                       F.least(F.greatest(F.round(visits), F.lit(1.0)), F.lit(float(MAX_VISITS)))
-                       .cast("int").alias("k"))
-           .select("*", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("visit_no")))
+    # The one-row global table is attached by an equi-join on a constant key.
+    pats = (ids.withColumnRenamed("id", "patient_no").withColumn("_one", F.lit(1))
+            .join(glob.withColumn("_one", F.lit(1)), "_one")
+            .select("patient_no", F.format_string("PAT-%010d", pid).alias("patient_id"),
+                    F.date_sub(F.lit("2026-01-01").cast("date"),
+                               draw_quantile(F.col("age_q"), uniform(seed, "age", pid)).cast("int"))
+                    .alias("birth_date"),
+                    draw_categorical(F.col("sex_v"), F.col("sex_c"), uniform(seed, "sex", pid)).alias("sex"),
+                    draw_categorical(F.col("city_v"), F.col("city_c"), uniform(seed, "city", pid)).alias("city"),
+                    draw_categorical(F.col("risk_v"), F.col("risk_c"), uniform(seed, "risk", pid))
+                    .alias("risk_segment"),
+                    F.date_from_unix_date(draw_quantile(F.col("reg_q"), uniform(seed, "reg", pid)).cast("int"))
+                    .alias("registered_date"),
+                    draw_quantile(F.col("start_q"), uniform(seed, "start", pid)).alias("start"),
+                    "gap_q", "payer_v", "payer_c"))
+    by_risk = _lookup(spark, ["risk_segment"], [
+        (r, [float(x) for x in profile.visits_by_risk.get(r, [1.0])],
+         *_cat_cols("type", profile.type_by_risk.get(r)))
+        for r in sorted(set(profile.visits_by_risk) | set(profile.type_by_risk))],
+        [("visits_q", _NUM), ("type_v", _CAT), ("type_c", _NUM)])
+    enc = pats.join(by_risk, "risk_segment", "left")
+    k = F.least(F.greatest(F.round(F.coalesce(draw_quantile(F.col("visits_q"), uniform(seed, "visits", pid)),
+                                              F.lit(1.0))), F.lit(1.0)), F.lit(float(MAX_VISITS))).cast("int")
+    enc = enc.withColumn("k", k).select("*", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("visit_no"))
     vid = F.col("visit_no")
-    any_type = _categorical([(t, 1) for t in profile.by_type] or [("outpatient", 1)])
-    etype = _by_group(F.col("risk_segment"), profile.type_by_risk,
-                      lambda c: draw_categorical(c, uniform(seed, "type", pid, vid)),
-                      draw_categorical(any_type, uniform(seed, "type", pid, vid)))
-    enc = enc.withColumn("encounter_type", etype).withColumn(
-        "gap", draw_quantile(profile.gap_hours, uniform(seed, "gap", pid, vid)))
+    enc = (enc.withColumn("encounter_type", F.coalesce(
+        draw_categorical(F.col("type_v"), F.col("type_c"), uniform(seed, "type", pid, vid)),
+        F.lit("outpatient")))
+        .withColumn("gap", draw_quantile(F.col("gap_q"), uniform(seed, "gap", pid, vid))))
     w = Window.partitionBy("patient_no").orderBy("visit_no").rowsBetween(Window.unboundedPreceding, -1)
     offset_hours = F.coalesce(F.sum("gap").over(w), F.lit(0.0))
     enc = enc.withColumn("admit_datetime", F.timestamp_seconds(
         (F.col("start") + offset_hours * 3600).cast("long")).cast("timestamp_ntz"))
-
-    def per_type(key, make, default):
-        return _by_group(F.col("encounter_type"),
-                         {t: v[key] for t, v in profile.by_type.items() if key in v}, make, default)
-
-    stay = per_type("stay_hours", lambda q: draw_quantile(q, uniform(seed, "stay", pid, vid)), F.lit(1.0))
+    type_rows = []
+    for t, v in sorted(profile.by_type.items()):
+        type_rows.append((t, *_cat_cols("line", v.get("service_line")), *_cat_cols("dx", v.get("diagnosis")),
+                          *_cat_cols("disp", v.get("disposition")), *_cat_cols("test", v.get("lab_test")),
+                          [float(x) for x in v.get("stay_hours", [1.0])],
+                          [float(x) for x in v.get("lab_count", [0.0])],
+                          [float(x) for x in v.get("amount", [0.0])]))
+    by_type = _lookup(spark, ["encounter_type"], type_rows,
+                      [("line_v", _CAT), ("line_c", _NUM), ("dx_v", _CAT), ("dx_c", _NUM),
+                       ("disp_v", _CAT), ("disp_c", _NUM), ("test_v", _CAT), ("test_c", _NUM),
+                       ("stay_q", _NUM), ("labs_q", _NUM), ("amount_q", _NUM)])
+    enc = enc.join(by_type, "encounter_type", "left")
+
+    def cat(prefix, tag, default, *keys):
+        return F.coalesce(draw_categorical(F.col(f"{prefix}_v"), F.col(f"{prefix}_c"),
+                                           uniform(seed, tag, *keys)), F.lit(default))
+
+    def num(col, tag, default, *keys):
+        return F.coalesce(draw_quantile(F.col(col), uniform(seed, tag, *keys)), F.lit(default))
+
+    stay = num("stay_q", "stay", 1.0, pid, vid)
     enc = enc.select(
-        "patient_no", "visit_no",
+        "patient_no", "visit_no", "test_v", "test_c", "payer_v", "payer_c",
         F.format_string("ENC-%012d", pid * 10_000 + vid).alias("encounter_id"), "patient_id",
-        "encounter_type",
-        per_type("service_line", lambda c: draw_categorical(c, uniform(seed, "line", pid, vid)),
-                 F.lit("primary_care")).alias("service_line"),
+        "encounter_type", cat("line", "line", "primary_care", pid, vid).alias("service_line"),
         "admit_datetime",
         F.timestamp_add("SECOND", (stay * 3600).cast("long"), F.col("admit_datetime")).alias("discharge_datetime"),
-        per_type("diagnosis", lambda c: draw_categorical(c, uniform(seed, "dx", pid, vid)),
-                 F.lit("R07")).alias("primary_diagnosis_code"),
-        per_type("disposition", lambda c: draw_categorical(c, uniform(seed, "disp", pid, vid)),
-                 F.lit("home")).alias("discharge_disposition"),
-        per_type("lab_count", lambda q: draw_quantile(q, uniform(seed, "labs", pid, vid)), F.lit(0.0))
-        .alias("_labs"),
-        per_type("amount", lambda q: draw_quantile(q, uniform(seed, "amount", pid, vid)), F.lit(0.0))
-        .alias("_amount"),
-        per_type("lab_test", lambda c: draw_categorical(c, uniform(seed, "test", pid, vid)),
-                 F.lit("cbc")).alias("_test"))
+        cat("dx", "dx", "R07", pid, vid).alias("primary_diagnosis_code"),
+        cat("disp", "disp", "home", pid, vid).alias("discharge_disposition"),
+        num("labs_q", "labs", 0.0, pid, vid).alias("_labs"),
+        num("amount_q", "amount", 0.0, pid, vid).alias("_amount"))
     encounters = enc.select("encounter_id", "patient_id", "encounter_type", "service_line",
                             "admit_datetime", "discharge_datetime", "primary_diagnosis_code",
                             "discharge_disposition")
@@ -230,30 +265,30 @@ def generate(spark: SparkSession, profile: Profile, patients: int, seed: int = 4
     labs = (enc.where(n_labs > 0)
             .select("*", F.explode(F.sequence(F.lit(1), n_labs)).alias("lab_no")))
     lno = F.col("lab_no")
-    test = per_type("lab_test", lambda c: draw_categorical(c, uniform(seed, "test", pid, vid, lno)),
-                    F.lit("cbc"))
-    labs = labs.withColumn("lab_test", test)
-    status = _by_group(F.col("lab_test"), profile.lab_status_by_test,
-                       lambda c: draw_categorical(c, uniform(seed, "status", pid, vid, lno)),
-                       F.lit("normal"))
-    labs = labs.withColumn("result_status", status)
-    value = None
-    for (t, s), q in profile.lab_value.items():
-        cond = (F.col("lab_test") == t) & (F.col("result_status") == s)
-        branch = draw_quantile(q, uniform(seed, "value", pid, vid, lno))
-        value = F.when(cond, branch) if value is None else value.when(cond, branch)
-    value = F.lit(0.0) if value is None else value.otherwise(F.lit(0.0))
+    labs = labs.withColumn("lab_test", cat("test", "test", "cbc", pid, vid, lno))
+    status = _lookup(spark, ["lab_test"], [(t, *_cat_cols("status", c))
+                                          for t, c in sorted(profile.lab_status_by_test.items())],
+                     [("status_v", _CAT), ("status_c", _NUM)])
+    labs = labs.join(status, "lab_test", "left").withColumn(
+        "result_status", cat("status", "status", "normal", pid, vid, lno))
+    values = _lookup(spark, ["lab_test", "result_status"],
+                     [(t, st, [float(x) for x in q]) for (t, st), q in sorted(profile.lab_value.items())],
+                     [("value_q", _NUM)])
+    labs = labs.join(values, ["lab_test", "result_status"], "left")
     lab_orders = labs.select(
         F.format_string("LAB-%013d", (pid * 10_000 + vid) * 100 + lno).alias("lab_order_id"),
         "encounter_id", "patient_id", F.col("admit_datetime").alias("order_datetime"), "lab_test",
-        F.round(F.greatest(value, F.lit(0.0)), 2).alias("result_value"), "result_status")
-    payer = draw_categorical(profile.payer, uniform(seed, "payer", pid, vid))
-    denied_rate = _by_group(payer, profile.denial_by_payer, lambda r: F.lit(float(r)), F.lit(0.0))
-    claims = (enc.where(uniform(seed, "billed", pid, vid) < profile.claim_share)
-              .select(F.format_string("CLM-%012d", pid * 10_000 + vid).alias("claim_id"),
-                      "encounter_id", "patient_id", payer.alias("payer"),
-                      F.round(F.greatest(F.col("_amount"), F.lit(0.01)), 2).alias("allowed_amount"),
-                      F.when(uniform(seed, "denied", pid, vid) < denied_rate, 1).otherwise(0)
-                      .cast("int").alias("denied_flag")))
-    patients_out = pats.drop("patient_no")
+        F.round(F.greatest(num("value_q", "value", 0.0, pid, vid, lno), F.lit(0.0)), 2).alias("result_value"),
+        "result_status")
+    denial = _lookup(spark, ["payer"], [(str(p), float(r)) for p, r in sorted(profile.denial_by_payer.items())],
+                     [("rate", "double")])
+    billed = (enc.where(uniform(seed, "billed", pid, vid) < profile.claim_share)
+              .withColumn("payer", cat("payer", "payer", "commercial", pid, vid))
+              .join(denial, "payer", "left"))
+    claims = billed.select(
+        F.format_string("CLM-%012d", pid * 10_000 + vid).alias("claim_id"), "encounter_id", "patient_id",
+        "payer", F.round(F.greatest(F.col("_amount"), F.lit(0.01)), 2).alias("allowed_amount"),
+        F.when(uniform(seed, "denied", pid, vid) < F.coalesce("rate", F.lit(0.0)), 1).otherwise(0)
+        .cast("int").alias("denied_flag"))
+    patients_out = pats.select("patient_id", "birth_date", "sex", "city", "risk_segment", "registered_date")
     return SourceTables(patients_out, encounters, lab_orders, claims)

@@ -16,7 +16,7 @@ from carelake.functions import expressions as X
 from carelake.functions.sql_text import round_ratio_sql, stay_hours_sql, sum_ratio_sql
 from carelake.operators.mart import MART_SQL
 from carelake.operators.reports import rate_by
-from carelake.operators.sequencing import with_position
+from carelake.operators.sequencing import DEFAULT_SLICE_ROWS, with_position
 from carelake.sources.extracts import SourceTables
 
 MICROS_PER_DAY = 86_400_000_000
@@ -332,7 +332,9 @@ def _ranked_by_cost(journey: DataFrame, n: int) -> DataFrame:
     """
     order = [F.col("total_cost").desc(), F.col("patient_id").asc()]
     keyed = journey.select(F.lit(0).alias("_all"), "patient_id", "total_cost")
-    return with_position(keyed, ["_all"], order, "cost_rank", hot=[(0, n)]).drop("_all")
+    # Up to one slice of rows, a single ordered task is bounded and cheaper.
+    hot = [(0, n)] if n > DEFAULT_SLICE_ROWS else None
+    return with_position(keyed, ["_all"], order, "cost_rank", hot=hot).drop("_all")
 
 
 def patient_cost_deciles(journey: DataFrame) -> DataFrame:

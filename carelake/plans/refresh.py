@@ -117,8 +117,9 @@ def incremental_refresh(spark: SparkSession, sources: str, root: str,
     limit = F.lit(cutoff).cast("timestamp_ntz")
     before = raw.map(lambda _, df: df.where(F.col(S.EXTRACTED_AT) <= limit))
     after = raw.map(lambda _, df: df.where(F.col(S.EXTRACTED_AT) > limit))
-    state = initial_state(before, root)
-    return merge_batch(state, after, root, "state1").journey
+    run = storage.attempt_path(f"{root.rstrip('/')}/run")
+    state = initial_state(before, run)
+    return merge_batch(state, after, run, "state1").journey
 
 
 def merge_source_batches(spark: SparkSession, sources: str, target: str,
@@ -137,16 +138,16 @@ def merge_source_batches(spark: SparkSession, sources: str, target: str,
     day = F.to_date(S.EXTRACTED_AT)
     days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
     done = storage.read_marker(spark, f"{target}/_progress")
-    version, last_day = (0, None) if not done else (int(done.split("\t")[0]), done.split("\t")[1])
+    last_day, folder = (None, None) if not done else done.split("\t")
     pending = [d for d in days if last_day is None or d.isoformat() > last_day]
-    current = spark.read.parquet(f"{target}/v{version}") if version else None
+    current = spark.read.parquet(folder) if folder else None
     for start in range(0, len(pending), days_per_commit):
         chunk = pending[start:start + days_per_commit]
         batch = raw.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
         merged = batch if current is None else current.unionByName(batch)
-        version += 1
-        current = storage.materialize(current_rows(merged, key), f"{target}/v{version}")
-        storage.write_marker(spark, f"{target}/_progress", f"{version}\t{chunk[-1].isoformat()}")
+        folder = storage.attempt_path(f"{target}/through-{chunk[-1].isoformat()}")
+        current = storage.materialize(current_rows(merged, key), folder)
+        storage.write_marker(spark, f"{target}/_progress", f"{chunk[-1].isoformat()}\t{folder}")
     if current is None:
         return spark.createDataFrame([], S.RAW_SCHEMAS[S.ENCOUNTERS])
     return current

@@ -88,41 +88,50 @@ def validate(current: SourceTables,
     return SourceTables(*[loaded[t] for t in S.SOURCE_TABLES]), rejected
 
 
-def load_counts(raw: SourceTables, current: SourceTables, loaded: SourceTables) -> DataFrame:
+def load_counts(raw: SourceTables, loaded: SourceTables) -> DataFrame:
     """rows_read, rows_superseded, rows_rejected and rows_loaded per table.
 
-    All twelve counts run as one job; the shared scans and shuffles of the
-    three stages are reused rather than recomputed.
+    Current rows are exactly one per distinct key, so their count is a
+    distinct count of the key column (a narrow, partially aggregated
+    shuffle) rather than a second latest-row pass over whole rows.  All
+    counts run as one job.
     """
     parts = []
     for order, table in enumerate(S.SOURCE_TABLES):
-        for stage, frames in (("read", raw), ("current", current), ("loaded", loaded)):
-            parts.append(frames.table(table).agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(order).alias("_order"), F.lit(table).alias("table_name"),
-                                 F.lit(stage).alias("stage"), "n"))
-    union = parts[0]
+        key = S.KEYS[table]
+        parts.append(raw.table(table).agg(F.count(F.lit(1)).alias("rows_read"),
+                                          F.count_distinct(key).alias("current"))
+                     .select(F.lit(order).alias("_order"), F.lit(table).alias("table_name"),
+                             "rows_read", "current"))
+    counts = parts[0]
     for p in parts[1:]:
-        union = union.unionByName(p)
-    def n(stage):
-        return F.sum(F.when(F.col("stage") == stage, F.col("n")))
-
-    return (union.groupBy("_order", "table_name")
-            .agg(n("read").alias("rows_read"), n("current").alias("current"), n("loaded").alias("rows_loaded"))
-            .select("table_name", "rows_read",
+        counts = counts.unionByName(p)
+    loaded_parts = [loaded.table(t).agg(F.count(F.lit(1)).alias("rows_loaded"))
+                    .select(F.lit(t).alias("table_name"), "rows_loaded") for t in S.SOURCE_TABLES]
+    loaded_counts = loaded_parts[0]
+    for p in loaded_parts[1:]:
+        loaded_counts = loaded_counts.unionByName(p)
+    return (counts.join(loaded_counts, "table_name")
+            .select("table_name", F.col("rows_read").cast("long"),
                     (F.col("rows_read") - F.col("current")).cast("long").alias("rows_superseded"),
                     (F.col("current") - F.col("rows_loaded")).cast("long").alias("rows_rejected"),
                     F.col("rows_loaded").cast("long"), "_order")
             .orderBy("_order").drop("_order"))
 
 
-def load_sources(raw: SourceTables) -> LoadResult:
-    """Current rows of each key, validated against NOT NULL and foreign keys."""
+def load_sources(raw: SourceTables, loaded: SourceTables | None = None) -> LoadResult:
+    """Current rows of each key, validated against NOT NULL and foreign keys.
+
+    ``loaded`` may pass already computed (for example persisted) loaded
+    tables of the same extracts, so the counts reuse them.
+    """
     current = current_sources(raw)
-    loaded, rejected = validate(current)
+    validated, rejected = validate(current)
+    loaded = loaded or validated
     rejected_all = rejected[S.PATIENTS]
     for t in S.SOURCE_TABLES[1:]:
         rejected_all = rejected_all.unionByName(rejected[t])
-    return LoadResult(loaded, rejected_all, load_counts(raw, current, loaded))
+    return LoadResult(loaded, rejected_all, load_counts(raw, loaded))
 
 
 def loaded_sources(raw: SourceTables) -> SourceTables:

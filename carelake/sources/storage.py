@@ -83,15 +83,24 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing the folder) and return it read back.
+    """Write ``df`` as Parquet to a new folder and return it read back.
 
     Reading back cuts the lineage: later steps and retries after a lost
     executor start from the written files instead of recomputing the plan.
+    The folder must not exist; callers write every attempt to a fresh one
+    (see :func:`attempt_path`) and record the finished one in a marker.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def attempt_path(base: str) -> str:
+    """A fresh folder name for one write attempt of ``base``."""
+    import uuid
+
+    return f"{base.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+
+
 def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> str:
     """Write ``df`` in its row order as ``<folder>/<name>.csv`` with a header.
 
@@ -100,7 +109,7 @@ def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> str
     name, replacing an earlier file.
     """
     spark = df.sparkSession
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(scratch))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake import schemas as S
 from carelake.functions import expressions as X
-from carelake.streaming.upserts import (KeyedUpsert, VersionedTable, extract_stream,
+from carelake.streaming.upserts import (BatchState, KeyedUpsert, extract_stream,
                                         run_until_caught_up)
 
 
@@ -25,7 +25,7 @@ def daily_volume(spark: SparkSession, landing: str, root: str) -> DataFrame:
     handler = KeyedUpsert(spark, f"{root}/state", S.ENCOUNTERS, _volume_measures,
                           ["admit_date", "service_line"])
     run_until_caught_up(extract_stream(spark, landing, S.ENCOUNTERS), handler, f"{root}/checkpoint")
-    return (handler.totals.read("admit_date date, service_line string, encounters long, in_care long")
+    return (handler.totals("admit_date date, service_line string, encounters long, in_care long")
             .where(F.col("encounters") != 0))
 
 
@@ -33,7 +33,7 @@ def in_care_encounters(spark: SparkSession, landing: str, root: str) -> DataFram
     """Encounters whose latest row has no discharge yet."""
     handler = KeyedUpsert(spark, f"{root}/state", S.ENCOUNTERS)
     run_until_caught_up(extract_stream(spark, landing, S.ENCOUNTERS), handler, f"{root}/checkpoint")
-    current = handler.current.read(S.RAW_SCHEMAS[S.ENCOUNTERS])
+    current = handler.current()
     return (current.where(F.col("discharge_datetime").isNull())
             .select("encounter_id", "patient_id", "encounter_type", "service_line",
                     "admit_datetime", F.col(S.EXTRACTED_AT).alias("last_seen_at")))
@@ -52,32 +52,32 @@ def patient_cost(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Running claims, allowed amount, pending and denied claims per patient."""
     handler = KeyedUpsert(spark, f"{root}/state", S.CLAIMS, _cost_measures, ["patient_id"])
     run_until_caught_up(extract_stream(spark, landing, S.CLAIMS), handler, f"{root}/checkpoint")
-    totals = handler.totals.read("patient_id string, claims long, allowed_amount decimal(28,2), "
-                                 "pending_claims long, denied_claims long")
+    totals = handler.totals("patient_id string, claims long, allowed_amount decimal(28,2), "
+                            "pending_claims long, denied_claims long")
     return totals.where(F.col("claims") != 0).select(
         "patient_id", "claims", F.col("allowed_amount").cast(X.DECIMAL_2).alias("allowed_amount"),
         "pending_claims", "denied_claims")
 
 
+ALERT_SCHEMA = ("lab_order_id string, patient_id string, encounter_id string, lab_test string, "
+                "result_value double, alerted_at timestamp_ntz")
+
+
 class CriticalAlerts:
-    """Appends one alert per lab order, the first time a critical result lands."""
+    """Keeps one alert per lab order, from the first critical result to land.
+
+    The alert table only grows: a batch adds alerts for lab orders that have
+    none yet, and the whole table is committed with the batch id.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.marker = VersionedTable(spark, f"{self.root}/alerts")
+        self.state = BatchState(spark, root)
 
     def alerts(self) -> DataFrame:
-        done = self.marker.committed()
-        schema = ("lab_order_id string, patient_id string, encounter_id string, lab_test string, "
-                  "result_value double, alerted_at timestamp_ntz")
-        if done is None:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.parquet(f"{self.root}/alerts/batches")
-                .where(F.col("batch") <= done).drop("batch"))
+        return self.state.read("alerts", ALERT_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.marker.committed()
+        done = self.state.committed()
         if done is not None and batch_id <= done:
             return
         critical = (batch.where(F.col("result_status") == "critical")
@@ -86,9 +86,10 @@ class CriticalAlerts:
                                            F.col(S.EXTRACTED_AT).alias("alerted_at")),
                                   F.col(S.EXTRACTED_AT)).alias("a"))
                     .select("lab_order_id", "a.*"))
-        fresh = critical.join(self.alerts().select("lab_order_id"), "lab_order_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.root}/alerts/batches/batch={batch_id}")
-        self.marker.commit(batch_id)
+        existing = self.alerts()
+        fresh = critical.join(existing.select("lab_order_id"), "lab_order_id", "left_anti")
+        self.state.write("alerts", existing.unionByName(fresh), batch_id)
+        self.state.commit(batch_id)
 
 
 def critical_lab_alerts(spark: SparkSession, landing: str, root: str) -> DataFrame:

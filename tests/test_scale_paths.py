@@ -79,3 +79,16 @@ def test_denial_model_scores_every_claim(spark, data_dir):
     scored = models.claim_denial_model(src)
     assert scored.count() == src.claims.count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_sliced_global_ranking_equals_one_window(odd):
+    from pyspark.sql import Window
+
+    from carelake.operators.sequencing import with_position
+    _, src = odd
+    rows = src.claims.select(F.lit(0).alias("_all"), "claim_id", "allowed_amount")
+    order = [F.col("allowed_amount").desc(), F.col("claim_id").asc()]
+    n = rows.count()
+    sliced = with_position(rows, ["_all"], order, "rank", hot=[(0, n)])
+    plain = rows.withColumn("rank", F.row_number().over(Window.partitionBy("_all").orderBy(*order)))
+    assert _same(sliced, plain)
