@@ -7,6 +7,7 @@ number of rows into range slices instead of sending it to one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +90,12 @@ def care_pathway_patterns(encounters: DataFrame) -> DataFrame:
                 .agg(F.sort_array(F.collect_list(F.struct("pos", "encounter_type"))).alias("steps"))
                 .select(F.array_join(F.transform("steps", lambda s: s["encounter_type"]), " > ")
                         .alias("pattern")))
-    counted = patterns.groupBy("pattern").agg(F.count(F.lit(1)).alias("patients"))
-    total = Window.partitionBy()
-    return (counted.withColumn("_all", F.sum("patients").over(total))
-            .select("pattern", "patients", X.round_ratio("patients", "_all", 4).alias("share"))
+    # One row per pattern: small, kept so the total and the shares share it.
+    counted = (patterns.groupBy("pattern").agg(F.count(F.lit(1)).alias("patients"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    total = counted.agg(F.sum("patients")).first()[0] or 0
+    return (counted.select("pattern", "patients",
+                           X.round_ratio("patients", F.lit(total), 4).alias("share"))
             .orderBy(F.desc("patients"), "pattern"))
 
 

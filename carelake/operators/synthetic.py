@@ -185,36 +185,39 @@ def generate(spark: SparkSession, profile: Profile, patients: int, seed: int = 4
     """
     pid = F.col("patient_no")
     pc = profile.patient_cats
-    glob = _lookup(spark, [], [tuple(
-        _cat_cols("sex", pc["sex"]) + _cat_cols("city", pc["city"]) + _cat_cols("risk", pc["risk_segment"])
-        + [[float(x) for x in profile.age_days], [float(x) for x in profile.registered_days],
-           [float(x) for x in profile.first_admit_seconds], [float(x) for x in profile.gap_hours]]
-        + _cat_cols("payer", profile.payer))],
-        [("sex_v", _CAT), ("sex_c", _NUM), ("city_v", _CAT), ("city_c", _NUM), ("risk_v", _CAT),
-         ("risk_c", _NUM), ("age_q", _NUM), ("reg_q", _NUM), ("start_q", _NUM), ("gap_q", _NUM),
-         ("payer_v", _CAT), ("payer_c", _NUM)])
+    risk = pc["risk_segment"]
+    # Everything but the risk segment is drawn from arrays carried by a
+    # lookup table keyed by risk segment (a few rows), joined on that key.
+    shared = (_cat_cols("sex", pc["sex"]) + _cat_cols("city", pc["city"])
+              + [[float(x) for x in profile.age_days], [float(x) for x in profile.registered_days],
+                 [float(x) for x in profile.first_admit_seconds], [float(x) for x in profile.gap_hours]]
+              + _cat_cols("payer", profile.payer))
+    by_risk = _lookup(spark, ["risk_segment"], [
+        (r, *shared, [float(x) for x in profile.visits_by_risk.get(r, [1.0])],
+         *_cat_cols("type", profile.type_by_risk.get(r)))
+        for r in risk.values],
+        [("sex_v", _CAT), ("sex_c", _NUM), ("city_v", _CAT), ("city_c", _NUM), ("age_q", _NUM),
+         ("reg_q", _NUM), ("start_q", _NUM), ("gap_q", _NUM), ("payer_v", _CAT), ("payer_c", _NUM),
+         ("visits_q", _NUM), ("type_v", _CAT), ("type_c", _NUM)])
+    risk_draw = draw_categorical(F.array(*[F.lit(str(v)) for v in risk.values]),
+                                 F.array(*[F.lit(float(c)) for c in risk.cumulative]),
+                                 uniform(seed, "risk", pid))
     ids = spark.range(1, patients + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
-    # The one-row global table is attached by an equi-join on a constant key.
-    pats = (ids.withColumnRenamed("id", "patient_no").withColumn("_one", F.lit(1))
-            .join(glob.withColumn("_one", F.lit(1)), "_one")
+    pats = (ids.withColumnRenamed("id", "patient_no")
+            .withColumn("risk_segment", risk_draw)
+            .join(by_risk, "risk_segment")
             .select("patient_no", F.format_string("PAT-%010d", pid).alias("patient_id"),
                     F.date_sub(F.lit("2026-01-01").cast("date"),
                                draw_quantile(F.col("age_q"), uniform(seed, "age", pid)).cast("int"))
                     .alias("birth_date"),
                     draw_categorical(F.col("sex_v"), F.col("sex_c"), uniform(seed, "sex", pid)).alias("sex"),
                     draw_categorical(F.col("city_v"), F.col("city_c"), uniform(seed, "city", pid)).alias("city"),
-                    draw_categorical(F.col("risk_v"), F.col("risk_c"), uniform(seed, "risk", pid))
-                    .alias("risk_segment"),
+                    "risk_segment",
                     F.date_from_unix_date(draw_quantile(F.col("reg_q"), uniform(seed, "reg", pid)).cast("int"))
                     .alias("registered_date"),
                     draw_quantile(F.col("start_q"), uniform(seed, "start", pid)).alias("start"),
-                    "gap_q", "payer_v", "payer_c"))
-    by_risk = _lookup(spark, ["risk_segment"], [
-        (r, [float(x) for x in profile.visits_by_risk.get(r, [1.0])],
-         *_cat_cols("type", profile.type_by_risk.get(r)))
-        for r in sorted(set(profile.visits_by_risk) | set(profile.type_by_risk))],
-        [("visits_q", _NUM), ("type_v", _CAT), ("type_c", _NUM)])
-    enc = pats.join(by_risk, "risk_segment", "left")
+                    "gap_q", "payer_v", "payer_c", "visits_q", "type_v", "type_c"))
+    enc = pats
     k = F.least(F.greatest(F.round(F.coalesce(draw_quantile(F.col("visits_q"), uniform(seed, "visits", pid)),
                                               F.lit(1.0))), F.lit(1.0)), F.lit(float(MAX_VISITS))).cast("int")
     enc = enc.withColumn("k", k).select("*", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("visit_no"))
