@@ -63,8 +63,16 @@ def _categorical(rows) -> Categorical:
 
 
 def _freq(df: DataFrame, col: str, by: str | None = None):
+    """Frequencies of the ``TOP_CATEGORIES`` commonest values (per ``by`` group).
+
+    The cut happens in Spark, so free-text columns with many distinct values
+    send at most ``TOP_CATEGORIES`` rows per group to the driver.
+    """
     keys = [by, col] if by else [col]
-    rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*([by] if by else [])).orderBy(F.desc("n"), F.asc(col))
+    rows = (counts.withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") <= TOP_CATEGORIES).collect())
     if not by:
         return _categorical([(r[col], r["n"]) for r in rows])
     out: dict = {}
