@@ -55,54 +55,105 @@ def initial_state(raw: SourceTables, root: str) -> MartState:
     return MartState(current, journey)
 
 
-def _changed_patients(old: SourceTables, new: SourceTables) -> DataFrame:
-    """Patients whose loaded rows differ between two loaded states."""
-    def diff(df_old, df_new):
-        return df_old.exceptAll(df_new).unionByName(df_new.exceptAll(df_old))
-
-    parts = [diff(old.patients, new.patients).select("patient_id"),
-             diff(old.encounters, new.encounters).select("patient_id"),
-             diff(old.lab_orders, new.lab_orders).select("patient_id")]
-    # A claim changes the fact rows of its encounter's patient.
-    claims = diff(old.claims, new.claims).select("encounter_id").distinct()
-    encounter_patients = (old.encounters.select("encounter_id", "patient_id")
-                          .unionByName(new.encounters.select("encounter_id", "patient_id")))
-    parts.append(claims.join(encounter_patients, "encounter_id").select("patient_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def _no_nulls(table: str):
+    cond = F.lit(True)
+    for c in S.source_columns(table):
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def touched_patients(current: SourceTables, changed: SourceTables) -> DataFrame:
+    """Patients whose journey can change when ``changed`` rows (old and new
+    versions of the re-decided keys) are applied to ``current`` rows.
+
+    Direct: the patient of every changed patient, encounter or lab row, and
+    the patient of every encounter a changed claim bills.  One step of
+    closure covers load decisions that cross patients: a claim whose own
+    patient changed can flip, which changes its encounter's patient; a lab
+    order on a touched patient's encounter can flip, which changes the lab
+    order's patient.  Nothing flips further, since those patients' own rows
+    did not change.  The work is proportional to the changed rows plus
+    key lookups, never a comparison of whole tables.
+    """
+    enc_patient = current.encounters.select("encounter_id", "patient_id")
+    direct = (changed.patients.select("patient_id")
+              .unionByName(changed.encounters.select("patient_id"))
+              .unionByName(changed.lab_orders.select("patient_id"))
+              .unionByName(changed.claims.select("encounter_id")
+                           .unionByName(changed.encounters.select("encounter_id"))
+                           .join(enc_patient, "encounter_id").select("patient_id"))
+              .unionByName(changed.claims.select("encounter_id")
+                           .join(changed.encounters.select("encounter_id", "patient_id"), "encounter_id")
+                           .select("patient_id"))
+              .distinct())
+    via_claims = (current.claims.join(direct, "patient_id", "left_semi").select("encounter_id")
+                  .join(enc_patient, "encounter_id").select("patient_id"))
+    touched_encounters = enc_patient.join(direct, "patient_id", "left_semi").select("encounter_id")
+    via_labs = (current.lab_orders.join(touched_encounters, "encounter_id", "left_semi")
+                .select("patient_id"))
+    return direct.unionByName(via_claims).unionByName(via_labs).distinct()
+
+
+def loaded_for_patients(current: SourceTables, patients: DataFrame) -> SourceTables:
+    """Loaded rows that feed the journey of ``patients``, validated exactly as
+    a full load would.  Parents are looked up in the whole current tables,
+    but only the parents the scoped rows reference are validated."""
+    def loaded_patients(ids: DataFrame) -> DataFrame:
+        return (current.patients.join(ids, "patient_id", "left_semi")
+                .where(_no_nulls(S.PATIENTS)).select(*S.source_columns(S.PATIENTS)))
+
+    def loaded_encounters(ids: DataFrame) -> DataFrame:
+        rows = current.encounters.join(ids, "encounter_id", "left_semi").where(_no_nulls(S.ENCOUNTERS))
+        parents = loaded_patients(rows.select("patient_id").distinct()).select("patient_id")
+        return rows.join(parents, "patient_id", "left_semi").select(*S.source_columns(S.ENCOUNTERS))
+
+    pats = loaded_patients(patients)
+    enc = loaded_encounters(current.encounters.join(patients, "patient_id", "left_semi")
+                            .select("encounter_id"))
+    lab_rows = current.lab_orders.join(patients, "patient_id", "left_semi").where(_no_nulls(S.LAB_ORDERS))
+    lab_parents = loaded_encounters(lab_rows.select("encounter_id").distinct()).select("encounter_id")
+    labs = (lab_rows.join(lab_parents, "encounter_id", "left_semi")
+            .join(pats.select("patient_id"), "patient_id", "left_semi")
+            .select(*S.source_columns(S.LAB_ORDERS)))
+    claim_rows = (current.claims.join(enc.select("encounter_id"), "encounter_id", "left_semi")
+                  .where(_no_nulls(S.CLAIMS)))
+    claim_parents = loaded_patients(claim_rows.select("patient_id").distinct()).select("patient_id")
+    claims = (claim_rows.join(claim_parents, "patient_id", "left_semi")
+              .select(*S.source_columns(S.CLAIMS)))
+    return SourceTables(pats, enc, labs, claims)
+
+
+def either_state(a: SourceTables, b: SourceTables) -> SourceTables:
+    """Rows of two states together, for key lookups that must see both."""
+    return SourceTables(*[a.table(t).unionByName(b.table(t)) for t in S.SOURCE_TABLES])
 
 
 def merge_batch(state: MartState, batch: SourceTables, root: str, step: str) -> MartState:
     """Merge new raw rows into the state; latest extraction wins per key.
 
-    Only keys present in the batch are re-decided; validation then runs on
-    the merged current rows and the journey is recomputed for the patients
-    whose loaded rows changed.  Merging the same batch again finds no change.
+    Only keys present in the batch are re-decided.  The journey is then
+    recomputed for the touched patients only (see :func:`touched_patients`)
+    and swapped into the saved journey.  Merging the same batch again
+    re-decides the same keys to the same rows and changes nothing.
     """
-    merged = []
+    merged, changed = [], []
     for table in S.SOURCE_TABLES:
         key = S.KEYS[table]
         old = state.current.table(table)
         new_rows = batch.table(table)
         keys = new_rows.select(key).distinct()
         untouched = old.join(keys, key, "left_anti")
-        redecided = current_rows(old.join(keys, key, "left_semi").unionByName(new_rows), key)
+        before = old.join(keys, key, "left_semi")
+        redecided = current_rows(before.unionByName(new_rows), key)
         merged.append(storage.materialize(untouched.unionByName(redecided),
                                           f"{root}/{step}/{table}"))
+        changed.append(before.unionByName(redecided))
     current = SourceTables(*merged)
-    old_loaded = validate(state.current, with_rejected=False)[0]
-    new_loaded = validate(current, with_rejected=False)[0]
-    touched = storage.materialize(_changed_patients(old_loaded, new_loaded), f"{root}/{step}/touched")
-    subset = SourceTables(
-        new_loaded.patients.join(touched, "patient_id", "left_semi"),
-        new_loaded.encounters.join(touched, "patient_id", "left_semi"),
-        new_loaded.lab_orders.join(touched, "patient_id", "left_semi"),
-        new_loaded.claims.join(new_loaded.encounters.join(touched, "patient_id", "left_semi")
-                               .select("encounter_id"), "encounter_id", "left_semi"))
-    recomputed = _journey(subset)
-    journey = (state.journey.join(touched, "patient_id", "left_anti").unionByName(recomputed))
+    changed_rows = SourceTables(*changed)
+    touched = storage.materialize(touched_patients(either_state(state.current, current), changed_rows),
+                                  f"{root}/{step}/touched")
+    recomputed = _journey(loaded_for_patients(current, touched))
+    journey = state.journey.join(touched, "patient_id", "left_anti").unionByName(recomputed)
     return MartState(current, storage.materialize(journey, f"{root}/{step}/journey"))
 
 

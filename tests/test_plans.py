@@ -53,3 +53,22 @@ def test_journey_as_of_latest_equals_full(spark, small):
     got = RF.journey_as_of(spark, small, as_of="2100-01-01 00:00:00")
     assert sorted(map(repr, got.collect())) == \
         sorted(map(repr, mart(spark, small).mart_patient_journey.collect()))
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from carelake import schemas as S
+    from carelake.sources.extracts import read_extracts
+    folder = os.path.join(data_dir, "odd")
+    raw = read_extracts(spark, folder)
+    limit = F.lit("2025-12-01 00:00:00").cast("timestamp_ntz")
+    before = raw.map(lambda _, df: df.where(F.col(S.EXTRACTED_AT) <= limit))
+    after = raw.map(lambda _, df: df.where(F.col(S.EXTRACTED_AT) > limit))
+    root = tempfile.mkdtemp(prefix="refresh-")
+    once = RF.merge_batch(RF.initial_state(before, f"{root}/a"), after, root, "once")
+    twice = RF.merge_batch(once, after, root, "twice")
+    full = mart(spark, folder).mart_patient_journey
+    expected = sorted(map(repr, full.collect()))
+    assert sorted(map(repr, once.journey.collect())) == expected
+    assert sorted(map(repr, twice.journey.collect())) == expected
