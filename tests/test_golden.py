@@ -156,3 +156,17 @@ def test_cost_deciles_and_concentration(built):
     conc = {r.share_pct: (r.top_patients, r.top_cost)
             for r in utilization.cost_concentration(m.mart_patient_journey).collect()}
     assert conc[50] == (2, Decimal("89999.99"))
+
+
+def test_key_and_null_rules_count_bad_loaded_rows(spark):
+    from tests import fixtures as fx
+    good = loaded_sources(raw_tables(spark))
+    # A repeated key (seen three times) and a null city, as if a load had let them through.
+    extra = spark.createDataFrame(
+        [("P1", fx.d("1970-01-01"), "F", "Santos", "low", fx.d("2024-01-01")),
+         ("P1", fx.d("1970-01-01"), "F", "Santos", "low", fx.d("2024-01-01")),
+         ("P9", fx.d("1980-01-01"), "M", None, "low", fx.d("2024-01-01"))], good.patients.schema)
+    bad = type(good)(good.patients.unionByName(extra), good.encounters, good.lab_orders, good.claims)
+    report = {r["check"]: r["violations"] for r in quality.quality_report(bad, mart.derive_mart(good)).collect()}
+    assert report["check_primary_keys"] == 1
+    assert report["check_not_null"] == 1
