@@ -7,9 +7,10 @@ only fill settings that are still unset, so cluster-level choices win.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: exact, zone-free timestamps and adaptive
 # execution (runtime join strategy, partition coalescing and skew splitting).
@@ -59,8 +60,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, a location every executor
-    can reach.  Only when it is unset (a local session, as in tests) a private
-    temporary folder is created once per application and registered.
+    can reach.  A local session without that setting, as in tests, gets a
+    private temporary folder once per application; a cluster session without
+    it is refused, because executors cannot see each other's local folders.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -68,6 +70,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = sc.applicationId
     if app not in _LOCAL_CHECKPOINT_DIRS:
         _LOCAL_CHECKPOINT_DIRS[app] = tempfile.mkdtemp(prefix="carelake-ckpt-")
@@ -80,3 +84,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared folder and read from there.
+
+    Later steps, and retries after a lost executor, start from the stored
+    rows instead of the plan behind them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
