@@ -24,12 +24,12 @@ def _col(c) -> Column:
 def round_ratio(numerator, denominator, scale: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places.
 
-    Both inputs are integral (long) columns and the denominator is positive.
+    Both inputs are whole numbers of up to 28 digits and the denominator is positive.
     The result is ``decimal(18, scale)``; null when the denominator is zero or
     either input is null.
     """
-    a = _col(numerator).cast("long")
-    b = _col(denominator).cast("long")
+    a = _col(numerator).cast("decimal(28,0)")
+    b = _col(denominator).cast("decimal(28,0)")
     n = F.abs(a).cast("decimal(38,0)") * (2 * 10 ** scale) + b.cast("decimal(38,0)")
     d = (b * 2).cast("decimal(38,0)")
     # Exact integer division: subtract the remainder, then divide evenly.

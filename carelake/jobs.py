@@ -7,6 +7,8 @@ collected.  These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import approx as A
@@ -16,22 +18,22 @@ from carelake.operators import models as ML
 from carelake.operators import pathways as P
 from carelake.operators import quality as Q
 from carelake.operators import utilization as U
+from carelake.operators import registry as RG
 from carelake.operators import reports as R
-from carelake.operators import synthetic as SY
 from carelake.plans import build as B
 from carelake.plans import context as C
 from carelake.plans import deidentify as D
+from carelake.plans import load as LD
 from carelake.plans import refresh as RF
 from carelake.session import scratch_path
-from carelake.sources import loading
+from carelake.sources import loading, storage
 
 
 # ---- loading -------------------------------------------------------------
 
 def load_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Per source table: rows read, superseded, rejected and loaded."""
-    raw = C.raw_sources(spark, folder)
-    return loading.load_sources(raw, C.persisted_loaded(raw)).counts
+    """Store the loaded tables and the rejected rows; per source table, the rows read, superseded, rejected and loaded."""
+    return LD.store_sources(C.raw_sources(spark, folder), scratch_path(spark, "sources"))
 
 
 # ---- mart tables -----------------------------------------------------------
@@ -124,14 +126,12 @@ def top_readmitted_by_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the four loaded sources and the six mart tables."""
-    raw = C.raw_sources(spark, folder)
-    return Q.table_counts(C.persisted_loaded(raw), C.mart_from_raw(raw))
+    return Q.table_counts(*C.stored_mart(C.raw_sources(spark, folder)))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every quality rule with its violation count, in build order."""
-    raw = C.raw_sources(spark, folder)
-    return Q.quality_report(C.persisted_loaded(raw), C.mart_from_raw(raw))
+    return Q.quality_report(*C.stored_mart(C.raw_sources(spark, folder)))
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,7 @@ def null_violations(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows pointing at a patient or encounter that is not loaded."""
     raw = C.raw_sources(spark, folder)
-    return I.orphan_references(loading.current_sources(raw), C.persisted_loaded(raw))
+    return I.orphan_references(loading.current_sources(raw), loading.loaded_sources(raw))
 
 
 def lab_patient_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def encounters_without_claim(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a patient's encounters with overlapping intervals."""
     raw = C.raw_sources(spark, folder)
-    return I.overlapping_encounters(C.persisted_loaded(raw).encounters, C.hot_patients(raw))
+    return I.overlapping_encounters(loading.loaded_sources(raw).encounters, C.hot_patients(raw))
 
 
 def visits_after_death(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +218,7 @@ def readmission_by_risk_segment(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """30-day readmission rate by diagnosis code of the index encounter."""
     raw = C.raw_sources(spark, folder)
-    src = C.persisted_loaded(raw)
+    src = loading.loaded_sources(raw)
     return U.readmission_by_diagnosis(C.mart_from_raw(raw).mart_readmission_30d, src.encounters)
 
 
@@ -335,11 +335,33 @@ def cost_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return U.cost_concentration(C.mart(spark, folder).mart_patient_journey)
 
 
+def payer_mix_by_service_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and amounts per payer within each service line."""
+    src = C.loaded(spark, folder)
+    return U.payer_mix_by_service_line(src.encounters, src.claims)
+
+
+def readmission_by_discharge_disposition(spark: SparkSession, folder: str) -> DataFrame:
+    """30-day readmission rate by how the index encounter ended."""
+    return U.readmission_by_discharge_disposition(C.mart(spark, folder).mart_readmission_30d,
+                                                  C.loaded(spark, folder).encounters)
+
+
+def placeholder_patient_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of raw rows that name the placeholder patient, per table and month."""
+    return I.placeholder_patient_share(C.raw_sources(spark, folder))
+
+
+def patient_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each patient's registry attributes with their validity."""
+    return RG.patient_history(C.raw_sources(spark, folder).patients)
+
+
 # ---- pathways ------------------------------------------------------------------------
 
 def _encounters_and_hot(spark: SparkSession, folder: str):
     raw = C.raw_sources(spark, folder)
-    return C.persisted_loaded(raw), C.hot_patients(raw)
+    return loading.loaded_sources(raw), C.hot_patients(raw)
 
 
 def encounter_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +407,7 @@ def time_to_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered admissions, lab orders and discharges per patient."""
     raw = C.raw_sources(spark, folder)
-    src = C.persisted_loaded(raw)
+    src = loading.loaded_sources(raw)
     hot = C.hot_patients(raw, lab_orders=True)
     return P.patient_timeline(src.encounters, src.lab_orders, hot)
 
@@ -417,7 +439,7 @@ def patient_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission probability of every encounter row."""
     raw = C.raw_sources(spark, folder)
-    return ML.readmission_risk_model(C.mart_from_raw(raw), C.persisted_loaded(raw))
+    return ML.readmission_risk_model(C.mart_from_raw(raw), loading.loaded_sources(raw))
 
 
 def claim_denial_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +450,7 @@ def claim_denial_model(spark: SparkSession, folder: str) -> DataFrame:
 def length_of_stay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Stay length predicted at admission for every encounter."""
     raw = C.raw_sources(spark, folder)
-    return ML.length_of_stay_model(C.persisted_loaded(raw), C.mart_from_raw(raw))
+    return ML.length_of_stay_model(loading.loaded_sources(raw), C.mart_from_raw(raw))
 
 
 def high_utilizer_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,13 +508,12 @@ def merge_source_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deidentified_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """De-identified encounters (the other three tables come with them)."""
-    return D.deidentified_extract(C.loaded(spark, folder), secret="carelake-share").encounters
-
-
-def synthetic_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """Encounters of a synthetic copy with as many patients as the loaded
-    sources, drawn from distributions fitted on them."""
-    src = C.loaded(spark, folder)
-    profile = SY.fit_profile(src)
-    return SY.generate(spark, profile, src.patients.count(), seed=42).encounters
+    """Write de-identified copies of the four loaded tables; returns their row counts and folders.
+
+    The secret behind the pseudonyms is drawn anew and forgotten, so nobody can reverse them;
+    callers that need stable pseudonyms pass their own to :func:`carelake.plans.deidentify.deidentified_extract`.
+    """
+    root = scratch_path(spark, "deidentified")
+    copies = D.deidentified_extract(C.loaded(spark, folder), secret=secrets.token_hex(32))
+    rows = [(name, storage.materialize(df, f"{root}/{name}").count(), f"{root}/{name}") for name, df in copies.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, folder string")

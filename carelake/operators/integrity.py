@@ -170,6 +170,23 @@ def visits_after_death(encounters: DataFrame) -> DataFrame:
                     "death_discharge_datetime", "admit_datetime"))
 
 
+PLACEHOLDER_PATIENT = "PAT-0000000000"
+"""Registry id under which activity of unidentified patients is recorded."""
+
+
+def placeholder_patient_share(raw: SourceTables) -> DataFrame:
+    """Per raw table and extraction month, the share of rows that name the placeholder patient."""
+    parts = [df.select(F.lit(name).alias("table_name"), X.year_month(S.EXTRACTED_AT).alias("extract_month"),
+                       (F.col("patient_id") == PLACEHOLDER_PATIENT).alias("placeholder"))
+             for name, df in raw.items()]
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    return (rows.groupBy("table_name", "extract_month")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("placeholder").alias("placeholder_rows"))
+            .withColumn("placeholder_share", X.round_ratio("placeholder_rows", F.col("rows"), 4)))
+
+
 def duplicate_claims(claims: DataFrame) -> DataFrame:
     """Encounters billed by two or more loaded claims."""
     return (claims.groupBy("encounter_id")

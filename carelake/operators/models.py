@@ -60,8 +60,10 @@ def readmission_features(mart: Mart, loaded: SourceTables) -> DataFrame:
         F.count_if(F.col("result_status").isin("high", "low", "critical")).alias("abnormal_labs")))
     pat = mart.dim_patient.select("patient_id", "age_years", "risk_segment")
     readm = mart.mart_readmission_30d
-    fact = mart.fact_encounter.select("encounter_id", "length_of_stay_hours", "allowed_amount",
-                                      "discharge_disposition").dropDuplicates(["encounter_id"])
+    # An encounter with several claims has several fact rows; its amounts add up.
+    fact = mart.fact_encounter.groupBy("encounter_id").agg(
+        F.max("length_of_stay_hours").alias("length_of_stay_hours"), F.sum("allowed_amount").alias("allowed_amount"),
+        F.max("discharge_disposition").alias("discharge_disposition"))
     return (readm.join(fact, "encounter_id", "left").join(pat, "patient_id", "left")
             .join(labs, "encounter_id", "left")
             .select("encounter_id", "patient_id", "encounter_type", "service_line", "risk_segment",
@@ -104,8 +106,10 @@ def claim_denial_model(loaded: SourceTables) -> DataFrame:
 
 
 def diagnosis_group(code):
-    """Upper-cased three-character diagnosis category (I50.9 -> I50)."""
-    return F.substring(F.upper(F.trim(code)), 1, 3)
+    """Category of a diagnosis code, also with a subcode or text after it (I50.9 -> I50); other text stays whole."""
+    text = F.upper(F.trim(code))
+    category = F.regexp_extract(text, r"^([A-Z][0-9][0-9A-Z])(?![0-9A-Z])", 1)
+    return F.when(category != "", category).otherwise(text)
 
 
 def length_of_stay_model(loaded: SourceTables, mart: Mart) -> DataFrame:
@@ -143,30 +147,39 @@ def patient_segments_kmeans(journey: DataFrame, k: int = SEGMENTS) -> DataFrame:
 
 
 def high_utilizer_forecast(loaded: SourceTables, horizon_days: int = FORECAST_HORIZON_DAYS) -> DataFrame:
-    """Probability that a patient is a high utilizer in the next period.
+    """Probability that a patient becomes a high utilizer in the ``horizon_days`` after the last admission.
 
-    History is every fact row admitted before a cutoff ``horizon_days``
-    before the last admission; the label applies the mart's high-utilizer
-    rule to the rows admitted in the following ``horizon_days``.
+    The model learns from the period before: history up to a cutoff ``horizon_days`` before the last
+    admission, and whether the mart's high-utilizer rule held for what followed.  It then scores every
+    patient on the whole history.  ``past_probability`` and ``high_utilizer_past`` give score and outcome of the
+    period that is over, null for patients without history before it; ``held_out`` patients
+    took no part in training.
     """
     from carelake.operators.mart import fact_encounter
 
     fact = fact_encounter(loaded.encounters, loaded.claims)
-    # One scalar: the cutoff date of the history window.
     last = fact.agg(F.max("admit_date")).first()[0]
-    f = fact.withColumn("cutoff", F.date_sub(F.lit(last), horizon_days))
-    hist = (f.where(F.col("admit_date") < F.col("cutoff")).groupBy("patient_id").agg(
-        F.count(F.lit(1)).cast("double").alias("encounters"),
-        F.count_if(F.col("encounter_type") == "emergency").cast("double").alias("emergency"),
-        F.count_if(F.col("encounter_type") == "inpatient").cast("double").alias("inpatient"),
-        F.sum("allowed_amount").cast("double").alias("cost"),
-        F.sum("length_of_stay_hours").cast("double").alias("stay_hours")))
-    nxt = (f.where(F.col("admit_date") >= F.col("cutoff")).groupBy("patient_id").agg(
+    before = F.col("admit_date") < F.date_sub(F.lit(last), horizon_days)
+    inputs = ["encounters", "emergency", "inpatient", "cost", "stay_hours"]
+
+    def history(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("patient_id").agg(
+            F.count(F.lit(1)).cast("double").alias("encounters"),
+            F.count_if(F.col("encounter_type") == "emergency").cast("double").alias("emergency"),
+            F.count_if(F.col("encounter_type") == "inpatient").cast("double").alias("inpatient"),
+            F.sum("allowed_amount").cast("double").alias("cost"),
+            F.sum("length_of_stay_hours").cast("double").alias("stay_hours"))
+
+    followed = (fact.where(~before).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("allowed_amount").alias("c"))
         .select("patient_id", high_utilizer_flag(F.col("n"), F.col("c")).cast("double").alias("label")))
-    frame = (hist.join(nxt, "patient_id", "left")
-             .withColumn("label", F.coalesce("label", F.lit(0.0)))
-             .withColumn("held_out", holdout_flag()))
-    scored = _classifier(frame, [], ["encounters", "emergency", "inpatient", "cost", "stay_hours"], "label")
-    return scored.select("patient_id", "held_out", F.col("label").cast("int").alias("high_utilizer_next"),
-                         "probability")
+    past = (history(fact.where(before)).join(followed, "patient_id", "left")
+            .withColumn("label", F.coalesce("label", F.lit(0.0))).withColumn("coming", F.lit(False)))
+    coming = history(fact).withColumn("label", F.lit(0.0)).withColumn("coming", F.lit(True))
+    frame = past.unionByName(coming).withColumn("unseen", holdout_flag())
+    scored = _classifier(frame.withColumn("held_out", F.col("unseen") | F.col("coming")), [], inputs, "label")
+    of = lambda coming, value: F.max(F.when(F.col("coming") == coming, value))
+    return scored.groupBy("patient_id").agg(
+        F.max("unseen").alias("held_out"), of(True, F.col("probability")).alias("probability"),
+        of(False, F.col("probability")).alias("past_probability"),
+        of(False, F.col("label").cast("int")).alias("high_utilizer_past"))

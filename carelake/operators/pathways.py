@@ -7,13 +7,13 @@ number of rows into range slices instead of sending it to one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import expressions as X
 from carelake.functions.sql_text import round_ratio_sql
 from carelake.operators.mart import MART_SQL
+from carelake.session import stored
 from carelake.operators.sequencing import (with_following_first, with_next, with_position,
                                            with_running)
 
@@ -90,9 +90,8 @@ def care_pathway_patterns(encounters: DataFrame) -> DataFrame:
                 .agg(F.sort_array(F.collect_list(F.struct("pos", "encounter_type"))).alias("steps"))
                 .select(F.array_join(F.transform("steps", lambda s: s["encounter_type"]), " > ")
                         .alias("pattern")))
-    # One row per pattern: small, kept so the total and the shares share it.
-    counted = (patterns.groupBy("pattern").agg(F.count(F.lit(1)).alias("patients"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    # One row per pattern: small, stored so the total and the shares share it.
+    counted = stored(patterns.groupBy("pattern").agg(F.count(F.lit(1)).alias("patients")))
     total = counted.agg(F.sum("patients")).first()[0] or 0
     return (counted.select("pattern", "patients",
                            X.round_ratio("patients", F.lit(total), 4).alias("share"))

@@ -188,7 +188,7 @@ def with_position(df: DataFrame, partition: Sequence[str], order: Sequence[str |
     split = _split_hot(df, partition, hot)
     if split is None:
         w = Window.partitionBy(*partition).orderBy(*_cols(order))
-        return df.withColumn(name, F.row_number().over(w))
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     cold, hot, slices = split
     sliced = _sliced(hot, partition, order, slices)
     part = list(partition) + ["_slice"]
@@ -199,7 +199,7 @@ def with_position(df: DataFrame, partition: Sequence[str], order: Sequence[str |
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w_before), F.lit(0)))
     hot_out = (within.join(offsets.select(*part, "_offset"), part, "left")
-               .withColumn(name, (F.col(name) + F.col("_offset")).cast("int"))
+               .withColumn(name, (F.col(name) + F.col("_offset")).cast("bigint"))
                .drop("_offset", "_slice"))
     wc = Window.partitionBy(*partition).orderBy(*_cols(order))
-    return cold.withColumn(name, F.row_number().over(wc)).unionByName(hot_out)
+    return cold.withColumn(name, F.row_number().over(wc).cast("bigint")).unionByName(hot_out)

@@ -8,7 +8,6 @@ position operator instead of an unpartitioned window.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,8 @@ from carelake.functions import expressions as X
 from carelake.functions.sql_text import round_ratio_sql, stay_hours_sql, sum_ratio_sql
 from carelake.operators.mart import MART_SQL
 from carelake.operators.reports import rate_by
-from carelake.operators.sequencing import DEFAULT_SLICE_ROWS, with_position
+from carelake.operators.sequencing import with_position
+from carelake.session import stored
 from carelake.sources.extracts import SourceTables
 
 MICROS_PER_DAY = 86_400_000_000
@@ -78,7 +78,7 @@ def claim_denial_by_payer(claims: DataFrame) -> DataFrame:
     return (claims.groupBy("payer").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("denied_flag").cast("long").alias("denied_claims"),
-        F.sum(amount).cast(X.DECIMAL_2).alias("allowed_amount"),
+        F.sum(X.to_decimal2("allowed_amount")).cast(X.DECIMAL_2).alias("allowed_amount"),
         F.coalesce(F.sum(F.when(F.col("denied_flag") == 1, amount)), F.lit(0))
         .cast(X.DECIMAL_2).alias("denied_amount"))
         .select("payer", "claims", "denied_claims",
@@ -191,12 +191,30 @@ def bed_days_by_month(encounters: DataFrame) -> DataFrame:
     part = X.micros_between(F.greatest("admit_datetime", start), F.least("discharge_datetime", end))
     return (months.withColumn("part", part).where(F.col("part") > 0)
             .groupBy(X.year_month("month_start").alias("year_month"), "service_line")
-            .agg(F.count(F.lit(1)).alias("stays"), F.sum("part").alias("micros"))
+            .agg(F.count(F.lit(1)).alias("stays"), F.sum(F.col("part").cast("decimal(20,0)")).alias("micros"))
             .select("year_month", "service_line", "stays",
                     X.round_ratio("micros", F.lit(MICROS_PER_DAY), 2).alias("bed_days"))
             .orderBy("year_month", "service_line"))
 
 
+def payer_mix_by_service_line(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Claims and allowed amount per payer within each service line, with the payer's share of the line."""
+    mix = (claims.join(encounters.select("encounter_id", "service_line"), "encounter_id")
+           .groupBy("service_line", "payer")
+           .agg(F.count(F.lit(1)).alias("claims"), F.sum(X.to_decimal2("allowed_amount")).cast(X.DECIMAL_2).alias("allowed_amount")))
+    line = Window.partitionBy("service_line")
+    return mix.select("service_line", "payer", "claims", "allowed_amount",
+                      X.round_ratio("claims", F.sum("claims").over(line), 4).alias("claim_share"),
+                      X.round_ratio(100 * F.col("allowed_amount"), 100 * F.sum("allowed_amount").over(line), 4)
+                      .alias("amount_share"))
+
+
+def readmission_by_discharge_disposition(readmissions: DataFrame, encounters: DataFrame) -> DataFrame:
+    """30-day readmission rate by how the index encounter ended, highest first."""
+    ended = encounters.select("encounter_id", "discharge_disposition")
+    return rate_by(readmissions.join(ended, "encounter_id"), "discharge_disposition")
+
+
 # ---- activity over time ---------------------------------------------------------
 
 def monthly_active_patients(encounters: DataFrame) -> DataFrame:
@@ -332,15 +350,12 @@ def _ranked_by_cost(journey: DataFrame, n: int) -> DataFrame:
     """
     order = [F.col("total_cost").desc(), F.col("patient_id").asc()]
     keyed = journey.select(F.lit(0).alias("_all"), "patient_id", "total_cost")
-    # Up to one slice of rows, a single ordered task is bounded and cheaper.
-    hot = [(0, n)] if n > DEFAULT_SLICE_ROWS else None
-    return with_position(keyed, ["_all"], order, "cost_rank", hot=hot).drop("_all")
+    return with_position(keyed, ["_all"], order, "cost_rank", hot=[(0, n)]).drop("_all")
 
 
 def patient_cost_deciles(journey: DataFrame) -> DataFrame:
     """Cost rank and decile (1 = costliest tenth) of every journey patient."""
-    # Counted, then ranked: keep the two passes from recomputing the journey.
-    journey = journey.select("patient_id", "total_cost").persist(StorageLevel.MEMORY_AND_DISK)
+    journey = stored(journey.select("patient_id", "total_cost"))  # counted, then ranked
     n = journey.count()
     ranked = _ranked_by_cost(journey, n)
     return ranked.select("patient_id", "total_cost", F.col("cost_rank").cast("long"),
@@ -350,8 +365,7 @@ def patient_cost_deciles(journey: DataFrame) -> DataFrame:
 
 def cost_concentration(journey: DataFrame) -> DataFrame:
     """Share of total cost held by the costliest 1, 5, 10, 20 and 50 percent."""
-    # Counted, then ranked: keep the two passes from recomputing the journey.
-    journey = journey.select("patient_id", "total_cost").persist(StorageLevel.MEMORY_AND_DISK)
+    journey = stored(journey.select("patient_id", "total_cost"))  # counted, then ranked
     n = journey.count()
     ranked = _ranked_by_cost(journey, n)
     tops = {p: -(-p * n // 100) for p in COST_SHARES}

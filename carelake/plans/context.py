@@ -6,12 +6,11 @@ of the plan, so a query over encounters never scans lab orders.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from carelake.operators.mart import Mart, derive_mart
 from carelake.operators.sequencing import DEFAULT_HOT_ROWS, hot_keys
-from carelake.session import apply_recommended_conf
+from carelake.session import apply_recommended_conf, stored
 from carelake.sources.extracts import SourceTables, read_extracts
 from carelake.sources.loading import current_sources, loaded_sources
 
@@ -21,21 +20,14 @@ def raw_sources(spark: SparkSession, folder: str) -> SourceTables:
     return read_extracts(spark, folder)
 
 
-def persisted_loaded(raw: SourceTables) -> SourceTables:
-    """Loaded tables kept in memory and on local disk once computed.
-
-    Validation feeds several branches of one plan (facts, foreign-key checks
-    of lab orders and claims), which prune columns differently and so would
-    each repeat the latest-row shuffle.  Persisting computes the loaded rows
-    once; later queries of the same session over the same extracts reuse
-    them, and lost blocks are recomputed from the extracts.
-    """
-    return loaded_sources(raw).map(lambda _, df: df.persist(StorageLevel.MEMORY_AND_DISK))
+def stored_loaded(raw: SourceTables) -> SourceTables:
+    """Loaded tables written to the shared folder, for plans that read them several times."""
+    return loaded_sources(raw).map(lambda _, df: stored(df))
 
 
 def loaded(spark: SparkSession, folder: str) -> SourceTables:
     """The loaded source tables of a folder of raw extracts."""
-    return persisted_loaded(raw_sources(spark, folder))
+    return loaded_sources(raw_sources(spark, folder))
 
 
 def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS,
@@ -56,17 +48,15 @@ def hot_patients(raw: SourceTables, hot_rows: int = DEFAULT_HOT_ROWS,
     return hot_keys(ids, ["patient_id"], hot_rows)
 
 
-# Derived tables read by several branches of typical queries.
-_SHARED_TABLES = ("fact_encounter", "mart_readmission_30d")
-
-
 def mart_from_raw(raw: SourceTables) -> Mart:
-    """The mart over ``raw``; the fact and readmission tables, which feed
-    several rollups and checks, are persisted once computed."""
-    def keep(name, df):
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if name in _SHARED_TABLES else df
+    """The mart over ``raw``, as lazy DataFrames."""
+    return derive_mart(loaded_sources(raw), hot_patients(raw))
+
 
-    return derive_mart(persisted_loaded(raw), hot_patients(raw), reuse=keep)
+def stored_mart(raw: SourceTables) -> tuple[SourceTables, Mart]:
+    """Loaded tables and mart, each written to the shared folder, for checks over all of them."""
+    loaded = stored_loaded(raw)
+    return loaded, derive_mart(loaded, hot_patients(raw), reuse=lambda _, df: stored(df))
 
 
 def mart(spark: SparkSession, folder: str) -> Mart:

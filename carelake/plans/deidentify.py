@@ -5,7 +5,8 @@ the tables still match.  Each patient gets one date shift (in whole days,
 from a keyed hash), applied to all of that patient's dates and times; rows
 of one encounter (its labs and claims) follow the encounter's patient, so
 stay lengths, order offsets and gaps between visits are unchanged.  Free
-text that could identify a person (city) is reduced to a coarse token.
+text that could identify a person is replaced: cities by keyed hashes, and
+diagnoses by their category, or by ``other`` where they name none.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ MAX_SHIFT_DAYS = 180
 
 def _pseudonym(col: str, prefix: str, secret: str):
     digest = F.sha2(F.concat_ws("|", F.lit(secret), F.col(col)), 256)
-    return F.concat(F.lit(prefix), F.upper(F.substring(digest, 1, 16)))
+    return F.concat(F.lit(prefix), F.upper(digest))
+
+
+def _diagnosis(code: str):
+    category = F.regexp_extract(F.upper(F.trim(code)), r"^([A-Z][0-9][0-9A-Z])(?![0-9A-Z])", 1)
+    return F.when(F.col(code).isNotNull(), F.when(category != "", category).otherwise("other"))
 
 
 def _shift(secret: str, patient_col: str = "patient_id"):
@@ -33,11 +39,15 @@ def _ts(col: str):
 
 
 def deidentified_extract(loaded: SourceTables, secret: str) -> SourceTables:
-    """Pseudonymized, date-shifted copies of the four loaded tables."""
+    """Pseudonymized, date-shifted copies of the four loaded tables.
+
+    Whoever knows ``secret`` can recompute the pseudonyms, so it must be long, random and kept apart
+    from the copies.
+    """
     patients = (loaded.patients.withColumn("_shift", _shift(secret))
                 .select(_pseudonym("patient_id", "PAT-", secret).alias("patient_id"),
                         F.date_add("birth_date", F.col("_shift")).alias("birth_date"), "sex",
-                        F.substring(F.sha2(F.lower(F.trim("city")), 256), 1, 8).alias("city"),
+                        F.sha2(F.concat_ws("|", F.lit(secret), F.lower(F.trim("city"))), 256).alias("city"),
                         "risk_segment",
                         F.date_add("registered_date", F.col("_shift")).alias("registered_date")))
     enc_shift = loaded.encounters.select("encounter_id", _shift(secret).alias("_shift"))
@@ -47,7 +57,7 @@ def deidentified_extract(loaded: SourceTables, secret: str) -> SourceTables:
                           "encounter_type", "service_line",
                           _ts("admit_datetime").alias("admit_datetime"),
                           _ts("discharge_datetime").alias("discharge_datetime"),
-                          "primary_diagnosis_code", "discharge_disposition"))
+                          _diagnosis("primary_diagnosis_code").alias("primary_diagnosis_code"), "discharge_disposition"))
 
     def by_encounter(df: DataFrame) -> DataFrame:
         # Encounter-scoped rows shift with their encounter's patient.

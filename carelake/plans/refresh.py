@@ -173,32 +173,32 @@ def incremental_refresh(spark: SparkSession, sources: str, root: str,
     return merge_batch(state, after, run, "state1").journey
 
 
-def merge_source_batches(spark: SparkSession, sources: str, target: str,
-                         days_per_commit: int = 31) -> DataFrame:
-    """Upsert ``src_encounters`` batch by batch (extraction day) into ``target``.
-
-    Batches are merged in extraction-date order; each commit merges up to
-    ``days_per_commit`` consecutive days, writes a new version of the target
-    and then records the last merged day.  A restarted run continues after
-    the last recorded day; merging a day again changes nothing because a
-    row only replaces a target row with an earlier ``extracted_at``.
+def merge_source_batches(spark: SparkSession, sources: str, target: str) -> DataFrame:
+    """Upsert ``src_encounters`` into ``target``, one batch per extraction day.
+
+    The target keeps each day's batch as a partition of its own, reduced to the latest row of each
+    key, and a key's current row is the latest over all days.  Writing the days that are not
+    merged yet touches no earlier one.  The marker with the last merged day is moved once
+    they are complete, so a restarted run continues after it, and rows that an interrupted
+    run left behind are not read.
     """
     apply_recommended_conf(spark)
     raw = read_extract(spark, f"{sources.rstrip('/')}/{S.ENCOUNTERS}.parquet", S.ENCOUNTERS)
     key = S.KEYS[S.ENCOUNTERS]
-    day = F.to_date(S.EXTRACTED_AT)
-    days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
-    done = storage.read_marker(spark, f"{target}/_progress")
-    last_day, folder = (None, None) if not done else done.split("\t")
-    pending = [d for d in days if last_day is None or d.isoformat() > last_day]
-    current = spark.read.parquet(folder) if folder else None
-    for start in range(0, len(pending), days_per_commit):
-        chunk = pending[start:start + days_per_commit]
-        batch = raw.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        merged = batch if current is None else current.unionByName(batch)
-        folder = storage.attempt_path(f"{target}/through-{chunk[-1].isoformat()}")
-        current = storage.materialize(current_rows(merged, key), folder)
-        storage.write_marker(spark, f"{target}/_progress", f"{chunk[-1].isoformat()}\t{folder}")
-    if current is None:
+    dated = raw.withColumn("batch_day", F.to_date(S.EXTRACTED_AT))
+    done = [line.split("\t") for line in (storage.read_marker(spark, f"{target}/_progress") or "").split("\n") if line]
+    pending = dated.where(F.col("batch_day") > F.lit(done[-1][0]).cast("date")) if done else dated
+    last = pending.agg(F.max("batch_day")).first()[0]
+    if last is not None:
+        folder = storage.attempt_path(f"{target}/through-{last.isoformat()}")
+        batches = current_rows(pending.withColumn("batch_key", F.struct(key, "batch_day")), "batch_key")
+        batches.drop("batch_key").write.mode("errorifexists").partitionBy("batch_day").parquet(folder)
+        done.append([last.isoformat(), folder])
+        storage.write_marker(spark, f"{target}/_progress", "\n".join("\t".join(x) for x in done))
+    if not done:
         return spark.createDataFrame([], S.RAW_SCHEMAS[S.ENCOUNTERS])
-    return current
+    merged = [spark.read.schema(S.RAW_SCHEMAS[S.ENCOUNTERS]).parquet(folder) for _, folder in done]
+    rows = merged[0]
+    for more in merged[1:]:
+        rows = rows.unionByName(more)
+    return current_rows(rows.select(*raw.columns), key)

@@ -62,7 +62,9 @@ def validate(current: SourceTables,
         checked = cur
         missing = []
         for column, parent in S.FOREIGN_KEYS.get(table, []):
-            parent_keys = loaded[parent].select(F.col(S.KEYS[parent]).alias(column),
+            # The key is computed, so the join shuffles the parents' keys again.  Adaptive execution can only
+            # split a patient with very many rows when both sides of a join come from a shuffle.
+            parent_keys = loaded[parent].select(F.concat(F.col(S.KEYS[parent]), F.lit("")).alias(column),
                                                 F.lit(True).alias(f"_has_{column}"))
             # Parents are unique by key, so the left join never multiplies rows.
             checked = checked.join(parent_keys, column, "left")

@@ -27,11 +27,17 @@ def table_committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small text file in one step."""
-    fs, p = _fs(spark, path)
+    """Create (or replace) a small text file in one step.
+
+    The text is written under another name and then renamed, so a reader sees the
+    earlier marker or the new one, never a part of it.
+    """
+    unfinished = attempt_path(f"{path}.unfinished")
+    fs, p = _fs(spark, unfinished)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    replace_file(spark, unfinished, path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -55,7 +61,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not exists(spark, folder):
         return []
     fs, p = _fs(spark, folder)
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    names = (str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(n for n in names if ".unfinished-" not in n)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
@@ -111,6 +118,7 @@ def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> str
     spark = df.sparkSession
     (df.coalesce(1).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(scratch))
     part = [n for n in list_names(spark, scratch) if n.startswith("part-")][0]
