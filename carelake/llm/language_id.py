@@ -27,7 +27,11 @@ MIN_SHARE = 1e-7
 """N-grams with a smaller share of their language's letters are left out; this bounds a model's size at any corpus size."""
 
 REJECTED_SHARE = 0.001
-"""Share of each language's training texts that may lie beyond its rejection threshold before the margin is added."""
+MARGIN = 1.6
+"""A language's threshold is ``MARGIN`` times the bits a letter that all but ``REJECTED_SHARE`` of its texts stay below.
+
+Texts that mix two of the languages stay well under it, random letters far above.
+"""
 
 SHORT_TEXT_BITS = 8.0
 """Bits a letter by which a text of one letter may exceed the threshold; the allowance falls with the root of the length."""
@@ -169,8 +173,7 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Fit the models and their rejection thresholds on all rows of ``docs`` with a language and a letter.
 
-    The threshold of a language lies a quarter above the bits a letter that all but
-    ``REJECTED_SHARE`` of its own texts stay below, so that unusual but real text is kept.
+    Thresholds follow from the bits a letter that each language's own texts need, see ``MARGIN``.
     """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
     counts = _gram_counts(known)
@@ -178,7 +181,7 @@ def train(docs: DataFrame) -> LanguageModel:
     if model.languages:
         limits = {r["lang"]: r["bits"] for r in _own_bits(known, model).groupBy("lang").agg(
             F.percentile_approx("bits", 1 - REJECTED_SHARE, 10_000).alias("bits")).collect()}
-        model.max_bits = np.array([1.25 * limits[x] for x in model.languages])
+        model.max_bits = np.array([MARGIN * limits[x] for x in model.languages])
     return model
 
 

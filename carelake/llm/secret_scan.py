@@ -23,7 +23,7 @@ WINDOW = 20
 CLASS_LIMITS = (
     (r"^[0-9+/_=-]*$", 5.0),   # digits only: numbers, dates and phone numbers never reach this
     (r"^[0-9a-f]*$|^[0-9A-F]*$", 3.0),
-    (r"", 3.7),
+    (r"", 3.95),
 )
 """Bits a character that a window must reach, by the first class that the whole string matches."""
 
