@@ -176,11 +176,10 @@ def incremental_refresh(spark: SparkSession, sources: str, root: str,
 def merge_source_batches(spark: SparkSession, sources: str, target: str) -> DataFrame:
     """Upsert ``src_encounters`` into ``target``, one batch per extraction day.
 
-    The target keeps each day's batch as a partition of its own, reduced to the latest row of each
-    key, and a key's current row is the latest over all days.  Writing the days that are not
-    merged yet touches no earlier one.  The marker with the last merged day is moved once
-    they are complete, so a restarted run continues after it, and rows that an interrupted
-    run left behind are not read.
+    The target keeps the latest row of each key for each day, and a key's current row is the latest
+    over all days.  Writing the days that are not merged yet touches no earlier one.  The marker
+    with the last merged day is moved once they are complete, so a restarted run continues
+    after it, and rows that an interrupted run left behind are not read.
     """
     apply_recommended_conf(spark)
     raw = read_extract(spark, f"{sources.rstrip('/')}/{S.ENCOUNTERS}.parquet", S.ENCOUNTERS)
@@ -192,7 +191,7 @@ def merge_source_batches(spark: SparkSession, sources: str, target: str) -> Data
     if last is not None:
         folder = storage.attempt_path(f"{target}/through-{last.isoformat()}")
         batches = current_rows(pending.withColumn("batch_key", F.struct(key, "batch_day")), "batch_key")
-        batches.drop("batch_key").write.mode("errorifexists").partitionBy("batch_day").parquet(folder)
+        storage.materialize(batches.drop("batch_key"), folder)
         done.append([last.isoformat(), folder])
         storage.write_marker(spark, f"{target}/_progress", "\n".join("\t".join(x) for x in done))
     if not done:
