@@ -468,11 +468,6 @@ def build_mart(spark: SparkSession, folder: str) -> DataFrame:
     return B.build_mart(spark, folder, scratch_path(spark, "mart"))
 
 
-def resume_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Finish an interrupted build of these sources (or build anew)."""
-    return B.resume_build(spark, folder, scratch_path(spark, "mart"))
-
-
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three CSV reports, building the mart first if needed."""
     return B.export_reports(spark, folder, scratch_path(spark, "mart"),

@@ -41,7 +41,7 @@ def in_care_encounters(spark: SparkSession, landing: str, root: str) -> DataFram
 
 def _cost_measures(df: DataFrame) -> DataFrame:
     return df.select("patient_id", F.lit(1).cast("long").alias("claims"),
-                     F.coalesce(X.to_decimal2("allowed_amount"), F.lit(0).cast(X.DECIMAL_2))
+                     F.coalesce(X.to_decimal2("allowed_amount"), F.lit(0)).cast("decimal(28,2)")
                      .alias("allowed_amount"),
                      F.when(F.col("allowed_amount").isNull(), 1).otherwise(0).cast("long")
                      .alias("pending_claims"),
@@ -66,8 +66,8 @@ ALERT_SCHEMA = ("lab_order_id string, patient_id string, encounter_id string, la
 class CriticalAlerts:
     """Keeps one alert per lab order, from the first critical result to land.
 
-    The alert table only grows: a batch adds alerts for lab orders that have
-    none yet, and the whole table is committed with the batch id.
+    The alert table only grows: a batch appends alerts for lab orders that have
+    none yet, and they are committed with the batch id.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -86,9 +86,8 @@ class CriticalAlerts:
                                            F.col(S.EXTRACTED_AT).alias("alerted_at")),
                                   F.col(S.EXTRACTED_AT)).alias("a"))
                     .select("lab_order_id", "a.*"))
-        existing = self.alerts()
-        fresh = critical.join(existing.select("lab_order_id"), "lab_order_id", "left_anti")
-        self.state.write("alerts", existing.unionByName(fresh), batch_id)
+        fresh = critical.join(self.alerts().select("lab_order_id"), "lab_order_id", "left_anti")
+        self.state.append("alerts", fresh, batch_id)
         self.state.commit(batch_id)
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -102,12 +103,24 @@ def _duckdb(folder):
 CASES = [("odd", n) for n in sorted(CHECKS)] + [("sf0.001", n) for n in sorted(ALSO_SMALL)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Rows of the selected cases; several queries run at once, since each is a row of small jobs."""
+    pool = ThreadPoolExecutor(6)
+    selected = [item.callspec.params for item in request.session.items
+                if getattr(item, "originalname", None) == "test_query_matches_sql"]
+
+    def run(table_set, name):
+        return getattr(jobs, name)(spark, os.path.join(data_dir, table_set)).collect()
+
+    yield {(c["table_set"], c["name"]): pool.submit(run, c["table_set"], c["name"]) for c in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("table_set,name", CASES)
-def test_query_matches_sql(spark, data_dir, table_set, name):
-    folder = os.path.join(data_dir, table_set)
-    expected = _duckdb(folder).execute(CHECKS[name]).fetchall()
-    got = getattr(jobs, name)(spark, folder).collect()
-    assert _norm(got) == _norm(expected)
+def test_query_matches_sql(results, data_dir, table_set, name):
+    expected = _duckdb(os.path.join(data_dir, table_set)).execute(CHECKS[name]).fetchall()
+    assert _norm(results[table_set, name].result()) == _norm(expected)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

@@ -110,9 +110,12 @@ def test_quality_rule_failures(spark, case, rule):
     elif case == "patient_without_encounter":
         kw = dict(patients=PATIENTS + [("P5", PATIENTS[0][1], "F", "Santos", "low", PATIENTS[0][5])])
     loaded = loaded_sources(raw_tables(spark, **kw))
-    report = quality.quality_report(loaded, mart.derive_mart(loaded)).collect()
+    tables = mart.derive_mart(loaded)
+    report = quality.quality_report(loaded, tables).collect()
     assert [r["check"] for r in report] == list(quality.RULES)
-    assert quality.first_failure(report)[0] == rule
+    failed = next((r["check"], r["violations"]) for r in report if not r["passed"])
+    assert failed[0] == rule
+    assert quality.first_failure(loaded, tables) == failed
 
 
 def test_load_rejects_nulls_orphans_and_keeps_latest(spark):

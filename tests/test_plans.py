@@ -9,6 +9,7 @@ from carelake.operators import quality
 from carelake.plans import build as B
 from carelake.plans import refresh as RF
 from carelake.plans.context import mart
+from tests import fixtures as fx
 
 
 def test_failed_build_names_rule_and_stays_unpublished(spark, small):
@@ -20,6 +21,27 @@ def test_failed_build_names_rule_and_stays_unpublished(spark, small):
     assert B.latest_build(spark, root, published_only=False) is not None
 
 
+def _store_extracts(spark, **tables):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    for name, df in fx.raw_tables(spark, **tables).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_good_build_is_published_and_outlives_a_failed_one(spark):
+    root = tempfile.mkdtemp(prefix="mart-")
+    counts = {r.table_name: r.row_count for r in B.build_mart(spark, _store_extracts(spark), root).collect()}
+    assert list(counts) == list(B.ALL_TABLES)
+    assert (counts["src_encounters"], counts["fact_encounter"], counts["mart_patient_journey"]) == (12, 12, 4)
+    published = B.latest_build(spark, root)
+    second_claim = fx.CLAIMS + [("C99", "E01", "P1", "commercial", 10.0, 0)]
+    with pytest.raises(quality.QualityRuleFailed):
+        B.build_mart(spark, _store_extracts(spark, claims=second_claim), root)
+    assert B.latest_build(spark, root) == published
+    B.mart_sql_session(spark, root)
+    assert spark.sql("SELECT count(*) FROM fact_encounter").first()[0] == 12
+
+
 def test_resume_finishes_interrupted_build_without_duplicates(spark, small):
     root = tempfile.mkdtemp(prefix="mart-")
     with pytest.raises(B.BuildStopped):

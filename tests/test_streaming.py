@@ -15,6 +15,7 @@ from carelake.operators.mart import derive_mart
 from carelake.sources.loading import loaded_sources
 from carelake.streaming import jobs as SJ
 from carelake.streaming import readmission as SR
+from carelake.streaming import upserts
 from tests import fixtures as fx
 
 
@@ -82,3 +83,30 @@ def test_alerts_are_raised_once(spark):
     second = SJ.critical_lab_alerts(spark, landing, root).collect()
     assert [r.lab_order_id for r in first] == ["L2"]
     assert [(r.lab_order_id, r.alerted_at) for r in second] == [("L2", fx.T0)]
+
+
+def test_in_care_list_and_merged_batches(spark, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGE_AFTER", 2)
+    landing, root = tempfile.mkdtemp(prefix="land-enc-"), tempfile.mkdtemp(prefix="care-")
+    rows = fx.raw_tables(spark).encounters.where("encounter_id in ('E01', 'E02')")
+    seen = []
+    for day, open_stays in enumerate([["E01", "E02"], ["E02"], [], ["E01"]]):
+        _land(rows.withColumn("discharge_datetime", F.when(~F.col("encounter_id").isin(open_stays),
+                                                           F.col("discharge_datetime")))
+              .withColumn(S.EXTRACTED_AT, F.lit(fx.T0 + dt.timedelta(days=day))), landing, f"day{day}")
+        seen.append(sorted(r.encounter_id for r in SJ.in_care_encounters(spark, landing, f"{root}/care").collect()))
+        volume = SJ.daily_volume(spark, landing, f"{root}/volume").collect()
+        assert (sum(r.encounters for r in volume), sum(r.in_care for r in volume)) == (2, len(open_stays))
+    assert seen == [["E01", "E02"], ["E02"], [], ["E01"]]
+
+
+def test_a_batch_writes_only_its_own_rows(spark):
+    state = tempfile.mkdtemp(prefix="state-")
+    handler = upserts.KeyedUpsert(spark, state, S.ENCOUNTERS)
+    rows = fx.raw_tables(spark).encounters
+    handler(rows, 0)
+    later = rows.where("encounter_id = 'E03'").withColumn(S.EXTRACTED_AT, F.lit(fx.T0 + dt.timedelta(days=1)))
+    handler(later.unionByName(rows.where("encounter_id = 'E04'")), 1)
+    first, second = handler.state._folders("rows")
+    assert (spark.read.parquet(first).count(), spark.read.parquet(second).count()) == (12, 1)
+    assert handler.current().count() == 12
