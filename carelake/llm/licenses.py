@@ -12,7 +12,6 @@ import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from carelake.session import stored
