@@ -11,6 +11,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators import accruals as AC
 from carelake.operators import approx as A
 from carelake.operators import integrity as I
 from carelake.operators import mart as M
@@ -20,6 +21,7 @@ from carelake.operators import quality as Q
 from carelake.operators import utilization as U
 from carelake.operators import registry as RG
 from carelake.operators import reports as R
+from carelake.operators import training as TR
 from carelake.plans import build as B
 from carelake.plans import context as C
 from carelake.plans import deidentify as D
@@ -429,6 +431,27 @@ def diagnosis_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return A.diagnosis_heavy_hitters(C.loaded(spark, folder).encounters)
 
 
+# ---- accruals and training rows -------------------------------------------------------------
+
+def unreported_claims_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported and expected claim amounts per admission month."""
+    raw = C.raw_sources(spark, folder)
+    return AC.unreported_claims_estimate(raw.encounters, raw.claims)
+
+
+def readmission_observed_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed against expected 30-day readmissions per service line."""
+    m = C.mart(spark, folder)
+    return U.readmission_observed_expected(m.mart_readmission_30d, m.dim_patient)
+
+
+def readmission_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each encounter's patient at discharge, and whether a readmission followed."""
+    raw = C.raw_sources(spark, folder)
+    return TR.readmission_training_table(raw, loading.loaded_sources(raw).encounters,
+                                         C.mart_from_raw(raw).mart_readmission_30d, C.hot_patients(raw, lab_orders=True))
+
+
 # ---- models --------------------------------------------------------------------------------
 
 def patient_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -215,6 +215,24 @@ def readmission_by_discharge_disposition(readmissions: DataFrame, encounters: Da
     return rate_by(readmissions.join(ended, "encounter_id"), "discharge_disposition")
 
 
+def readmission_observed_expected(readmissions: DataFrame, dim_pat: DataFrame) -> DataFrame:
+    """Readmissions of each service line against those that its mix of risk segments and encounter types suggests.
+
+    The expected value of an encounter is the rate among all encounters of its segment and type, on any
+    service line.  A ratio above 1 means more readmissions than the mix explains.
+    """
+    counts = (readmissions.join(dim_pat.select("patient_id", "risk_segment"), "patient_id")
+              .groupBy("service_line", "risk_segment", "encounter_type")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("readmitted_30d").alias("readmitted")))
+    alike = Window.partitionBy("risk_segment", "encounter_type")
+    expected = F.col("n") * F.sum("readmitted").over(alike) / F.sum("n").over(alike)
+    lines = counts.withColumn("expected", expected).groupBy("service_line").agg(
+        F.sum("n").alias("index_encounters"), F.sum("readmitted").alias("readmissions_30d"),
+        F.sum("expected").alias("expected_readmissions"))
+    return lines.withColumn("observed_expected_ratio", F.when(
+        F.col("expected_readmissions") > 0, F.col("readmissions_30d") / F.col("expected_readmissions")))
+
+
 # ---- activity over time ---------------------------------------------------------
 
 def monthly_active_patients(encounters: DataFrame) -> DataFrame:
@@ -542,3 +560,10 @@ SELECT share_pct, top_patients,
       'CAST(coalesce((SELECT sum(total_cost) FROM r WHERE rk <= top_patients), 0) * 100 AS BIGINT)',
       'CAST(total * 100 AS BIGINT)', 4)} END AS cost_share
 FROM t"""
+READMISSION_OBSERVED_EXPECTED_SQL = MART_SQL + """,
+r AS (SELECT m.service_line, m.readmitted_30d, avg(m.readmitted_30d) OVER (PARTITION BY risk_segment, encounter_type) AS rate
+      FROM mart_readmission_30d m JOIN dim_patient USING (patient_id))
+SELECT service_line, count(*) AS index_encounters, CAST(sum(readmitted_30d) AS BIGINT) AS readmissions_30d,
+  sum(rate) AS expected_readmissions,
+  CASE WHEN sum(rate) > 0 THEN sum(readmitted_30d) / sum(rate) END AS observed_expected_ratio
+FROM r GROUP BY 1"""

@@ -8,7 +8,8 @@ import duckdb
 import pytest
 
 from carelake import jobs
-from carelake.operators import approx, integrity, mart, pathways, quality, reports, utilization
+from carelake.operators import (accruals, approx, integrity, mart, pathways, quality, reports, training,
+                                utilization)
 from carelake.sources import loading
 
 # Query name -> DuckDB statement over the raw extracts (views named like the tables).
@@ -80,6 +81,9 @@ CHECKS = {
     "patient_timeline": pathways.PATIENT_TIMELINE_SQL,
     "distinct_patients_approx": approx.DISTINCT_PATIENTS_EXACT_SQL,
     "diagnosis_heavy_hitters": approx.DIAGNOSIS_HEAVY_HITTERS_SQL,
+    "unreported_claims_estimate": accruals.UNREPORTED_CLAIMS_ESTIMATE_SQL,
+    "readmission_observed_expected": utilization.READMISSION_OBSERVED_EXPECTED_SQL,
+    "readmission_training_table": training.READMISSION_TRAINING_TABLE_SQL,
 }
 
 # Compared on the smallest tables too; the rest run on the odd tables only.
