@@ -27,7 +27,8 @@ from carelake.plans import context as C
 from carelake.plans import deidentify as D
 from carelake.plans import load as LD
 from carelake.plans import refresh as RF
-from carelake.session import scratch_path
+from carelake.plans import sql_steps as SQ
+from carelake.session import scratch_path, stored
 from carelake.sources import loading, storage
 
 
@@ -459,10 +460,23 @@ def patient_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return ML.patient_segments_kmeans(C.mart(spark, folder).mart_patient_journey)
 
 
+def _readmission_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of the readmission model, stored because fitting reads them many times."""
+    raw = C.raw_sources(spark, folder)
+    mart, encounters = C.mart_from_raw(raw), loading.loaded_sources(raw).encounters
+    history = TR.readmission_training_table(raw, encounters, mart.mart_readmission_30d,
+                                            C.hot_patients(raw, lab_orders=True))
+    return stored(ML.readmission_features(mart, encounters, history))
+
+
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission probability of every encounter row."""
-    raw = C.raw_sources(spark, folder)
-    return ML.readmission_risk_model(C.mart_from_raw(raw), loading.loaded_sources(raw))
+    return ML.readmission_risk_model(_readmission_features(spark, folder))
+
+
+def readmission_risk_by_segment_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out calibration of the readmission model per risk segment."""
+    return ML.readmission_risk_by_segment_calibration(_readmission_features(spark, folder))
 
 
 def claim_denial_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,6 +505,16 @@ def build_mart(spark: SparkSession, folder: str) -> DataFrame:
     return B.build_mart(spark, folder, scratch_path(spark, "mart"))
 
 
+def publish_repaired_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the rows that break the quality rules, then build and publish the rest."""
+    return B.publish_repaired_mart(spark, folder, scratch_path(spark, "mart"))
+
+
+def run_sql_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency use per risk segment, as stored SQL steps over the latest build."""
+    return SQ.run_sql_steps(spark, folder, scratch_path(spark, "mart"))
+
+
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three CSV reports, building the mart first if needed."""
     return B.export_reports(spark, folder, scratch_path(spark, "mart"),
@@ -500,13 +524,7 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
 def mart_sql_session(spark: SparkSession, folder: str) -> DataFrame:
     """Register the ten mart tables as views and answer an ad-hoc question."""
     root = scratch_path(spark, "mart")
-    try:
-        B.build_mart(spark, folder, root)
-        build_id = B.latest_build(spark, root)
-    except Q.QualityRuleFailed:
-        # Ad-hoc SQL can still inspect a build that failed a rule.
-        build_id = B.latest_build(spark, root, published_only=False)
-    B.mart_sql_session(spark, root, build_id)
+    B.mart_sql_session(spark, root, B.usable_build(spark, folder, root))
     return spark.sql(B.EXAMPLE_SESSION_SQL)
 
 

@@ -9,6 +9,8 @@ one-hot encoded inside the ML pipeline.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -53,40 +55,56 @@ def _classifier(frame: DataFrame, categorical, numeric, label: str) -> DataFrame
         "probability", vector_to_array("probability")[1])
 
 
-def readmission_features(mart: Mart, loaded: SourceTables) -> DataFrame:
-    """One row per fact row: patient, encounter and lab features plus the label."""
-    labs = (loaded.lab_orders.groupBy("encounter_id").agg(
-        F.count(F.lit(1)).alias("lab_orders"),
-        F.count_if(F.col("result_status").isin("high", "low", "critical")).alias("abnormal_labs")))
-    pat = mart.dim_patient.select("patient_id", "age_years", "risk_segment")
-    readm = mart.mart_readmission_30d
-    # An encounter with several claims has several fact rows; its amounts add up.
-    fact = mart.fact_encounter.groupBy("encounter_id").agg(
-        F.max("length_of_stay_hours").alias("length_of_stay_hours"), F.sum("allowed_amount").alias("allowed_amount"),
-        F.max("discharge_disposition").alias("discharge_disposition"))
-    return (readm.join(fact, "encounter_id", "left").join(pat, "patient_id", "left")
-            .join(labs, "encounter_id", "left")
-            .select("encounter_id", "patient_id", "encounter_type", "service_line", "risk_segment",
-                    "discharge_disposition",
-                    F.coalesce("age_years", F.lit(0)).cast("double").alias("age_years"),
-                    F.col("length_of_stay_hours").cast("double").alias("stay_hours"),
-                    F.col("allowed_amount").cast("double").alias("allowed_amount"),
-                    F.coalesce("lab_orders", F.lit(0)).cast("double").alias("lab_orders"),
-                    F.coalesce("abnormal_labs", F.lit(0)).cast("double").alias("abnormal_labs"),
-                    F.col("readmitted_30d").cast("double").alias("label"),
-                    holdout_flag().alias("held_out")))
-
-
-def readmission_risk_model(mart: Mart, loaded: SourceTables) -> DataFrame:
-    """Probability of a 30-day readmission for every encounter row."""
-    scored = _classifier(readmission_features(mart, loaded),
-                         ["encounter_type", "service_line", "risk_segment", "discharge_disposition"],
-                         ["age_years", "stay_hours", "allowed_amount", "lab_orders", "abnormal_labs"],
-                         "label")
+READMISSION_CATEGORIES = ["encounter_type", "service_line", "known_segment", "discharge_disposition"]
+READMISSION_NUMBERS = ["age_years", "stay_hours", "prior_encounters", "prior_emergency_visits", "known_abnormal_labs",
+                       "known_cost"]
+
+
+def readmission_features(mart: Mart, encounters: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per readmission row: what was known at discharge, and the label.
+
+    ``history`` is the result of :func:`carelake.operators.training.readmission_training_table`.
+    """
+    patients = mart.dim_patient.select("patient_id", "risk_segment", F.col("age_years").cast("double").alias("age_years"))
+    stays = encounters.select("encounter_id", "discharge_disposition",
+                              X.stay_hours().cast("double").alias("stay_hours"))
+    known = history.select("encounter_id", F.col("risk_segment").alias("known_segment"), *[
+        F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in READMISSION_NUMBERS[2:]])
+    return (mart.mart_readmission_30d.join(stays, "encounter_id").join(known, "encounter_id")
+            .join(patients, "patient_id")
+            .select("encounter_id", "patient_id", "risk_segment", *READMISSION_CATEGORIES, *READMISSION_NUMBERS,
+                    F.col("readmitted_30d").cast("double").alias("label"), holdout_flag().alias("held_out")))
+
+
+def readmission_risk_model(features: DataFrame) -> DataFrame:
+    """Probability of a 30-day readmission for every row of :func:`readmission_features`."""
+    scored = _classifier(features, READMISSION_CATEGORIES, READMISSION_NUMBERS, "label")
     return scored.select("encounter_id", "patient_id", "held_out",
                          F.col("label").cast("int").alias("readmitted_30d"), "probability")
 
 
+def readmission_risk_by_segment_calibration(features: DataFrame, folds: int = 3) -> DataFrame:
+    """How well the readmission model's scores match what happened, per risk segment.
+
+    Patients are dealt into ``folds`` parts, and each part is scored by a model that was fitted on the others.
+    ``calibration_error`` compares mean score and observed rate within ten score bands, weighted by their rows.
+    """
+    part = F.pmod(F.xxhash64("patient_id", F.lit(SEED)), F.lit(folds))
+    scored = reduce(DataFrame.unionByName, [
+        _classifier(features.withColumn("held_out", part == k), READMISSION_CATEGORIES, READMISSION_NUMBERS, "label")
+        .where("held_out").select("risk_segment", "label", "probability") for k in range(folds)])
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9))
+    bands = scored.groupBy("risk_segment", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("readmitted"), F.sum("probability").alias("scores"),
+        F.sum((F.col("probability") - F.col("label")) ** 2).alias("squares"))
+    n = F.sum("n")
+    return bands.groupBy("risk_segment").agg(
+        n.alias("index_encounters"), F.sum("readmitted").cast("bigint").alias("readmissions_30d"),
+        (F.sum("readmitted") / n).alias("observed_rate"), (F.sum("scores") / n).alias("mean_score"),
+        (F.sum("squares") / n).alias("brier_score"),
+        (F.sum(F.abs(F.col("scores") - F.col("readmitted"))) / n).alias("calibration_error"))
+
+
 def claim_denial_model(loaded: SourceTables) -> DataFrame:
     """Probability that each claim is denied, from payer, encounter and amount."""
     enc = loaded.encounters.select("encounter_id", "encounter_type", "service_line",
