@@ -44,13 +44,14 @@ SLAB = 1 << 19
 def _folding() -> np.ndarray:
     """Lower-case letter of each code point below U+33480, and a space for everything else.
 
-    No letters lie above.  Letters beyond 16 bits share the values of lower ones.
+    No letters lie above.  Letters beyond 16 bits share the values of lower ones, but never that of a space.
     """
     folded = np.full(0x110000, 32, np.uint16)
     for point in range(0x33480):
         letter = chr(point)
         if letter.isalpha():
-            folded[point] = ord(letter.lower()[0]) & 0xFFFF
+            value = ord(letter.lower()[0]) & 0xFFFF
+            folded[point] = value if value != 32 else 33
     return folded
 
 

@@ -36,26 +36,25 @@ class TokenEncoder:
     """Token ids of texts under a byte-level BPE vocabulary, as little-endian unsigned 32-bit numbers.
 
     ``definition`` is the JSON text of a vocabulary file of the ``tokenizers`` library, with
-    token ids in the order of merges and the byte-level split into words.  The names of
-    special tokens inside a text are ordinary text.
+    token ids in the order of merges and the byte-level split into words.  As in that library, the
+    name of a special token inside a text becomes that token.
     """
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        special = {t["content"] for t in parsed.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
         ranks = {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items()
                  if token not in special}
-        self._encode = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         ends = [i for token, i in ranks.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]
-        self.ends_sentence = np.zeros(max(ranks.values()) + 2, bool)
+        self.ends_sentence = np.zeros(max(*ranks.values(), *special.values()) + 1, bool)
         self.ends_sentence[ends] = True
 
     def encode(self, text: str) -> bytes:
-        return array("I", self._encode(text)).tobytes()
+        return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from carelake.llm import packing as P
 
-ODD = [None, "", " ", "a  b \n c\n\n d\t e", " x", "x ", "it's  <|endoftext|> '  ok", "12 ab3 's x\r\n\r\ny",
+ODD = [None, "", " ", "a  b \n c\n\n d\t e", " x", "x ", "it's  <|endoftext|> '  ok", "<|endoftext|>", "x<|endoftext|><|endoftext|>\n", "12 ab3 's x\r\n\r\ny",
        " wide spaces", "x" * 5000, "word " * 9000]
 
 
@@ -18,7 +18,6 @@ def test_pieces_restore_the_ids_of_every_document(spark, data_dir):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     rows = P.pack(docs, P.read_vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, own in itertools.groupby(sorted(rows, key=lambda r: (r.doc_id, r.start)), key=lambda r: r.doc_id):
         own = list(own)
         joined = np.frombuffer(b"".join(r.ids for r in own), "<u4").tolist()
