@@ -3,7 +3,7 @@
 * :func:`journey_as_of` rebuilds the journey from the rows extracted up to
   a past moment, to reproduce an earlier report.
 * :func:`incremental_refresh` merges a batch of new rows into saved current
-  rows and recomputes the journey only for the patients the batch touches.
+  rows and recomputes the mart tables only for the patients the batch touches.
 * :func:`merge_source_batches` upserts an extract day by day into a keyed
   table with resumable progress.
 """
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import schemas as S
-from carelake.operators.mart import derive_mart
+from carelake.operators.mart import MART_TABLES, Mart, derive_mart, dim_date
 from carelake.plans.context import hot_patients
-from carelake.session import apply_recommended_conf
+from carelake.session import apply_recommended_conf, stored
 from carelake.sources import storage
 from carelake.sources.extracts import (SourceTables, current_rows, extracted_up_to, read_extract,
                                        read_extracts)
@@ -39,20 +39,15 @@ class MartState:
     """What an incremental refresh keeps between runs."""
 
     current: SourceTables
-    journey: DataFrame
-
-
-def _journey(loaded: SourceTables) -> DataFrame:
-    return derive_mart(loaded).mart_patient_journey
+    mart: Mart
 
 
 def initial_state(raw: SourceTables, root: str) -> MartState:
-    """Current rows and journey of ``raw``, written under ``root``."""
-    cur = current_sources(raw)
-    current = SourceTables(*[storage.materialize(cur.table(t), f"{root}/state0/{t}")
-                             for t in S.SOURCE_TABLES])
-    journey = storage.materialize(_journey(validate(current, with_rejected=False)[0]), f"{root}/state0/journey")
-    return MartState(current, journey)
+    """Current rows and mart tables of ``raw``, written under ``root``."""
+    keep = lambda name, df: storage.materialize(df, f"{root}/state0/{name}")
+    current = current_sources(raw).map(keep)
+    loaded = validate(current, with_rejected=False)[0]
+    return MartState(current, derive_mart(loaded, hot_patients(raw), reuse=keep))
 
 
 def _no_nulls(table: str):
@@ -131,10 +126,11 @@ def either_state(a: SourceTables, b: SourceTables) -> SourceTables:
 def merge_batch(state: MartState, batch: SourceTables, root: str, step: str) -> MartState:
     """Merge new raw rows into the state; latest extraction wins per key.
 
-    Only keys present in the batch are re-decided.  The journey is then
+    Only keys present in the batch are re-decided.  The mart tables are then
     recomputed for the touched patients only (see :func:`touched_patients`)
-    and swapped into the saved journey.  Merging the same batch again
-    re-decides the same keys to the same rows and changes nothing.
+    and their rows swapped into the saved tables; the calendar follows from the
+    refreshed encounter fact.  Merging the same batch again re-decides the same
+    keys to the same rows and changes nothing.
     """
     merged, changed = [], []
     for table in S.SOURCE_TABLES:
@@ -152,9 +148,17 @@ def merge_batch(state: MartState, batch: SourceTables, root: str, step: str) ->
     changed_rows = SourceTables(*changed)
     touched = storage.materialize(touched_patients(either_state(state.current, current), changed_rows),
                                   f"{root}/{step}/touched")
-    recomputed = _journey(loaded_for_patients(current, touched))
-    journey = state.journey.join(touched, "patient_id", "left_anti").unionByName(recomputed)
-    return MartState(current, storage.materialize(journey, f"{root}/{step}/journey"))
+    loaded = loaded_for_patients(current, touched).map(lambda _, df: stored(df))
+    recomputed = derive_mart(loaded, hot_patients(loaded), reuse=lambda _, df: stored(df))
+    tables = {}
+    for name, rows in recomputed.tables():
+        if name != "dim_date":
+            kept = getattr(state.mart, name).join(touched, "patient_id", "left_anti")
+            tables[name] = storage.materialize(kept.select(*rows.columns).unionByName(rows), f"{root}/{step}/{name}")
+    days = tables["fact_encounter"].select(F.col("admit_date").alias("admit_datetime"),
+                                           F.col("discharge_date").alias("discharge_datetime"))
+    tables["dim_date"] = storage.materialize(dim_date(days), f"{root}/{step}/dim_date")
+    return MartState(current, Mart(*[tables[name] for name in MART_TABLES]))
 
 
 def incremental_refresh(spark: SparkSession, sources: str, root: str,
@@ -170,7 +174,7 @@ def incremental_refresh(spark: SparkSession, sources: str, root: str,
     after = raw.map(lambda _, df: df.where(F.col(S.EXTRACTED_AT) > limit))
     run = storage.attempt_path(f"{root.rstrip('/')}/run")
     state = initial_state(before, run)
-    return merge_batch(state, after, run, "state1").journey
+    return merge_batch(state, after, run, "state1").mart.mart_patient_journey
 
 
 def merge_source_batches(spark: SparkSession, sources: str, target: str) -> DataFrame:

@@ -90,7 +90,8 @@ def test_merging_a_batch_twice_changes_nothing(spark, data_dir):
     root = tempfile.mkdtemp(prefix="refresh-")
     once = RF.merge_batch(RF.initial_state(before, f"{root}/a"), after, root, "once")
     twice = RF.merge_batch(once, after, root, "twice")
-    full = mart(spark, folder).mart_patient_journey
-    expected = sorted(map(repr, full.collect()))
-    assert sorted(map(repr, once.journey.collect())) == expected
-    assert sorted(map(repr, twice.journey.collect())) == expected
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for name, full in mart(spark, folder).tables():
+        expected = rows(full)
+        assert rows(getattr(once.mart, name)) == expected, name
+        assert rows(getattr(twice.mart, name)) == expected, name
