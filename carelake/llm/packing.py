@@ -71,7 +71,7 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> np
     exact: dict[int, list[int]] = {}
     for k in range(window.bit_length()):  # sequences whose length is a power of two
         back = positions - (1 << k)
-        ends = np.flatnonzero((back >= 0) & (place[back] >= 0))
+        ends = np.flatnonzero((back >= 0) & (place[np.maximum(back, 0)] >= 0))
         for end, begin in zip(ends.tolist(), place[back[ends]].tolist()):
             exact.setdefault(end, []).append(begin)
     at, costs = positions.tolist(), penalties.tolist()

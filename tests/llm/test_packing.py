@@ -35,6 +35,12 @@ def test_pieces_restore_the_ids_of_every_document(spark, data_dir):
     assert padding < 0.02 * total
 
 
+def test_a_partition_with_one_short_document_is_packed(spark):
+    docs = spark.createDataFrame([(1, "a short text")], "doc_id long, text string").coalesce(1)
+    rows = P.pack(docs, P.read_vocabulary()).collect()
+    assert sum(len(r.ids) // 4 for r in rows) == rows[0].doc_tokens < 1023
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_cuts_cost_no_more_than_any_other_choice(seed):
     rng = random.Random(seed)
