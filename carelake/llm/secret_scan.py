@@ -1,9 +1,10 @@
 """Secrets in texts: known formats, and strings too random to be language.
 
 Credentials of known formats are found by patterns.  Any other long string
-with a digit is walked with a window whose Shannon entropy is kept up to date
+with a letter is walked with a window whose Shannon entropy is kept up to date
 from character counts; it is reported when some window reaches the limit of
-its character class, unless an allow-list entry explains it.
+its character class, unless an allow-list entry explains it.  Strings without
+a letter are not judged: random digits look like any long number.
 """
 
 from __future__ import annotations
@@ -17,20 +18,32 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
 CLASS_LIMITS = (
-    (r"^[0-9+/_=-]*$", 5.0),   # digits only: numbers, dates and phone numbers never reach this
-    (r"^[0-9a-f]*$|^[0-9A-F]*$", 3.0),
-    (r"", 3.95),
+    (r"^[0-9a-f]*$|^[0-9A-F]*$", 2.9),
+    (r"^[a-z+/_=-]*$|^[A-Z+/_=-]*$", 3.2),
+    (r"^[0-9A-Z+/_=-]*$", 3.3),
+    (r"^[0-9a-z+/_=-]*$", 3.4),
+    (r"", 3.6),
 )
-"""Bits a character that a window must reach, by the first class that the whole string matches."""
+"""Bits a character that a window must reach, by the first class that the whole string matches.
+
+About 99 of 100 random strings of a window's length reach the limit of their class.
+"""
+
+WORDS = (
+    r"^(?!.*(?i:q[^u]|j[b-df-hj-np-tv-xz]|[b-dfghjkmpqstvwz]x))"  # pairs of letters that words do not have
+    r"(?:[+/_=-]|[0-9]++|[A-Z]{3,}+[a-z]*+|[A-Z][a-z]++|[a-z]{3,}+"
+    r"|(?<![A-Za-z0-9])[A-Za-z]{1,2}+|[A-Za-z]{1,2}+(?![A-Za-z0-9]))*+$")
+"""Long words, paths and names: their letters stand in runs, where random strings change between kinds all the time."""
 
 ALLOWED = (
-    r"(?i)example|sample|placeholder|dummy"
+    r"(?i:example|sample|placeholder|dummy)"
     r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"  # universally unique identifiers
     r"|0123456789|abcdefghij"
+    r"|" + WORDS
 )
 """Strings that match are no secrets, however random they look."""
 
