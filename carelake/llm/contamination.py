@@ -1,10 +1,11 @@
 """Benchmark questions that leaked into documents, also with changed numbers or names.
 
-Numbers, units after them and names inside sentences become typed placeholders.
+Numbers, units after them and capitalised words, which may be names, become typed placeholders.
 Windows of five of the resulting words are joined by hash between documents and
 benchmark items.  Where enough of an item's windows turn up, the values behind the
 placeholders are compared: in a question with new parameters, each old value has
-been replaced by the same new value throughout.
+been replaced by the same new value throughout.  Windows of the words themselves in
+lower case are joined as well, so that a copy is also found when its capitals changed.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ NUMBER, UNIT, NAME = "slotnumber", "slotunit", "slotname"
 STEPS = (
     (r"\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER} "),
     (rf"(?<={NUMBER} {{1,2}})(?i:{'|'.join(UNITS)})(?!\p{{L}})", UNIT),
-    (r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+(?!\p{L})", NAME),
+    (r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})", NAME),
 )
 TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}+"
 
@@ -46,12 +47,21 @@ def _tokens(text: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, at, hash)`` of every window; a text with fewer words than a window has none."""
-    words = rows.select(F.col(key), _templates(F.coalesce(F.col("text"), F.lit(""))).alias("words"))
-    hashed = F.transform(
-        F.slice("words", 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))),
-        lambda word, i: F.xxhash64(word, *[F.get("words", i + k) for k in range(1, WINDOW)]))
-    return words.select(key, F.posexplode(hashed).alias("at", "hash"))
+    """``(key, at, hash, literal)`` of every window, once with placeholders and once as it stands in lower case.
+
+    A text with fewer words than a window has none.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = rows.select(F.col(key), _templates(text).alias("words"), _tokens(F.lower(text)).alias("plain"))
+    count = lambda column: F.greatest(F.size(column) - (WINDOW - 1), F.lit(0))
+    hashed = lambda column, form: F.transform(
+        F.slice(column, 1, count(column)),
+        lambda word, i: F.xxhash64(F.lit(form), word, *[F.get(column, i + k) for k in range(1, WINDOW)]))
+    both = words.select(key, count("words").alias("first"), F.posexplode(
+        F.concat(hashed("words", 0), hashed("plain", 1))).alias("at", "hash"))
+    literal = F.col("at") >= F.col("first")
+    return both.select(key, F.when(literal, F.col("at") - F.col("first")).otherwise(F.col("at")).alias("at"), "hash",
+                       literal.alias("literal"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -59,25 +69,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; only these are read.
     The result has ``doc_id``, ``item_id``, ``similarity`` (share of the item's different windows that the document
-    holds), ``slots`` (placeholder values compared), ``consistent`` (those always replaced by the same value)
+    holds, with placeholders or literally, whichever is higher), ``slots`` (placeholder values compared), ``consistent`` (those always replaced by the same value)
     and ``changed`` (those replaced by another value).  Null texts and items with fewer than five words match
     nothing.  Rows that repeat a ``doc_id`` or ``item_id`` count as one text each.
     """
     asked = stored(_windows(benchmark, "item_id").withColumnRenamed("at", "item_at"))
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    sizes = asked.groupBy("item_id", "literal").agg(F.countDistinct("hash").alias("windows"))
     small = asked.count() <= BROADCAST_WINDOWS
-    found = stored(_windows(docs, "doc_id").join(F.broadcast(asked) if small else asked, "hash")
-                   .select("doc_id", "item_id", "hash", "item_at", (F.col("at") - F.col("item_at")).alias("shift")))
-    similar = (found.groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("held")).join(sizes, "item_id")
-               .select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("similarity"))
-               .where(F.col("similarity") >= MIN_SIMILARITY))
+    found = stored(_windows(docs, "doc_id").drop("literal").join(F.broadcast(asked) if small else asked, "hash")
+                   .select("doc_id", "item_id", "hash", "literal", "item_at", (F.col("at") - F.col("item_at")).alias("shift")))
+    similar = (found.groupBy("doc_id", "item_id", "literal").agg(F.countDistinct("hash").alias("held"))
+               .join(sizes, ["item_id", "literal"])
+               .select("doc_id", "item_id", "literal", (F.col("held") / F.col("windows")).alias("similarity"))
+               .where(F.col("similarity") >= MIN_SIMILARITY)
+               .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max("literal").alias("copied")))
     similar = stored(similar)
     values = _slot_values(docs, benchmark, found, similar)
     return (similar.join(values, [similar["doc_id"].eqNullSafe(values["slot_doc"]),
                                   similar["item_id"].eqNullSafe(values["slot_item"])], "left")
-            .select("doc_id", "item_id", "similarity", *[F.coalesce(c, F.lit(0)).alias(c)
+            .select("doc_id", "item_id", "similarity", "copied", *[F.coalesce(c, F.lit(0)).alias(c)
                                                          for c in ("slots", "consistent", "changed")])
-            .where(F.col("consistent") >= MIN_SIMILARITY * F.col("slots")))
+            .where(F.col("copied") | (F.col("consistent") >= MIN_SIMILARITY * F.col("slots"))).drop("copied"))
 
 
 def _slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:

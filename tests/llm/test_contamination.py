@@ -18,6 +18,18 @@ def test_leaks_with_other_values_are_found_when_consistent(spark):
     assert changed[1] == 0 and changed[2] > 0
 
 
+def test_names_at_sentence_starts_and_copies_in_any_case_are_found(spark):
+    item = ("Tom has 5 apples. Anna has 7 apples. Tom gives 2 apples to Anna. "
+            "How many apples does Anna have now?")
+    renamed = "Bob has 6 apples. Olga has 9 apples. Bob gives 3 apples to Olga. How many apples does Olga have now?"
+    names = "Then Tom, Anna, Olga and Peter met Maria, Paul and Eve in Rome, where Tom paid 5 coins"
+    docs = [(1, renamed), (2, item.lower()), (3, names.lower()), (4, names.upper()),
+            (5, "Bob has 6 pears. Olga sells 9 plums. They walk home and read about the apples of Rome.")]
+    got = C.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(1, item), (2, names)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (3, 2), (4, 2)}
+
+
 def test_dropping_leaks_keeps_clean_rows(spark):
     docs = spark.createDataFrame([(1, QUESTION, 0), (2, "clean", 0), (None, None, 0)], "doc_id long, text string, hash int")
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
