@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from carelake.sources.loading import current_sources, loaded_sources, validate
 
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
+DAYS_AT_ONCE = 8
+"""Extraction days that are written at the same time; they are still committed one by one, in date order."""
+
 
 def journey_as_of(spark: SparkSession, sources: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """The patient journey over the raw rows extracted at or before ``as_of``."""
@@ -178,30 +182,38 @@ def incremental_refresh(spark: SparkSession, sources: str, root: str,
 
 
 def merge_source_batches(spark: SparkSession, sources: str, target: str) -> DataFrame:
-    """Upsert ``src_encounters`` into ``target``, one batch per extraction day.
+    """Upsert ``src_encounters`` into ``target``, one batch per extraction day in date order.
 
     The target keeps the latest row of each key for each day, and a key's current row is the latest
-    over all days.  Writing the days that are not merged yet touches no earlier one.  The marker
-    with the last merged day is moved once they are complete, so a restarted run continues
-    after it, and rows that an interrupted run left behind are not read.
+    over all days.  The marker lists the merged days and moves on after each one, so a restarted run
+    continues at the first day that is not merged.  The last merged day is merged again, as is any day whose number
+    of rows has changed since, so that rows which arrive late are included.
     """
     apply_recommended_conf(spark)
     raw = read_extract(spark, f"{sources.rstrip('/')}/{S.ENCOUNTERS}.parquet", S.ENCOUNTERS)
-    key = S.KEYS[S.ENCOUNTERS]
-    dated = raw.withColumn("batch_day", F.to_date(S.EXTRACTED_AT))
-    done = [line.split("\t") for line in (storage.read_marker(spark, f"{target}/_progress") or "").split("\n") if line]
-    pending = dated.where(F.col("batch_day") > F.lit(done[-1][0]).cast("date")) if done else dated
-    last = pending.agg(F.max("batch_day")).first()[0]
-    if last is not None:
-        folder = storage.attempt_path(f"{target}/through-{last.isoformat()}")
-        batches = current_rows(pending.withColumn("batch_key", F.struct(key, "batch_day")), "batch_key")
-        storage.materialize(batches.drop("batch_key"), folder)
-        done.append([last.isoformat(), folder])
-        storage.write_marker(spark, f"{target}/_progress", "\n".join("\t".join(x) for x in done))
+    key, at = S.KEYS[S.ENCOUNTERS], F.col(S.EXTRACTED_AT)
+    stored_rows = lambda *folders: spark.read.schema(S.RAW_SCHEMAS[S.ENCOUNTERS]).parquet(*folders).select(*raw.columns)
+    marker = (storage.read_marker(spark, f"{target}/_progress") or "").split("\n")
+    done = {day: rest for day, *rest in (line.split("\t") for line in marker if line)}
+    last = max(done, default=None)
+    days = raw.groupBy(F.to_date(at).alias("day")).count().orderBy("day").collect()
+    pending = [(day, day.isoformat() if day else "", str(count)) for day, count in days]
+    pending = [x for x in pending if x[1] not in done or x[1] == last or done[x[1]][1:] != [x[2]]]
+
+    def merge_day(day, name: str) -> str:
+        start = F.lit(day).cast("timestamp_ntz")
+        batch = raw.where((at >= start) & (at < start + F.expr("interval 1 day")) if day else at.isNull())
+        if name in done:
+            batch = batch.unionByName(stored_rows(done[name][0]))
+        folder = storage.attempt_path(f"{target}/day-{name or 'unknown'}")
+        current_rows(batch, key).write.parquet(folder)
+        return folder
+
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        folders = pool.map(lambda x: merge_day(*x[:2]), pending)
+        for (_, name, count), folder in zip(pending, folders):
+            done[name] = [folder, count]
+            storage.write_marker(spark, f"{target}/_progress", "\n".join("\t".join([d, *x]) for d, x in done.items()))
     if not done:
         return spark.createDataFrame([], S.RAW_SCHEMAS[S.ENCOUNTERS])
-    merged = [spark.read.schema(S.RAW_SCHEMAS[S.ENCOUNTERS]).parquet(folder) for _, folder in done]
-    rows = merged[0]
-    for more in merged[1:]:
-        rows = rows.unionByName(more)
-    return current_rows(rows.select(*raw.columns), key)
+    return current_rows(stored_rows(*[folder for folder, *_ in done.values()]), key)

@@ -67,3 +67,32 @@ def test_merging_continues_after_the_last_day(spark):
         merged = refresh.merge_source_batches(spark, folder, target)
         assert merged.count() == 12
         assert merged.where("encounter_id = 'E01'").first().extracted_at == dt.datetime(2026, 6, 2)
+
+
+def test_late_rows_are_merged_and_a_stopped_merge_continues(spark, monkeypatch):
+    import datetime as dt
+
+    folder, target = scratch_path(spark, "extracts"), scratch_path(spark, "current")
+    path = f"{folder}/{S.ENCOUNTERS}.parquet"
+    row = lambda key, *when: raw_tables(spark, extracted_at=dt.datetime(2026, 7, *when)).encounters.where(
+        f"encounter_id = '{key}'")
+    for key, day in (("E01", 1), ("E02", 2), ("E03", 3)):
+        row(key, day).write.mode("append").parquet(path)
+    commit, commits = storage.write_marker, []
+
+    def stop_at_third(spark, path, text):
+        commits.append([line[:10] for line in text.split("\n")])
+        if len(commits) == 3:
+            raise RuntimeError("stopped")
+        commit(spark, path, text)
+
+    monkeypatch.setattr(storage, "write_marker", stop_at_third)
+    with pytest.raises(RuntimeError):
+        refresh.merge_source_batches(spark, folder, target)
+    assert refresh.merge_source_batches(spark, folder, target).count() == 3
+    days = ["2026-07-01", "2026-07-02", "2026-07-03"]
+    assert commits == [days[:1], days[:2], days, days[:2], days]
+    row("E04", 3, 5).write.mode("append").parquet(path)
+    row("E05", 1, 5).write.mode("append").parquet(path)
+    merged = refresh.merge_source_batches(spark, folder, target)
+    assert sorted(r.encounter_id for r in merged.collect()) == ["E01", "E02", "E03", "E04", "E05"]
