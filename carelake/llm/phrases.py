@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from carelake.llm.bloom import BloomFilter, cells_for, mixed, places, united
 from carelake.session import scratch_path, stored
+from carelake.sources.storage import delete_own
 
 MAX_WORDS = 3
 MIN_COUNT = 10
 CONTAINED_PERCENT = 50
 """A phrase is dropped when a longer one around it has at least this share of its occurrences."""
 
-SHARDS = 4
+SHARDS = 3
 RUN_WORDS = 1 << 21
 """Words that a task counts together, which bounds its memory."""
 
@@ -86,28 +87,30 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``n`` of every word and of every longer phrase that was counted.
-
-    All phrases with at least ``min_count`` occurrences are among them, and all counts are complete.
-    """
+    """``lang``, ``words``, ``phrase`` and ``n`` of every word, and of every longer phrase with at least ``min_count`` occurrences."""
     spark = docs.sparkSession
     shards, steps = scratch_path(spark, "shards"), scratch_path(spark, "phrases")
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text"),
                  (F.monotonically_increasing_id() % SHARDS).alias("shard"))
      .where("text is not null").write.partitionBy("shard").parquet(shards))
     rows = spark.read.schema("text string, lang string, shard int").parquet(shards)
+    total = lambda parts: parts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     filters: list[BloomFilter] = []
-    totals = None
     step = last_change = 0
     while step < last_change + SHARDS:
         now = filters[-1] if filters else None
         done = filters[step - SHARDS - 1] if step > SHARDS else None
-        found = (rows.where(F.col("shard") == step % SHARDS).select("lang", "text")
-                 .mapInArrow(_counter(now, done, step < SHARDS, max_words), COUNTS))
-        new = found if totals is None else found.unionByName(totals.select("lang", "words", "phrase", "n"))
-        path = f"{steps}/{step}"
-        (new.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).write.parquet(path))
-        totals = spark.read.schema(COUNTS).parquet(path)
+        # The longest phrases decide about no others, so their counts can wait for the end.
+        (rows.where(F.col("shard") == step % SHARDS).select("lang", "text")
+         .mapInArrow(_counter(now, done, step < SHARDS, max_words), COUNTS)
+         .withColumn("longest", F.col("words") == max_words)
+         .write.partitionBy("longest").parquet(f"{steps}/found/step={step}"))
+        found = spark.read.schema(f"{COUNTS}, step int, longest boolean").parquet(f"{steps}/found")
+        new = found.where(~F.col("longest") & (F.col("step") == step)).drop("step", "longest")
+        total(new.unionByName(totals) if step else new).write.parquet(f"{steps}/total-{step}")
+        totals = spark.read.schema(COUNTS).parquet(f"{steps}/total-{step}")
+        if step:
+            delete_own(spark, f"{steps}/total-{step - 1}")
         if now is None:
             now = BloomFilter.empty(min(MAX_FILTER_CELLS, cells_for(8 * totals.count())))
         frequent = totals.where((F.col("n") >= min_count) & (F.col("words") < max_words))
@@ -117,7 +120,8 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         if (after.cells != now.cells).any():
             last_change = step
         filters.append(after)
-    return totals
+    return totals.where((F.col("words") == 1) | (F.col("n") >= min_count)).unionByName(
+        total(found.where("longest")).where(F.col("n") >= min_count))
 
 
 def _word_hash(word: bytes, lang: str) -> int:
@@ -135,12 +139,14 @@ def _placer(cells: int):
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             phrases = [p.encode().split(SEPARATOR) for p in batch.column("phrase").to_pylist()]
-            out = np.zeros(len(phrases), np.uint64)
-            for i, (words, lang) in enumerate(zip(phrases, batch.column("lang").to_pylist())):
-                hashes = np.array([_word_hash(w, lang) for w in words], np.uint64)
-                out[i:i + 1] = hashes[:1]
-                for k in range(1, len(words)):
-                    out[i:i + 1] = _longer(out[i:i + 1], hashes[k:k + 1])
+            sizes = np.array([len(p) for p in phrases], np.int64)
+            langs = batch.column("lang").to_pylist()
+            words = np.array([_word_hash(w, lang) for p, lang in zip(phrases, langs) for w in p], np.uint64)
+            first = np.cumsum(sizes) - sizes
+            out = words[first]
+            for k in range(1, sizes.max(initial=1)):
+                more = np.flatnonzero(sizes > k)
+                out[more] = _longer(out[more], words[first[more] + k])
             cell, bits = places(mixed(out), cells)
             yield pa.record_batch([pa.array(cell.astype(np.int64)), pa.array(bits.view(np.int64))], ["cell", "bits"])
 
