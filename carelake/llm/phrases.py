@@ -8,8 +8,9 @@ been counted in every shard once.
 
 Which phrases have reached the threshold is told to the tasks by a Bloom filter.
 It only ever gains phrases, so the scan in which a phrase first passes is the same
-for every task, and so is the one that completes its cycle.  A phrase that passes by
-mistake is counted in full like any other and drops out at the threshold.
+for every task, and so is the one that completes its cycle.  Until then phrases are
+64-bit hashes.  A last scan reads the words of those that reached the threshold and
+counts them as text, so neither the filter's mistakes nor equal hashes change a result.
 """
 
 from __future__ import annotations
@@ -44,8 +45,7 @@ BREAK = b"\xff"
 """Stands between the pieces of a text; no UTF-8 text contains this byte."""
 
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
-SEPARATOR = b" "
-
+HASHED = "phrase bigint, n bigint"
 COUNTS = "lang string, words int, phrase string, n bigint"
 
 
@@ -59,7 +59,7 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     Repeated rows count as often as they occur; further columns are ignored.
     """
     counts = stored(phrase_counts(docs, max_words, min_count))
-    phrases = counts.where((F.col("words") > 1) & (F.col("n") >= min_count))
+    phrases = counts.where("words > 1")
     words = F.split("phrase", " ")
     part = lambda first, length: F.array_join(F.slice(words, first, length), " ")
     cuts = phrases.select("lang", "phrase", "words", F.col("n").alias("a"), F.explode(F.transform(
@@ -79,7 +79,7 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     held = around.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = (best.join(held, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < CONTAINED_PERCENT * F.col("a"))))
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = counts.where("words = 0").select("lang", "n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     return (kept.withColumn("rank", rank).where(F.col("rank") <= top)
             .join(F.broadcast(totals), "lang")
@@ -87,117 +87,59 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``n`` of every word, and of every longer phrase with at least ``min_count`` occurrences."""
+    """``lang``, ``words``, ``phrase`` and ``n`` of each phrase with at least ``min_count`` occurrences.
+
+    The row with 0 words has the number of all words of the language.
+    """
     spark = docs.sparkSession
     shards, steps = scratch_path(spark, "shards"), scratch_path(spark, "phrases")
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text"),
                  (F.monotonically_increasing_id() % SHARDS).alias("shard"))
      .where("text is not null").write.partitionBy("shard").parquet(shards))
     rows = spark.read.schema("text string, lang string, shard int").parquet(shards)
-    total = lambda parts: parts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    total = lambda parts: parts.groupBy("phrase").agg(F.sum("n").alias("n"))
     filters: list[BloomFilter] = []
     step = last_change = 0
     while step < last_change + SHARDS:
         now = filters[-1] if filters else None
         done = filters[step - SHARDS - 1] if step > SHARDS else None
-        # The longest phrases decide about no others, so their counts can wait for the end.
         (rows.where(F.col("shard") == step % SHARDS).select("lang", "text")
-         .mapInArrow(_counter(now, done, step < SHARDS, max_words), COUNTS)
-         .withColumn("longest", F.col("words") == max_words)
+         .mapInArrow(_scanner(_active(now, done, step < SHARDS, max_words)), f"{HASHED}, longest boolean")
          .write.partitionBy("longest").parquet(f"{steps}/found/step={step}"))
-        found = spark.read.schema(f"{COUNTS}, step int, longest boolean").parquet(f"{steps}/found")
-        new = found.where(~F.col("longest") & (F.col("step") == step)).drop("step", "longest")
+        found = spark.read.schema(f"{HASHED}, step int, longest boolean").parquet(f"{steps}/found")
+        # The longest phrases decide about no others, so their counts can wait for the end.
+        new = found.where(~F.col("longest") & (F.col("step") == step)).select("phrase", "n")
         total(new.unionByName(totals) if step else new).write.parquet(f"{steps}/total-{step}")
-        totals = spark.read.schema(COUNTS).parquet(f"{steps}/total-{step}")
+        totals = spark.read.schema(HASHED).parquet(f"{steps}/total-{step}")
         if step:
             delete_own(spark, f"{steps}/total-{step - 1}")
         if now is None:
             now = BloomFilter.empty(min(MAX_FILTER_CELLS, cells_for(8 * totals.count())))
-        frequent = totals.where((F.col("n") >= min_count) & (F.col("words") < max_words))
-        held = united(frequent.select("lang", "phrase").mapInArrow(_placer(len(now.cells)), "cell bigint, bits bigint")).toArrow()
-        after = now.with_cells(held.column("cell").to_numpy(), held.column("bits").to_numpy().view(np.uint64))
+        filters.append(_with_phrases(now, totals.where(F.col("n") >= min_count)))
         step += 1
-        if (after.cells != now.cells).any():
+        if (filters[-1].cells != now.cells).any():
             last_change = step
-        filters.append(after)
-    return totals.where((F.col("words") == 1) | (F.col("n") >= min_count)).unionByName(
-        total(found.where("longest")).where(F.col("n") >= min_count))
-
+    frequent = stored(totals.unionByName(total(found.where("longest"))).where(F.col("n") >= min_count))
+    known = _with_phrases(BloomFilter.empty(min(MAX_FILTER_CELLS, cells_for(2 * frequent.count()))), frequent)
+    return (rows.select("lang", "text").mapInArrow(_scanner(_named(known, max_words)), COUNTS)
+            .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
-def _word_hash(word: bytes, lang: str) -> int:
-    return xxhash.xxh64_intdigest(lang.encode() + SEPARATOR + word)
 
-
-def _longer(hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
-    """Hashes of phrases with one more word at their end."""
-    return mixed(hashes + np.uint64(1)) + next_words
-
-
-def _placer(cells: int):
-    """Filter cells and bits of each phrase."""
+def _with_phrases(before: BloomFilter, phrases: DataFrame) -> BloomFilter:
+    size = len(before.cells)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases = [p.encode().split(SEPARATOR) for p in batch.column("phrase").to_pylist()]
-            sizes = np.array([len(p) for p in phrases], np.int64)
-            langs = batch.column("lang").to_pylist()
-            words = np.array([_word_hash(w, lang) for p, lang in zip(phrases, langs) for w in p], np.uint64)
-            first = np.cumsum(sizes) - sizes
-            out = words[first]
-            for k in range(1, sizes.max(initial=1)):
-                more = np.flatnonzero(sizes > k)
-                out[more] = _longer(out[more], words[first[more] + k])
-            cell, bits = places(mixed(out), cells)
+            cell, bits = places(batch.column("phrase").to_numpy().view(np.uint64), size)
             yield pa.record_batch([pa.array(cell.astype(np.int64)), pa.array(bits.view(np.int64))], ["cell", "bits"])
 
-    return place
-
-
-def _counter(now: BloomFilter | None, done: BloomFilter | None, with_words: bool, max_words: int):
-    """Counts of the phrases that are in their cycle: they pass ``now`` but did not pass ``done``, one cycle ago."""
+    held = united(phrases.select("phrase").mapInArrow(place, "cell bigint, bits bigint")).toArrow()
+    return before.with_cells(held.column("cell").to_numpy(), held.column("bits").to_numpy().view(np.uint64))
 
-    def tally(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        known: defaultdict[bytes, int] = defaultdict(count().__next__)
-        known[BREAK]
-        ids = np.fromiter(map(known.__getitem__, (b" \xff ".join(texts)).split()), np.int64)
-        words = [w.decode("utf-8", "surrogatepass") for w in list(known)[1:]]
-        inside = ids > 0
-        if with_words and len(words):
-            yield batch(lang, 1, words, np.bincount(ids[inside] - 1, minlength=len(words)))
-        if now is None or max_words < 2:
-            return
-        own = np.array([0, *(_word_hash(w, lang) for w in list(known)[1:])], np.uint64)
-        hashes = own[ids]
-        old = done.has(mixed(own))[ids] & inside if done else np.zeros(len(ids), bool)
-        new = now.has(mixed(own))[ids] & inside
-        for length in range(2, max_words + 1):
-            was, passes = old[:-1] & old[1:], new[:-1] & new[1:]
-            at = np.flatnonzero(passes & ~was)
-            if len(at):
-                yield phrases(lang, words, ids, at, length)
-            if length < max_words:
-                hashes = _longer(hashes[:-1], own[ids[length - 1:]])
-                places_ = np.flatnonzero(passes)
-                marks = mixed(hashes[places_])
-                new, old = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-                new[places_] = now.has(marks)
-                if done:
-                    old[places_] = done.has(marks) & was[places_]
-
-    def phrases(lang: str, words: list[str], ids: np.ndarray, at: np.ndarray, length: int) -> pa.RecordBatch:
-        keys, span, kinds = ids[at], len(words) + 1, len(words) + 1
-        for k in range(1, length):  # equal phrases get equal numbers
-            if span * kinds >= 1 << 63:
-                some, keys = np.unique(keys, return_inverse=True)
-                span = len(some)
-            keys, span = keys * kinds + ids[at + k], span * kinds
-        _, first, n = np.unique(keys, return_index=True, return_counts=True)
-        parts = [[words[i - 1] for i in ids[at[first] + k].tolist()] for k in range(length)]
-        return batch(lang, length, list(map(" ".join, zip(*parts))), n)
 
-    def batch(lang: str, length: int, found: list[str], n: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), length, np.int32)),
-                                pa.array(found, pa.string()), pa.array(n.astype(np.int64))], ["lang", "words", "phrase", "n"])
+def _scanner(tally):
+    """Passes the texts of each language, prepared and in runs of bounded size, to ``tally``."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -209,14 +151,93 @@ def _counter(now: BloomFilter | None, done: BloomFilter | None, with_words: bool
                 size += len(own)
                 if size >= 6 * RUN_WORDS:
                     for key, texts in held.items():
-                        yield from tally(key, texts)
+                        yield from tally(key, *_words(texts))
                     held, size = {}, 0
         for key, texts in held.items():
-            yield from tally(key, texts)
+            yield from tally(key, *_words(texts))
 
     return scan
 
 
+def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The different words, and the place of each word of the texts among them; place 0 is a break."""
+    known: defaultdict[bytes, int] = defaultdict(count().__next__)
+    known[BREAK]
+    ids = np.fromiter(map(known.__getitem__, b" \xff ".join(texts).split()), np.int64)
+    return list(known), ids
+
+
+def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
+    start = lang.encode() + b" "
+    return mixed(np.array([0, *(xxhash.xxh64_intdigest(start + w) for w in words[1:])], np.uint64))
+
+
+def _longer(hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word at their end."""
+    return mixed((hashes << np.uint64(1)) + next_words)
+
+
+def _active(now: BloomFilter | None, done: BloomFilter | None, with_words: bool, max_words: int):
+    """Counts of the phrases that are in their cycle: their parts pass ``now`` but did not pass ``done``, one cycle ago."""
+
+    def tally(lang: str, words: list[bytes], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        own = _hashes(lang, words)
+        inside = ids > 0
+        if with_words:
+            yield batch(own[1:], np.bincount(ids, minlength=len(own))[1:], max_words == 1)
+        if now is None:
+            return
+        hashes = own[ids]
+        new = now.has(own)[ids] & inside
+        old = done.has(own)[ids] & inside if done else np.zeros(len(ids), bool)
+        for length in range(2, max_words + 1):
+            new, old = new[:-1] & new[1:], old[:-1] & old[1:]
+            hashes = _longer(hashes[:-1], own[ids[length - 1:]])
+            yield batch(*np.unique(hashes[new & ~old], return_counts=True), length == max_words)
+            if length < max_words:
+                at = np.flatnonzero(new)
+                new[at] = now.has(hashes[at])
+                if done:
+                    old[at] &= done.has(hashes[at])
+
+    def batch(hashes: np.ndarray, n: np.ndarray, longest: bool) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64)),
+                                pa.array(np.full(len(n), longest))], ["phrase", "n", "longest"])
+
+    return tally
+
+
+def _named(frequent: BloomFilter, max_words: int):
+    """Counts of the phrases that pass ``frequent``, with their words, and of all words as a phrase without any."""
+
+    def tally(lang: str, words: list[bytes], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        own = _hashes(lang, words)
+        texts = [w.decode("utf-8", "replace") for w in words]
+        hashes, inside = own[ids], ids > 0
+        yield batch(lang, 0, [""], inside.sum()[None])
+        for length in range(1, max_words + 1):
+            if length > 1:
+                hashes = _longer(hashes[:-1], own[ids[length - 1:]])
+                inside = inside[:-1] & (ids[length - 1:] > 0)
+            at = np.flatnonzero(inside)
+            at = at[frequent.has(hashes[at])]
+            keys, span = ids[at], len(words)
+            for k in range(1, length):  # equal phrases get equal numbers
+                if span * len(words) >= 1 << 63:
+                    some, keys = np.unique(keys, return_inverse=True)
+                    span = len(some)
+                keys, span = keys * len(words) + ids[at + k], span * len(words)
+            _, first, n = np.unique(keys, return_index=True, return_counts=True)
+            parts = [[texts[i] for i in ids[at[first] + k].tolist()] for k in range(length)]
+            yield batch(lang, length, list(map(" ".join, zip(*parts))), n)
+
+    def batch(lang: str, length: int, found: list[str], n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), length, np.int32)),
+                                pa.array(found, pa.string()), pa.array(n.astype(np.int64))], ["lang", "words", "phrase", "n"])
+
+    return tally
+
+
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in each language of the documents."""
     return collocations(spark.read.parquet(f"{folder}/documents.parquet"))
