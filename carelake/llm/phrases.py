@@ -97,30 +97,34 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
                  (F.monotonically_increasing_id() % SHARDS).alias("shard"))
      .where("text is not null").write.partitionBy("shard").parquet(shards))
     rows = spark.read.schema("text string, lang string, shard int").parquet(shards)
-    total = lambda parts: parts.groupBy("phrase").agg(F.sum("n").alias("n"))
     filters: list[BloomFilter] = []
     step = last_change = 0
     while step < last_change + SHARDS:
         now = filters[-1] if filters else None
         done = filters[step - SHARDS - 1] if step > SHARDS else None
+        here = f"{steps}/found/step={step}"
         (rows.where(F.col("shard") == step % SHARDS).select("lang", "text")
          .mapInArrow(_scanner(_active(now, done, step < SHARDS, max_words)), f"{HASHED}, longest boolean")
-         .write.partitionBy("longest").parquet(f"{steps}/found/step={step}"))
+         .write.partitionBy("longest").parquet(here))
         found = spark.read.schema(f"{HASHED}, step int, longest boolean").parquet(f"{steps}/found")
         # The longest phrases decide about no others, so their counts can wait for the end.
-        new = found.where(~F.col("longest") & (F.col("step") == step)).select("phrase", "n")
-        total(new.unionByName(totals) if step else new).write.parquet(f"{steps}/total-{step}")
-        totals = spark.read.schema(HASHED).parquet(f"{steps}/total-{step}")
+        new = found.where(~F.col("longest") & (F.col("step") == step)).select("phrase", "n", "step")
+        (new.unionByName(open_) if step else new).groupBy("phrase").agg(
+            F.sum("n").alias("n"), F.min("step").alias("step")).write.parquet(f"{steps}/total-{step}")
+        totals = spark.read.schema(f"{HASHED}, step int").parquet(f"{steps}/total-{step}")
+        # Phrases that have reached the threshold or completed their cycle need no further counting.
+        open_ = totals.where((F.col("n") < min_count) & (F.col("step") > step + 1 - SHARDS))
+        delete_own(spark, f"{here}/longest=false")
         if step:
             delete_own(spark, f"{steps}/total-{step - 1}")
         if now is None:
-            now = BloomFilter.empty(min(MAX_FILTER_CELLS, cells_for(8 * totals.count())))
+            now = BloomFilter.empty(min(MAX_FILTER_CELLS, cells_for(4 * totals.count())))
         filters.append(_with_phrases(now, totals.where(F.col("n") >= min_count)))
         step += 1
         if (filters[-1].cells != now.cells).any():
             last_change = step
-    frequent = stored(totals.unionByName(total(found.where("longest"))).where(F.col("n") >= min_count))
-    known = _with_phrases(BloomFilter.empty(min(MAX_FILTER_CELLS, cells_for(2 * frequent.count()))), frequent)
+    longest = found.where("longest").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    known = _with_phrases(filters[-1], longest)
     return (rows.select("lang", "text").mapInArrow(_scanner(_named(known, max_words)), COUNTS)
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= min_count) | (F.col("words") == 0)))
@@ -178,13 +182,17 @@ def _longer(hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
 
 
 def _active(now: BloomFilter | None, done: BloomFilter | None, with_words: bool, max_words: int):
-    """Counts of the phrases that are in their cycle: their parts pass ``now`` but did not pass ``done``, one cycle ago."""
+    """Counts of the phrases that are in their cycle: their parts pass ``now`` but did not pass ``done``, one cycle ago.
+
+    Shorter phrases that pass ``now`` themselves have reached the threshold and are left out.
+    """
 
     def tally(lang: str, words: list[bytes], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
         own = _hashes(lang, words)
         inside = ids > 0
         if with_words:
-            yield batch(own[1:], np.bincount(ids, minlength=len(own))[1:], max_words == 1)
+            rare = np.flatnonzero(~now.has(own[1:]) if now else own[1:] == own[1:]) + 1
+            yield batch(own[rare], np.bincount(ids, minlength=len(own))[rare], False)
         if now is None:
             return
         hashes = own[ids]
@@ -193,12 +201,14 @@ def _active(now: BloomFilter | None, done: BloomFilter | None, with_words: bool,
         for length in range(2, max_words + 1):
             new, old = new[:-1] & new[1:], old[:-1] & old[1:]
             hashes = _longer(hashes[:-1], own[ids[length - 1:]])
-            yield batch(*np.unique(hashes[new & ~old], return_counts=True), length == max_words)
+            in_cycle = new & ~old
             if length < max_words:
                 at = np.flatnonzero(new)
                 new[at] = now.has(hashes[at])
                 if done:
                     old[at] &= done.has(hashes[at])
+                in_cycle &= ~new
+            yield batch(*np.unique(hashes[in_cycle], return_counts=True), length == max_words)
 
     def batch(hashes: np.ndarray, n: np.ndarray, longest: bool) -> pa.RecordBatch:
         return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64)),
