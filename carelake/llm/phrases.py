@@ -35,7 +35,7 @@ CONTAINED_PERCENT = 50
 """A phrase is dropped when a longer one around it has at least this share of its occurrences."""
 
 SHARDS = 3
-RUN_WORDS = 1 << 21
+RUN_WORDS = 1 << 20
 """Words that a task counts together, which bounds its memory."""
 
 MAX_FILTER_CELLS = 1 << 25
@@ -102,11 +102,10 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     while step < last_change + SHARDS:
         now = filters[-1] if filters else None
         done = filters[step - SHARDS - 1] if step > SHARDS else None
-        here = f"{steps}/found/step={step}"
         (rows.where(F.col("shard") == step % SHARDS).select("lang", "text")
          .mapInArrow(_scanner(_active(now, done, step < SHARDS, max_words)), f"{HASHED}, longest boolean")
-         .write.partitionBy("longest").parquet(here))
-        found = spark.read.schema(f"{HASHED}, step int, longest boolean").parquet(f"{steps}/found")
+         .write.parquet(f"{steps}/found/step={step}"))
+        found = spark.read.schema(f"{HASHED}, longest boolean, step int").parquet(f"{steps}/found")
         # The longest phrases decide about no others, so their counts can wait for the end.
         new = found.where(~F.col("longest") & (F.col("step") == step)).select("phrase", "n", "step")
         (new.unionByName(open_) if step else new).groupBy("phrase").agg(
@@ -114,7 +113,6 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         totals = spark.read.schema(f"{HASHED}, step int").parquet(f"{steps}/total-{step}")
         # Phrases that have reached the threshold or completed their cycle need no further counting.
         open_ = totals.where((F.col("n") < min_count) & (F.col("step") > step + 1 - SHARDS))
-        delete_own(spark, f"{here}/longest=false")
         if step:
             delete_own(spark, f"{steps}/total-{step - 1}")
         if now is None:
