@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import accruals as AC
 from carelake.operators import approx as A
+from carelake.operators import change_points as CP
 from carelake.operators import integrity as I
 from carelake.operators import mart as M
+from carelake.operators import matching as MT
 from carelake.operators import models as ML
 from carelake.operators import pathways as P
+from carelake.operators import periods as PD
 from carelake.operators import quality as Q
 from carelake.operators import utilization as U
 from carelake.operators import registry as RG
 from carelake.operators import reports as R
+from carelake.operators import survival as SV
 from carelake.operators import training as TR
 from carelake.plans import build as B
 from carelake.plans import context as C
 from carelake.plans import deidentify as D
 from carelake.plans import load as LD
 from carelake.plans import refresh as RF
+from carelake.plans import relink as RL
 from carelake.plans import sql_steps as SQ
 from carelake.session import scratch_path, stored
 from carelake.sources import loading, storage
@@ -453,6 +458,41 @@ def readmission_training_table(spark: SparkSession, folder: str) -> DataFrame:
                                          C.mart_from_raw(raw).mart_readmission_30d, C.hot_patients(raw, lab_orders=True))
 
 
+def readmission_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of discharged patients not yet readmitted, per service line and day."""
+    return SV.readmission_survival(C.mart(spark, folder).mart_readmission_30d)
+
+
+def readmission_hazards(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each patient and visit trait speeds up readmission."""
+    m = C.mart(spark, folder)
+    return SV.readmission_hazards(m.mart_readmission_30d, m.dim_patient)
+
+
+def matched_readmission_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients sent home with home health care, each with a comparable one sent home without."""
+    m = C.mart(spark, folder)
+    return MT.matched_controls(stored(MT.first_stays(C.loaded(spark, folder).encounters, m.dim_patient, m.mart_readmission_30d)))
+
+
+def distinct_patients_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct patients of every quarter and year, answered from stored monthly summaries."""
+    path = scratch_path(spark, "patient-sketches")
+    return PD.quarters_and_years(storage.materialize(PD.patient_sketches(C.loaded(spark, folder).encounters), path))
+
+
+def volume_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels of each service line's daily admissions and the days on which they changed."""
+    return CP.volume_change_points(C.loaded(spark, folder).encounters)
+
+
+def relink_lab_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab orders filed under a wrong encounter, with the stay that fits; the repaired orders are stored."""
+    raw = C.raw_sources(spark, folder)
+    return RL.relink_lab_orders(raw.encounters, raw.lab_orders, scratch_path(spark, "relinked"),
+                                C.hot_patients(raw, lab_orders=True))
+
+
 # ---- models --------------------------------------------------------------------------------
 
 def patient_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ import duckdb
 import pytest
 
 from carelake import jobs
-from carelake.operators import (accruals, approx, integrity, mart, pathways, quality, reports, training,
-                                utilization)
+from carelake.operators import (accruals, approx, integrity, mart, pathways, periods, quality, relink, reports,
+                                survival, training, utilization)
 from carelake.sources import loading
 
 # Query name -> DuckDB statement over the raw extracts (views named like the tables).
@@ -84,6 +84,8 @@ CHECKS = {
     "unreported_claims_estimate": accruals.UNREPORTED_CLAIMS_ESTIMATE_SQL,
     "readmission_observed_expected": utilization.READMISSION_OBSERVED_EXPECTED_SQL,
     "readmission_training_table": training.READMISSION_TRAINING_TABLE_SQL,
+    "readmission_survival": survival.READMISSION_SURVIVAL_SQL,
+    "relink_lab_orders": relink.RELINK_LAB_ORDERS_SQL,
 }
 
 # Compared on the smallest tables too; the rest run on the odd tables only.
@@ -140,5 +142,12 @@ def test_ordered_reports_keep_order(spark, folder):
         assert got == [r[0] for r in con.execute(sql).fetchall()]
 
 
+def test_merged_summaries_stay_close_to_exact_counts(spark, folder):
+    exact = {r[:2]: r[2] for r in _duckdb(folder).execute(periods.DISTINCT_PATIENTS_ANY_PERIOD_EXACT_SQL).fetchall()}
+    found = {(r[0], r[1]): r[2] for r in jobs.distinct_patients_any_period(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= (0 if n <= 100 else 0.05 * n) for k, n in exact.items())
+
+
 def test_package_imports_without_entry_module():
     importlib.import_module("carelake.jobs")
