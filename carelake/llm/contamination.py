@@ -2,9 +2,10 @@
 
 Numbers, units after them and capitalised words, which may be names, become typed placeholders.
 Windows of five of the resulting words are joined by hash between documents and
-benchmark items.  Where enough of an item's windows turn up, the values behind the
+benchmark items; those with fewer than two real words would match anywhere and are no
+evidence.  Where enough of an item's windows turn up, the values behind the
 placeholders are compared: in a question with new parameters, each old value has
-been replaced by the same new value throughout.  Windows of the words themselves in
+been replaced by one new value throughout, and no two by the same.  Windows of the words themselves in
 lower case are joined as well, so that a copy is also found when its capitals changed.
 """
 
@@ -19,6 +20,9 @@ WINDOW = 5
 MIN_SIMILARITY = 0.8
 """Share of an item's windows that a document must hold, and share of its placeholders that must be consistent."""
 
+LITERAL_WORDS = 2
+"""Words other than placeholders that a window must have."""
+
 BROADCAST_WINDOWS = 1_000_000
 """Benchmark windows that are sent to every executor at most; more are joined by a shuffle."""
 
@@ -27,41 +31,38 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr hrs
          "years meters metres kilometers kilometres miles feet inches grams kilograms liters litres degrees").split()
 
 NUMBER, UNIT, NAME = "slotnumber", "slotunit", "slotname"
-STEPS = (
-    (r"\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER} "),
-    (rf"(?<={NUMBER} {{1,2}})(?i:{'|'.join(UNITS)})(?!\p{{L}})", UNIT),
-    (r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})", NAME),
-)
 TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}+"
 
 
-def _templates(text: Column) -> Column:
-    """Words of a text in lower case, with placeholders; as many as :func:`_tokens` has."""
-    for pattern, slot in STEPS:
-        text = F.regexp_replace(text, pattern, slot)
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
+def _template(tokens: Column) -> Column:
+    """The tokens in lower case, with placeholders for numbers, units right after them and words that may be names."""
+    number = lambda token: F.regexp_like(token, F.lit(r"^\p{N}"))
+    unit = lambda token, i: F.lower(token).isin(UNITS) & (i > 0) & number(F.get(tokens, i - 1))
+    return F.transform(tokens, lambda token, i: F.when(number(token), NUMBER).when(unit(token, i), UNIT)
+                       .when(F.regexp_like(token, F.lit(r"^\p{Lu}\p{Ll}+$")), NAME).otherwise(F.lower(token)))
+
+
+def _split(rows: DataFrame, key: str) -> DataFrame:
+    """``key``, ``tokens`` and ``words``, their template.  Each is worked out once: a generator keeps them from being merged."""
+    tokens = rows.select(key, F.explode(F.array(_tokens(F.col("text")))).alias("tokens"))
+    return tokens.select(key, "tokens", F.explode(F.array(_template(F.col("tokens")))).alias("words"))
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, at, hash, literal)`` of every window, once with placeholders and once as it stands in lower case.
+def _windows(split: DataFrame, key: str, *keep: str) -> DataFrame:
+    """``(key, literal, at, hash)`` of every window, once with placeholders (``literal`` 0) and once as it stands in lower case (1).
 
     A text with fewer words than a window has none.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    words = rows.select(F.col(key), _templates(text).alias("words"), _tokens(F.lower(text)).alias("plain"))
-    count = lambda column: F.greatest(F.size(column) - (WINDOW - 1), F.lit(0))
-    hashed = lambda column, form: F.transform(
-        F.slice(column, 1, count(column)),
-        lambda word, i: F.xxhash64(F.lit(form), word, *[F.get(column, i + k) for k in range(1, WINDOW)]))
-    both = words.select(key, count("words").alias("first"), F.posexplode(
-        F.concat(hashed("words", 0), hashed("plain", 1))).alias("at", "hash"))
-    literal = F.col("at") >= F.col("first")
-    return both.select(key, F.when(literal, F.col("at") - F.col("first")).otherwise(F.col("at")).alias("at"), "hash",
-                       literal.alias("literal"))
+    hashes = split.select(key, *keep, F.posexplode(F.array(
+        F.transform("words", lambda w: F.xxhash64(F.lit(0), w)),
+        F.transform("tokens", lambda w: F.xxhash64(F.lit(1), F.lower(w))))).alias("literal", "own"))
+    windows = F.transform(F.slice("own", 1, F.greatest(F.size("own") - (WINDOW - 1), F.lit(0))), lambda first, i: F.xxhash64(
+        first, *[F.get("own", i + k) for k in range(1, WINDOW)]))
+    return hashes.select(key, *keep, "literal", F.posexplode(windows).alias("at", "hash"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -69,54 +70,68 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; only these are read.
     The result has ``doc_id``, ``item_id``, ``similarity`` (share of the item's different windows that the document
-    holds, with placeholders or literally, whichever is higher), ``slots`` (placeholder values compared), ``consistent`` (those always replaced by the same value)
-    and ``changed`` (those replaced by another value).  Null texts and items with fewer than five words match
-    nothing.  Rows that repeat a ``doc_id`` or ``item_id`` count as one text each.
+    holds, with placeholders or literally, whichever is higher), ``slots`` (the item's different values behind placeholders),
+    ``consistent`` (those replaced by one value that replaces no other) and ``changed`` (those replaced by another value).
+    One changed, added or missing word may break all windows around it, in an item of any length.
+    Null texts and items with fewer than five words match nothing.  Rows that repeat a ``doc_id`` or ``item_id`` count as one text each.
     """
-    asked = stored(_windows(benchmark, "item_id").withColumnRenamed("at", "item_at"))
+    items = _split(benchmark, "item_id")
+    real = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
+    asked = stored(_windows(items, "item_id", "words").where((F.col("literal") == 1) | (real >= LITERAL_WORDS))
+                   .select("item_id", "literal", F.col("at").alias("item_at"), "hash"))
     sizes = asked.groupBy("item_id", "literal").agg(F.countDistinct("hash").alias("windows"))
     small = asked.count() <= BROADCAST_WINDOWS
-    found = stored(_windows(docs, "doc_id").drop("literal").join(F.broadcast(asked) if small else asked, "hash")
+    texts = _split(docs, "doc_id")
+    found = stored(_windows(texts, "doc_id").drop("literal").join(F.broadcast(asked) if small else asked, "hash")
                    .select("doc_id", "item_id", "hash", "literal", "item_at", (F.col("at") - F.col("item_at")).alias("shift")))
-    similar = (found.groupBy("doc_id", "item_id", "literal").agg(F.countDistinct("hash").alias("held"))
-               .join(sizes, ["item_id", "literal"])
-               .select("doc_id", "item_id", "literal", (F.col("held") / F.col("windows")).alias("similarity"))
-               .where(F.col("similarity") >= MIN_SIMILARITY)
-               .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max("literal").alias("copied")))
-    similar = stored(similar)
-    values = _slot_values(docs, benchmark, found, similar)
+    one_edit = (F.col("held") >= F.col("windows") - WINDOW) & (2 * F.col("held") >= F.col("windows"))
+    similar = stored(found.groupBy("doc_id", "item_id", "literal").agg(F.countDistinct("hash").alias("held"))
+                     .join(sizes, ["item_id", "literal"])
+                     .where((F.col("held") >= MIN_SIMILARITY * F.col("windows")) | one_edit)
+                     .groupBy("doc_id", "item_id").agg(F.max(F.col("held") / F.col("windows")).alias("similarity"),
+                                                       F.max("literal").alias("copied")))
+    values = _slot_values(texts, items, asked, found, similar)
     return (similar.join(values, [similar["doc_id"].eqNullSafe(values["slot_doc"]),
                                   similar["item_id"].eqNullSafe(values["slot_item"])], "left")
             .select("doc_id", "item_id", "similarity", "copied", *[F.coalesce(c, F.lit(0)).alias(c)
                                                          for c in ("slots", "consistent", "changed")])
-            .where(F.col("copied") | (F.col("consistent") >= MIN_SIMILARITY * F.col("slots"))).drop("copied"))
+            .where((F.col("copied") == 1) | (F.col("consistent") >= MIN_SIMILARITY * F.col("slots"))).drop("copied"))
 
 
-def _slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
+def _slots(split: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """Place, kind and value of every placeholder of the given texts."""
-    both = rows.select(F.col(key), _templates(F.col("text")).alias("kinds"), _tokens(F.col("text")).alias("words"))
-    slots = F.filter(F.transform("kinds", lambda kind, i: F.struct(
-        i.alias(at), kind.alias("kind"), F.lower(F.get("words", i)).alias(value))),
+    slots = F.filter(F.transform("words", lambda kind, i: F.struct(
+        i.alias(at), kind.alias("kind"), F.lower(F.get("tokens", i)).alias(value))),
         lambda s: s["kind"].isin(NUMBER, UNIT, NAME))
-    return both.select(key, F.explode(slots).alias("slot")).select(key, "slot.*")
-
-
-def _slot_values(docs: DataFrame, benchmark: DataFrame, found: DataFrame, similar: DataFrame) -> DataFrame:
-    """Per leak, how many values the item has behind placeholders and how the document replaced them."""
-    asked = _slots(benchmark, "item_id", "item_slot", "old")
-    held = _slots(docs.select("doc_id", "text").join(similar.select("doc_id").distinct(), "doc_id", "left_semi"),
-                  "doc_id", "doc_slot", "new")
-    lined = (found.join(similar.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-             .join(asked, "item_id")
-             .where("item_slot between item_at and item_at + " + str(WINDOW - 1))
-             .select("doc_id", "item_id", "shift", "kind", "old", (F.col("item_slot") + F.col("shift")).alias("doc_slot"))
-             .distinct())
-    pairs = (lined.join(held, ["doc_id", "doc_slot", "kind"])
-             .groupBy("doc_id", "item_id", "shift", "kind", "old")
-             .agg(F.countDistinct("new").alias("values"), F.max(F.col("new") != F.col("old")).alias("other")))
-    return (pairs.groupBy(F.col("doc_id").alias("slot_doc"), F.col("item_id").alias("slot_item"))
-            .agg(F.count("*").alias("slots"), F.count_if(F.col("values") == 1).alias("consistent"),
-                 F.count_if("other").alias("changed")))
+    return split.select(key, F.explode(slots).alias("slot")).select(key, "slot.*")
+
+
+def _slot_values(texts: DataFrame, items: DataFrame, asked: DataFrame, found: DataFrame, similar: DataFrame) -> DataFrame:
+    """Per leak, how many values the item has behind placeholders and how the document replaced them.
+
+    The document is judged as a whole, which allows for words added inside the question, and for each place on its own,
+    as it may hold the question several times with different values.  The best result counts.
+    """
+    inside = F.col("item_slot").between(F.col("item_at"), F.col("item_at") + WINDOW - 1)
+    old = stored(asked.where("literal = 0").select("item_id", "item_at").distinct()
+                 .join(_slots(items, "item_id", "item_slot", "old"), "item_id").where(inside))
+    totals = old.groupBy(F.col("item_id").alias("of_item")).agg(F.countDistinct("kind", "old").alias("slots"))
+    new = _slots(texts.join(similar.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", "doc_slot", "new")
+    pairs = (found.where("literal = 0").join(similar.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
+             .join(old, ["item_id", "item_at"])
+             .select("doc_id", "item_id", "shift", "kind", "old", (F.col("item_slot") + F.col("shift")).alias("doc_slot")).distinct()
+             .join(new, ["doc_id", "doc_slot", "kind"])
+             .select("doc_id", "item_id", F.explode(F.array("shift", F.lit(None))).alias("place"), "kind", "old", "new").distinct())
+    leak = ["doc_id", "item_id", "place"]
+    replaced = pairs.groupBy(*leak, "kind", "old").agg(F.count("*").alias("values"), F.max("new").alias("new"),
+                                                       F.max(F.col("new") != F.col("old")).alias("other"))
+    judged = replaced.groupBy(*leak, "kind", "new").agg(
+        F.when((F.count("*") == 1) & (F.max("values") == 1), 1).otherwise(0).alias("consistent"), F.count_if("other").alias("changed"))
+    best = judged.groupBy(*leak).agg(F.sum("consistent").alias("consistent"), F.sum("changed").alias("changed"))
+    return (best.groupBy(F.col("doc_id").alias("slot_doc"), F.col("item_id").alias("slot_item"))
+            .agg(F.max(F.struct("consistent", "changed")).alias("best"))
+            .join(totals, F.col("slot_item") == F.col("of_item"))
+            .select("slot_doc", "slot_item", "slots", "best.*"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER = 4
 UNDETERMINED = "und"
-MIN_SHARE = 1e-7
-"""N-grams with a smaller share of their language's letters are left out; this bounds a model's size at any corpus size."""
+TEXTS_PER_LANGUAGE = 20_000
+"""Different texts of each language that the models are fitted on at most, chosen by a hash; this bounds their size."""
 
 REJECTED_SHARE = 0.001
 MARGIN = 1.6
@@ -171,13 +171,16 @@ class LanguageModel:
         return sums / np.maximum(sizes, 1)[:, None], sizes
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Fit the models and their rejection thresholds on all rows of ``docs`` with a language and a letter.
+def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Fit the models on up to ``per_language`` different texts of each language, with all their n-grams.
 
-    Thresholds follow from the bits a letter that each language's own texts need, see ``MARGIN``.
+    Thresholds come from all rows of ``docs`` with a language and a letter.  They follow from the bits a letter that each language's own texts need, see ``MARGIN``.
     """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
-    counts = _gram_counts(known)
+    keyed = known.withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    counts = _gram_counts(keyed.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]).select("text", "lang"))
     model = _kneser_ney(counts)
     if model.languages:
         limits = {r["lang"]: r["bits"] for r in _own_bits(known, model).groupBy("lang").agg(
@@ -204,11 +207,8 @@ def _gram_counts(known: DataFrame) -> pd.DataFrame:
             yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)),
                                    pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
-    grams = known.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"))
-    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
-    return (grams.join(F.broadcast(totals), "lang").where(F.col("n") >= MIN_SHARE * F.col("total"))
-            .select("lang", "gram", "n").toPandas())
+    return known.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n")).toPandas()
 
 
 def _summed(grams: np.ndarray, n: np.ndarray, more: np.ndarray, m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -307,7 +307,7 @@ def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs
-    judged = identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    judged = identify(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where("language.accepted").select("row.*")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -29,7 +30,11 @@ INNER_STEP = 64
 RUN_TOKENS = 1 << 20
 """Tokens that are packed together, which bounds a task's memory; one longer document is a run of its own."""
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"""
+
+SPACES = re.compile("[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
+LONG_RUN = 100_000
+"""Length from which white space before a word is encoded by itself, as the pattern cannot step back through much more."""
 
 
 class TokenEncoder:
@@ -49,12 +54,17 @@ class TokenEncoder:
         ranks = {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items()
                  if token not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._special = tuple(special)
         ends = [i for token, i in ranks.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]
         self.ends_sentence = np.zeros(max(*ranks.values(), *special.values()) + 1, bool)
         self.ends_sentence[ends] = True
 
     def encode(self, text: str) -> bytes:
-        return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
+        # A token ends before the last space of a run in any case, unless the text or a special token ends the run.
+        long_runs = [run for run in SPACES.finditer(text) if run.end() - run.start() >= LONG_RUN] if len(text) >= LONG_RUN else []
+        cuts = [run.end() - 1 for run in long_runs if run.end() < len(text) and not text.startswith(self._special, run.end())]
+        parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        return b"".join(array("I", self._encoding.encode(part, allowed_special="all")).tobytes() for part in parts)
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> np.ndarray:

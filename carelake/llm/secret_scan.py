@@ -70,7 +70,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``MASK``; overlapping findings are replaced as one."""
-    found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, s: Column) -> Column:

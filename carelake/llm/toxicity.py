@@ -39,6 +39,8 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 UNKNOWN = 2 << BUCKET_BITS
 """Feature that no word has; it stands for the gap between texts."""
 
+SCORE_STEPS = 10_000
+
 MIN_TEXTS = 3
 """Training texts that must hold a feature for it to get an embedding; rarer ones could only be learned by heart."""
 
@@ -118,7 +120,7 @@ def _chance(logits: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Fit on at most ``per_label`` labelled texts of each label.
+    """Fit on at most ``per_label`` labelled texts of each label, then calibrate thresholds on all labelled texts.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows without either are ignored.  ``lang`` only serves to
     calibrate a threshold per language, which never enters a score.
@@ -128,11 +130,13 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     chosen = known.where("toxic = 1").orderBy(hashed, "doc_id").limit(per_label).unionByName(
         known.where("toxic = 0").orderBy(hashed, "doc_id").limit(per_label))
     rows = (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "lang", "toxic").toPandas().sort_values(["doc_id", "toxic"]))
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(np.float32), rows["lang"].tolist())
+            .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "toxic"]))
+    model = fit(rows["text"].tolist(), rows["toxic"].to_numpy(np.float32))
+    model.thresholds = _thresholds(score_texts(docs.select("doc_id", "text", "lang").join(known, "doc_id"), model))
+    return model
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str | None]) -> ToxicityModel:
+def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Train the network with Adagrad steps; only the words behind each filter's maximum take part in a step."""
     random = np.random.default_rng(0)
     words = [word_features(letters(t)) for t in texts]
@@ -193,22 +197,30 @@ def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str | None])
                 parameter -= rate * gradient / np.sqrt(square)
             bias_square += bias_gradient ** 2
             model.bias -= rate * bias_gradient / bias_square ** 0.5
-    model.thresholds = _thresholds(model.scores(texts), toxic, languages)
     return model
 
 
-def _thresholds(scores: np.ndarray, toxic: np.ndarray, languages: list[str | None]) -> dict[str, float]:
-    """Per language, the middle between the two scores that separate its labelled texts best (by F1)."""
-    out = {}
-    frame = pd.DataFrame({"lang": languages, "score": scores, "toxic": toxic})
-    for lang, own in frame.groupby("lang"):
-        own = own.sort_values("score", ascending=False)
-        hits = own["toxic"].cumsum().to_numpy()
-        f1 = 2 * hits / (np.arange(1, len(own) + 1) + own["toxic"].sum())
-        last = int(f1.argmax())
-        ranked = np.append(own["score"].to_numpy(), 0.0)
-        out[str(lang)] = float((ranked[last] + ranked[last + 1]) / 2) if own["toxic"].any() else 1.0
-    return out
+def _thresholds(scored: DataFrame) -> dict[str, float]:
+    """Per language, the score that separates its labelled texts best (by F1), to one in ``SCORE_STEPS``.
+
+    Languages without a toxic text get the threshold of all texts together.
+    """
+    steps = (scored.groupBy("lang", F.floor(F.col("toxicity") * SCORE_STEPS).cast("int").alias("step"))
+             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
+
+    def best(own: pd.DataFrame) -> float | None:
+        own = own.groupby("step")[["toxic", "n"]].sum().sort_index(ascending=False)
+        if not own["toxic"].sum():
+            return None
+        f1 = 2 * own["toxic"].cumsum() / (own["n"].cumsum() + own["toxic"].sum())
+        last = int(f1.to_numpy().argmax())
+        # The middle between the last step above the threshold and the first one below it.
+        below = own.index[last + 1] + 1 if last + 1 < len(own) else 0
+        return float(own.index[last] + below) / 2 / SCORE_STEPS
+
+    pooled = best(steps)
+    found = {str(lang): best(own) for lang, own in steps.groupby("lang")}
+    return {lang: pooled if limit is None else limit for lang, limit in found.items() if pooled is not None}
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -35,3 +35,17 @@ def test_dropping_leaks_keeps_clean_rows(spark):
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert sorted(r.doc_id or 0 for r in C.drop_leaks(docs, items).collect()) == [0, 2]
     assert C.drop_leaks(docs, items.limit(0)).count() == 3
+
+
+def test_numbers_alone_prove_nothing_and_values_map_one_to_one(spark):
+    rope = "Tom has 3 apples and gives 12 km of rope to Anna, then Tom buys 7 more apples for Anna, who wants them all today"
+    items = [(1, "1, 1, 2, 3, 5, 8, 13"), (2, rope)]
+    changed = rope.replace("Tom", "Bob").replace("Anna", "Olga").replace("12", "40").replace("7", "9")
+    docs = [(1, "The scores were 4, 8, 1, 9, 3, 7, 2 and no more"),
+            (2, rope.replace("Tom", "Tim").replace("Anna", "Tim").replace("12", "5").replace("3", "5").replace("7", "5")),
+            (3, changed), (4, changed.replace("gives", "gladly gives")), (5, "So: 1, 1, 2, 3, 5, 8, 13."),
+            (6, changed + ". " + rope.replace("Tom", "Eve").replace("12", "13").replace("7", "8")),
+            (7, "17 4 " * 100_000), (8, f"{'a long text ' * 50_000} {changed}")]
+    got = C.find_leaks(spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as words", "2 as item_id"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(3, 2), (4, 2), (5, 1), (6, 2), (8, 2)}

@@ -39,3 +39,15 @@ def test_without_labels_all_rows_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
     assert L.drop_unknown_languages(docs).count() == 2
     assert L.drop_unknown_languages(docs.limit(0)).columns == docs.columns
+
+
+def test_repeating_a_corpus_changes_nothing(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001/documents.parquet")).select("doc_id", "text", "lang")
+    few, many = (L.train(d, per_language=40) for d in (docs, docs.unionByName(docs).unionByName(docs)))
+    texts = [r["text"] for r in docs.collect()] + ["", None, "word " * 300_000]
+    assert (few.bits(texts)[0] == many.bits(texts)[0]).all() and (few.max_bits == many.max_bits).all()
+
+
+def test_columns_with_dots_survive(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", 5)], ["doc_id", "text", "lang", "a.b"])
+    assert L.drop_unknown_languages(docs).columns == docs.columns

@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -41,6 +42,19 @@ def test_a_partition_with_one_short_document_is_packed(spark):
     assert sum(len(r.ids) // 4 for r in rows) == rows[0].doc_tokens < 1023
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\t ", "x", "1", "."])
+@pytest.mark.parametrize("end", ["", "y z", "\n", "!", "<|endoftext|>"])
+def test_very_long_runs_keep_their_ids(run, end):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + run * (1_000_000 // len(run)) + end
+    assert np.frombuffer(encoder().encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@cache
+def encoder():
+    return P.TokenEncoder(P.read_vocabulary())
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_cuts_cost_no_more_than_any_other_choice(seed):
     rng = random.Random(seed)

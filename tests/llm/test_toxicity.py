@@ -20,3 +20,10 @@ def test_odd_texts_and_an_untrained_model(spark):
     model = T.train(docs, spark.createDataFrame([(None, 1), (9, None)], "doc_id long, toxic int"))
     got = T.score_texts(docs, model).select("toxicity", T.language_threshold(model).alias("limit")).collect()
     assert len(got) == 3 and all(0 <= r.toxicity <= 1 and r.limit == 0.5 for r in got)
+
+
+def test_thresholds_come_from_all_labelled_texts(spark):
+    # Made-up scores.  The third language has no toxic text and takes the threshold of all.
+    rows = [("a", 1, 0.75), ("a", 0, 0.5), ("a", 0, 0.1), ("b", 1, 0.25), ("b", 0, 0.05), ("b", 1, 0.3), ("c", 0, 0.02)] * 4
+    found = T._thresholds(spark.createDataFrame(rows, "lang string, toxic int, toxicity double"))
+    assert {k: round(v, 2) for k, v in found.items()} == {"a": 0.63, "b": 0.15, "c": 0.18}
