@@ -470,9 +470,13 @@ def readmission_hazards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matched_readmission_controls(spark: SparkSession, folder: str) -> DataFrame:
-    """Patients sent home with home health care, each with a comparable one sent home without."""
+    """Patients sent home with home health care, each with a comparable one; the groups' balance and rates are stored."""
     m = C.mart(spark, folder)
-    return MT.matched_controls(stored(MT.first_stays(C.loaded(spark, folder).encounters, m.dim_patient, m.mart_readmission_30d)))
+    stays = stored(MT.first_stays(C.loaded(spark, folder).encounters, m.dim_patient, m.mart_readmission_30d))
+    root = scratch_path(spark, "matched-readmissions")
+    pairs = storage.materialize(MT.matched_controls(stays), f"{root}/pairs")
+    storage.materialize(MT.balance(stays, pairs), f"{root}/balance")
+    return pairs
 
 
 def distinct_patients_any_period(spark: SparkSession, folder: str) -> DataFrame:
