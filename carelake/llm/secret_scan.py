@@ -116,7 +116,7 @@ def _is_random(candidate: Column) -> Column:
     limit = F.when(F.regexp_like(candidate, F.lit(CLASS_LIMITS[0][0])), CLASS_LIMITS[0][1])
     for pattern, bits in CLASS_LIMITS[1:]:
         limit = limit.when(F.regexp_like(candidate, F.lit(pattern)), bits)
-    return (highest_entropy(candidate) >= limit) & ~F.regexp_like(candidate, F.lit(ALLOWED))
+    return ~F.regexp_like(candidate, F.lit(ALLOWED)) & (highest_entropy(candidate) >= limit)
 
 
 def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
@@ -124,25 +124,29 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
 
     Each step adds the entering character to the counts and takes the leaving
     one out.  With counts c the entropy is log2(w) - sum(c * log2(c)) / w, so only the terms of
-    those two characters change.  Strings shorter than the window have entropy 0.
+    those two characters change.  Strings shorter than the window have entropy 0.  The counts are kept as
+    one string, in which the character at place k + 1 has the count of character k as its code: a step then
+    replaces two characters instead of writing a new array.
     """
     term = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
-    codes = F.transform(F.split(candidate, ""), lambda c: F.ascii(c))
-    steps = F.zip_with(codes, F.concat(F.array_repeat(F.lit(-1), window), codes),
+    count = lambda counts, code: F.ascii(F.substring(counts, code + 1, F.lit(1)))
+    put = lambda counts, code, n: F.overlay(counts, F.char(n), code + 1, F.lit(1))
+    codes = F.transform(F.filter(F.split(candidate, ""), lambda c: c != ""), lambda c: F.ascii(c))
+    steps = F.zip_with(codes, F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), 1, F.size(codes)),
                        lambda new, old: F.struct(new.alias("new"), old.alias("old")))
-    steps = F.filter(steps, lambda s: s["new"].isNotNull())
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"),
+    start = F.struct(F.repeat(F.char(F.lit(0)), F.lit(128)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"),
                      F.lit(0.0).alias("best"))
 
     def step(state: Column, s: Column) -> Column:
-        entering = F.get(state["counts"], s["new"])
-        leaving = F.coalesce(F.get(state["counts"], s["old"]), F.lit(0))
-        change = F.when(s["new"] == s["old"], 0.0).otherwise(
-            term(entering + 1) - term(entering) + term(leaving - 1) - term(leaving))
-        counts = F.transform(state["counts"], lambda c, k: c + (k == s["new"]).cast("int") - (k == s["old"]).cast("int"))
-        total, seen = state["sum"] + change, state["seen"] + 1
+        counts, seen = state["counts"], state["seen"] + 1
+        entering, leaving = count(counts, s["new"]), count(counts, s["old"])
+        added = put(counts, s["new"], entering + 1)
+        moved = F.when(s["old"] < 0, added).otherwise(put(added, s["old"], leaving - 1))
+        change = term(entering + 1) - term(entering) + F.when(s["old"] < 0, 0.0).otherwise(term(leaving - 1) - term(leaving))
+        same = s["new"] == s["old"]
+        total = state["sum"] + F.when(same, 0.0).otherwise(change)
         entropy = F.when(seen >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), seen.alias("seen"),
+        return F.struct(F.when(same, counts).otherwise(moved).alias("counts"), total.alias("sum"), seen.alias("seen"),
                         F.greatest(state["best"], entropy).alias("best"))
 
     return F.aggregate(steps, start, step, lambda state: state["best"])

@@ -41,26 +41,47 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``captures`` has ``url`` and ``fetched_at``.  A page is blocked when the entry that counts says so.  Without a host or a
     fetch time, or without a valid entry, it is not blocked and the last two columns are null.  An
-    entry holds from its own moment until just before the next one.
+    entry holds from its own moment until just before the next one.  Repeated captures are all kept.
 
-    The list history is looked up once per host.  It is stored before the join, so that a host with a
-    large share of all captures can be split over several tasks.
+    Each host is looked up once for every moment at which it was fetched.  The answers are stored before they are joined to
+    the captures, so that a host with a large share of all captures can be split over several tasks.
     """
     named = captures.withColumn("host", host_of())
+    intervals = stored(validity_intervals(entries))
     parts = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)),
                            lambda k: F.array_join(F.slice(parts, k, F.size(parts)), "."))
-    hosts = named.where("host is not null").select("host").distinct().select(
-        "host", F.explode(suffixes).alias("listed_host"))
-    entry = F.struct(F.length("listed_host").alias("detail"), "listed_host", "action", "valid_from", "valid_to")
-    history = stored(hosts.join(validity_intervals(entries), "listed_host").groupBy(F.col("host").alias("known_host"))
-                     .agg(F.sort_array(F.collect_list(entry), asc=False).alias("history")))
-    joined = named.select(F.struct(*named.columns).alias("row"), F.col("host").alias("join_host")).join(
-        history, F.col("join_host") == F.col("known_host"), "left")
-    valid = F.filter("history", lambda e: (e["valid_from"] <= F.col("row.fetched_at")) & (
-        e["valid_to"].isNull() | (F.col("row.fetched_at") < e["valid_to"])))
-    judged = joined.select("row", F.get(valid, F.lit(0)).alias("entry"))
-    return judged.select(
-        *[F.col("row")[c].alias(c) for c in named.columns if c not in ("blocked", "listed_host", "listed_since")],
-        F.coalesce(F.col("entry.action") == "block", F.lit(False)).alias("blocked"),
-        F.col("entry.listed_host").alias("listed_host"), F.col("entry.valid_from").alias("listed_since"))
+    moments = named.select("host", "fetched_at").where("host is not null and fetched_at is not null").distinct()
+    listed = named.where("host is not null").select("host").distinct().select(
+        "host", F.explode(suffixes).alias("listed_host")).join(intervals, "listed_host", "left_semi")
+    valid = entries_in_force(moments.join(listed, "host"), intervals)
+    judged = stored(valid.groupBy(F.col("host").alias("judged_host"), F.col("fetched_at").alias("judged_at")).agg(
+        F.max(F.struct(F.length("listed_host"), "listed_host", "entry")).alias("verdict")))
+    joined = named.select(F.struct("*").alias("row"), F.col("host").alias("join_host"), F.col("fetched_at").alias("join_at")) \
+        .join(judged, (F.col("join_host") == F.col("judged_host")) & (F.col("join_at") == F.col("judged_at")), "left")
+    return joined.select(
+        *[F.col("row")[c].alias(c) for c in named.columns if c.lower() not in ("blocked", "listed_host", "listed_since")],
+        F.coalesce(F.col("verdict.entry.action") == "block", F.lit(False)).alias("blocked"),
+        F.col("verdict.listed_host").alias("listed_host"), F.col("verdict.entry.valid_from").alias("listed_since"))
+
+
+def entries_in_force(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
+    """As-of join: ``lookups`` with ``entry``, the interval of ``listed_host`` that holds at ``fetched_at``; others are dropped.
+
+    Lookups and intervals of a host are sorted together, hour by hour, so that a host with many of either is spread
+    over tasks.  Every hour starts with the last interval of the hours before it.
+    """
+    hour = lambda at: F.date_trunc("hour", at).alias("hour")
+    asked = stored(lookups.select("listed_host", hour("fetched_at"), "host", "fetched_at"))
+    opened = intervals.select("listed_host", hour("valid_from"), F.struct("valid_from", "valid_to", "action").alias("entry"))
+    hours = opened.groupBy("listed_host", "hour").agg(F.max("entry").alias("entry")).unionByName(
+        asked.select("listed_host", "hour").distinct(), allowMissingColumns=True)
+    per_hour = hours.groupBy("listed_host", "hour").agg(F.max("entry").alias("entry"))
+    before = W.partitionBy("listed_host").orderBy("hour").rowsBetween(W.unboundedPreceding, -1)
+    carried = per_hour.withColumn("entry", F.last("entry", ignorenulls=True).over(before)).where("entry is not null")
+    rows = asked.unionByName(opened.unionByName(carried), allowMissingColumns=True)
+    so_far = W.partitionBy("listed_host", "hour").orderBy(
+        F.coalesce("fetched_at", "entry.valid_from"), F.col("host").asc_nulls_first()).rowsBetween(
+        W.unboundedPreceding, W.currentRow)
+    return rows.withColumn("entry", F.last("entry", ignorenulls=True).over(so_far)).where(
+        "host is not null and (entry.valid_to is null or fetched_at < entry.valid_to) and entry is not null").drop("hour")
