@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators import accruals as AC
 from carelake.operators import approx as A
 from carelake.operators import change_points as CP
+from carelake.operators import communities as CM
+from carelake.operators import forecast as FC
 from carelake.operators import integrity as I
 from carelake.operators import mart as M
 from carelake.operators import matching as MT
 from carelake.operators import models as ML
+from carelake.operators import pathway_mining as PM
 from carelake.operators import pathways as P
 from carelake.operators import periods as PD
 from carelake.operators import quality as Q
@@ -490,6 +493,21 @@ def volume_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return CP.volume_change_points(C.loaded(spark, folder).encounters)
 
 
+def gapped_care_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of visits that at least 1 % of patients share, other visits allowed in between."""
+    return PM.gapped_care_pathways(C.loaded(spark, folder).encounters)
+
+
+def diagnosis_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of diagnoses that the same patients tend to have."""
+    return CM.diagnosis_communities(stored(C.loaded(spark, folder).encounters.select("patient_id", "primary_diagnosis_code")))
+
+
+def admission_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected daily admissions of each service line for four weeks, from what the extracts showed by then."""
+    return FC.admission_forecast(C.raw_sources(spark, folder).encounters, RF.DEFAULT_CUTOFF)
+
+
 def relink_lab_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Lab orders filed under a wrong encounter, with the stay that fits; the repaired orders are stored."""
     raw = C.raw_sources(spark, folder)
@@ -577,6 +595,11 @@ def journey_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return RF.journey_as_of(spark, folder)
 
 
+def journey_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the journey report that changed between two extraction times."""
+    return RF.journey_changes(spark, folder)
+
+
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Journey after merging rows extracted after the cutoff into the mart."""
     return RF.incremental_refresh(spark, folder, scratch_path(spark, "refresh"))

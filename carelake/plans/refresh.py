@@ -2,6 +2,7 @@
 
 * :func:`journey_as_of` rebuilds the journey from the rows extracted up to
   a past moment, to reproduce an earlier report.
+* :func:`journey_changes` lists what differs between two such moments.
 * :func:`incremental_refresh` merges a batch of new rows into saved current
   rows and recomputes the mart tables only for the patients the batch touches.
 * :func:`merge_source_batches` upserts an extract day by day into a keyed
@@ -38,6 +39,28 @@ def journey_as_of(spark: SparkSession, sources: str, as_of: str = DEFAULT_CUTOFF
     return derive_mart(loaded_sources(raw), hot_patients(raw)).mart_patient_journey
 
 
+def changed_values(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Values that differ between two tables with the same columns and one row per ``key``, as text, one per row.
+
+    ``change`` is ``added`` or ``removed`` where only one table has the key, else ``changed``.  Null equals null.  A null
+    in a row that appears or vanishes is no change.
+    """
+    columns = [c for c in new.columns if c != key]
+    side = lambda df, name: df.select(key, F.struct(*[F.col(c).cast("string").alias(c) for c in columns]).alias(name))
+    both = side(old, "old").join(side(new, "new"), key, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), change.alias("change"), F.col("old")[c].alias("old_value"),
+                                F.col("new")[c].alias("new_value")) for c in columns])
+    differing = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return both.select(key, F.inline(differing))
+
+
+def journey_changes(spark: SparkSession, sources: str, old_as_of: str = DEFAULT_CUTOFF,
+                    new_as_of: str = "2026-02-01 00:00:00") -> DataFrame:
+    """What changed in the patient journey between two extraction times, patients who appear or vanish included."""
+    return changed_values(journey_as_of(spark, sources, old_as_of), journey_as_of(spark, sources, new_as_of), "patient_id")
+
+
 @dataclass(frozen=True)
 class MartState:
     """What an incremental refresh keeps between runs."""
