@@ -67,7 +67,7 @@ def _clear_mart(spark: SparkSession, root: str, patients: DataFrame, encounters:
     """Erase the patients from all builds and SQL step results under ``root``; returns the folders replaced.
 
     Source tables lose their rows, and the derived tables are derived anew from what is left, so
-    that totals of other patients no longer count erased rows either.
+    that totals of other patients no longer count erased rows either.  SQL steps run again for the same reason.
     """
     replaced = []
     for build_id in build.build_ids(spark, root):
@@ -91,7 +91,8 @@ def _clear_mart(spark: SparkSession, root: str, patients: DataFrame, encounters:
         if len(cleared) == len(S.SOURCE_TABLES):
             loaded = SourceTables(*cleared.values())
             derive_mart(loaded, hot_patients(loaded), reuse=replace)
-    for name, folder in sql_steps.step_tables(spark, root).items():
-        replaced.append(folder)
-        sql_steps.store_step_table(spark, root, name, _without(spark.read.parquet(folder), patients, encounters))
-    return replaced
+    results = sql_steps.step_tables(spark, root)
+    again = sql_steps.run_again(spark, root)
+    for name in results.keys() - set(again):  # results whose SQL was not recorded
+        sql_steps.store_step_table(spark, root, name, _without(spark.read.parquet(results[name]), patients, encounters))
+    return [*replaced, *results.values()]

@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +27,6 @@ from carelake.sources.loading import current_sources, loaded_sources, validate
 
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
-DAYS_AT_ONCE = 8
-"""Extraction days that are written at the same time; they are still committed one by one, in date order."""
-
 
 def journey_as_of(spark: SparkSession, sources: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """The patient journey over the raw rows extracted at or before ``as_of``."""
@@ -205,38 +201,50 @@ def incremental_refresh(spark: SparkSession, sources: str, root: str,
 
 
 def merge_source_batches(spark: SparkSession, sources: str, target: str) -> DataFrame:
-    """Upsert ``src_encounters`` into ``target``, one batch per extraction day in date order.
+    """Upsert ``src_encounters`` into ``target`` in the order of extraction days; returns the current row of each key.
 
-    The target keeps the latest row of each key for each day, and a key's current row is the latest
-    over all days.  The marker lists the merged days and moves on after each one, so a restarted run
-    continues at the first day that is not merged.  The last merged day is merged again, as is any day whose number
-    of rows has changed since, so that rows which arrive late are included.
+    Every commit leaves one stored table with one row per key, and a marker with the days merged so far, at which a
+    restarted run continues.  A commit takes the next day, and further ones as long as together they have fewer rows than
+    the target.  So rewriting the target costs no more than a few reads of the extract, however many days are
+    pending.  The last merged day is merged again, as is any day whose number of rows has changed since, so that rows
+    which arrive late are included.  Tables that a later commit of the same run replaces are deleted.
     """
     apply_recommended_conf(spark)
     raw = read_extract(spark, f"{sources.rstrip('/')}/{S.ENCOUNTERS}.parquet", S.ENCOUNTERS)
     key, at = S.KEYS[S.ENCOUNTERS], F.col(S.EXTRACTED_AT)
-    stored_rows = lambda *folders: spark.read.schema(S.RAW_SCHEMAS[S.ENCOUNTERS]).parquet(*folders).select(*raw.columns)
-    marker = (storage.read_marker(spark, f"{target}/_progress") or "").split("\n")
+    stored_rows = lambda folder: spark.read.schema(S.RAW_SCHEMAS[S.ENCOUNTERS]).parquet(folder).select(*raw.columns)
+    marker = (storage.read_marker(spark, f"{target}/_merged") or "").split("\n")
     done = {day: rest for day, *rest in (line.split("\t") for line in marker if line)}
-    last = max(done, default=None)
+    folder = next((place for place, _ in done.values()), None)
+    current = stored_rows(folder) if folder else spark.createDataFrame([], raw.schema)
+    last, size = max(done, default=None), current.count()
     days = raw.groupBy(F.to_date(at).alias("day")).count().orderBy("day").collect()
-    pending = [(day, day.isoformat() if day else "", str(count)) for day, count in days]
-    pending = [x for x in pending if x[1] not in done or x[1] == last or done[x[1]][1:] != [x[2]]]
-
-    def merge_day(day, name: str) -> str:
-        start = F.lit(day).cast("timestamp_ntz")
-        batch = raw.where((at >= start) & (at < start + F.expr("interval 1 day")) if day else at.isNull())
-        if name in done:
-            batch = batch.unionByName(stored_rows(done[name][0]))
-        folder = storage.attempt_path(f"{target}/day-{name or 'unknown'}")
-        current_rows(batch, key).write.parquet(folder)
-        return folder
-
-    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
-        folders = pool.map(lambda x: merge_day(*x[:2]), pending)
-        for (_, name, count), folder in zip(pending, folders):
-            done[name] = [folder, count]
-            storage.write_marker(spark, f"{target}/_progress", "\n".join("\t".join([d, *x]) for d, x in done.items()))
-    if not done:
-        return spark.createDataFrame([], S.RAW_SCHEMAS[S.ENCOUNTERS])
-    return current_rows(stored_rows(*[folder for folder, *_ in done.values()]), key)
+    name = lambda day: day.isoformat() if day else ""
+    pending = [(day, count) for day, count in days if name(day) == last or done.get(name(day), [None])[1:] != [str(count)]]
+    if not pending:
+        return current
+    in_days = lambda some: F.coalesce(F.to_date(at).isin([d for d in some if d]), F.lit(None in some))
+    scratch = storage.attempt_path(f"{target}/pending")
+    batches = storage.materialize(raw.where(in_days([day for day, _ in pending])).repartitionByRange(at), scratch)
+    own = None
+    while pending:
+        taken, rows = 1, pending[0][1]
+        while taken < len(pending) and rows + pending[taken][1] < size:
+            rows += pending[taken][1]
+            taken += 1
+        batch, pending = pending[:taken], pending[taken:]
+        known = [day for day, _ in batch if day]
+        span = at.isNull() | at.between(F.lit(min(known)).cast("timestamp_ntz"),
+                                        F.date_add(F.lit(max(known)), 1).cast("timestamp_ntz")) if known else at.isNull()
+        arrived = batches.where(span & in_days([day for day, _ in batch]))
+        folder = storage.attempt_path(f"{target}/current")
+        current_rows(current.unionByName(arrived), key).write.parquet(folder)
+        done |= {name(day): [folder, str(count)] for day, count in batch}
+        storage.write_marker(spark, f"{target}/_merged",
+                             "\n".join("\t".join([day, folder, count]) for day, (_, count) in sorted(done.items())))
+        if own:
+            storage.delete_own(spark, own)
+        current, own = stored_rows(folder), folder
+        size = current.count()
+    storage.delete_own(spark, scratch)
+    return current

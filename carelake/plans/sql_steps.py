@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,31 @@ def run_sql_steps(spark: SparkSession, sources: str, root: str,
     taken = [name for name, _ in steps if name in build.ALL_TABLES]
     if taken or not steps:
         raise ValueError(f"steps need names of their own, not those of mart tables: {taken}")
-    build.mart_sql_session(spark, root, build.usable_build(spark, sources, root))
-    for name, query in steps:
+    return _run(spark, root, build.usable_build(spark, sources, root), steps)
+
+
+def run_again(spark: SparkSession, root: str) -> list[str]:
+    """Calculate the stored results anew over the latest build, run by run; returns the names of the steps."""
+    runs = _runs(spark, root)
+    for steps in runs:
+        _run(spark, root, build.latest_build(spark, root) or build.latest_build(spark, root, published_only=False), steps)
+    return [name for steps in runs for name, _ in steps]
+
+
+def _runs(spark: SparkSession, root: str) -> list[list]:
+    """The steps of each run of which results are still stored, earliest run first."""
+    return json.loads(storage.read_marker(spark, f"{root.rstrip('/')}/steps/_runs") or "[]")
+
+
+def _run(spark: SparkSession, root: str, build_id: str, steps: Sequence[tuple[str, str]]) -> DataFrame:
+    build.mart_sql_session(spark, root, build_id)
+    earlier = _runs(spark, root)
+    for n, (name, query) in enumerate(steps, 1):
         rows = store_step_table(spark, root, name, spark.sql(query))
         rows.createOrReplaceTempView(name)
+        replaced = {name for name, _ in steps[:n]}
+        kept = [run for run in earlier if not replaced >= {name for name, _ in run}]
+        storage.write_marker(spark, f"{root.rstrip('/')}/steps/_runs", json.dumps([*kept, list(map(list, steps[:n]))]))
     return rows
 
 

@@ -72,6 +72,8 @@ def test_erased_patients_leave_extracts_and_every_build(spark):
     for folder in [*tables, *sql_steps.step_tables(spark, root).values()]:
         rows = spark.read.parquet(folder)
         assert "patient_id" not in rows.columns or rows.where("patient_id = 'P1'").isEmpty(), folder
+    totals = spark.read.parquet(sql_steps.step_tables(spark, root)["emergency_use_by_segment"]).collect()
+    assert [tuple(r) for r in totals] == [("moderate", 1, 1, 1)]
     again = erase.erase_patients(spark, output, ["P1"], tempfile.mkdtemp(prefix="erase-"))
     assert again.where("rows_erased > 0").isEmpty()
 

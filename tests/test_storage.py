@@ -96,3 +96,12 @@ def test_late_rows_are_merged_and_a_stopped_merge_continues(spark, monkeypatch):
     row("E05", 1, 5).write.mode("append").parquet(path)
     merged = refresh.merge_source_batches(spark, folder, target)
     assert sorted(r.encounter_id for r in merged.collect()) == ["E01", "E02", "E03", "E04", "E05"]
+
+
+def test_the_merge_target_has_one_row_per_key(spark, small):
+    target = scratch_path(spark, "current")
+    merged = refresh.merge_source_batches(spark, small, target)
+    tables = [n for n in storage.list_names(spark, target) if not n.startswith("_")]
+    assert len(tables) == 1
+    stored = spark.read.parquet(f"{target}/{tables[0]}")
+    assert stored.count() == stored.select("encounter_id").distinct().count() == merged.count()
