@@ -2,9 +2,10 @@
 
 Each model splits its rows into training and held-out sets by a hash of
 the patient id (stable across runs and partitionings, and no patient is on
-both sides), trains a distributed estimator and scores every row.  Features
-are built with built-in expressions; categorical columns are indexed and
-one-hot encoded inside the ML pipeline.
+both sides), trains a distributed estimator and scores every row.  Fitting
+reads its rows many times, so they are stored first.  Features are built with
+built-in expressions; categorical columns are indexed and one-hot encoded
+inside the ML pipeline.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import expressions as X
 from carelake.operators.mart import Mart, high_utilizer_flag
+from carelake.session import stored
 from carelake.sources.extracts import SourceTables
 
 HOLDOUT_PERCENT = 20
@@ -153,8 +155,8 @@ def patient_segments_kmeans(journey: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Utilization segments from standardized (log-scaled) journey features."""
     cols = ["total_encounters", "emergency_visits", "inpatient_stays", "total_cost",
             "total_los_days", "total_lab_orders"]
-    frame = journey.select("patient_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
-                                           .alias(c) for c in cols])
+    frame = stored(journey.select("patient_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
+                                                  .alias(c) for c in cols]))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
