@@ -112,13 +112,14 @@ def claim_denial_model(loaded: SourceTables) -> DataFrame:
     enc = loaded.encounters.select("encounter_id", "encounter_type", "service_line",
                                    (X.micros_between("admit_datetime", "discharge_datetime")
                                     / X.MICROS_PER_HOUR).alias("stay_hours"))
-    frame = (loaded.claims.join(enc, "encounter_id", "left")
-             .select("claim_id", "patient_id", "payer", "encounter_type", "service_line",
-                     F.coalesce("stay_hours", F.lit(0.0)).alias("stay_hours"),
-                     F.col("allowed_amount").cast("double").alias("allowed_amount"),
-                     F.log1p(F.greatest(F.col("allowed_amount"), F.lit(0.0))).alias("log_amount"),
-                     F.col("denied_flag").cast("double").alias("label"),
-                     holdout_flag().alias("held_out")))
+    frame = stored(
+        loaded.claims.join(enc, "encounter_id", "left")
+        .select("claim_id", "patient_id", "payer", "encounter_type", "service_line",
+                F.coalesce("stay_hours", F.lit(0.0)).alias("stay_hours"),
+                F.col("allowed_amount").cast("double").alias("allowed_amount"),
+                F.log1p(F.greatest(F.col("allowed_amount"), F.lit(0.0))).alias("log_amount"),
+                F.col("denied_flag").cast("double").alias("label"),
+                holdout_flag().alias("held_out")))
     scored = _classifier(frame, ["payer", "encounter_type", "service_line"],
                          ["stay_hours", "allowed_amount", "log_amount"], "label")
     return scored.select("claim_id", "patient_id", "held_out",
