@@ -178,7 +178,8 @@ def high_utilizer_forecast(loaded: SourceTables, horizon_days: int = FORECAST_HO
     """
     from carelake.operators.mart import fact_encounter
 
-    fact = fact_encounter(loaded.encounters, loaded.claims)
+    fact = stored(fact_encounter(loaded.encounters, loaded.claims).select(
+        "patient_id", "encounter_type", "admit_date", "allowed_amount", "length_of_stay_hours"))
     last = fact.agg(F.max("admit_date")).first()[0]
     before = F.col("admit_date") < F.date_sub(F.lit(last), horizon_days)
     inputs = ["encounters", "emergency", "inpatient", "cost", "stay_hours"]
@@ -197,7 +198,7 @@ def high_utilizer_forecast(loaded: SourceTables, horizon_days: int = FORECAST_HO
     past = (history(fact.where(before)).join(followed, "patient_id", "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0))).withColumn("coming", F.lit(False)))
     coming = history(fact).withColumn("label", F.lit(0.0)).withColumn("coming", F.lit(True))
-    frame = past.unionByName(coming).withColumn("unseen", holdout_flag())
+    frame = stored(past.unionByName(coming).withColumn("unseen", holdout_flag()))
     scored = _classifier(frame.withColumn("held_out", F.col("unseen") | F.col("coming")), [], inputs, "label")
     of = lambda coming, value: F.max(F.when(F.col("coming") == coming, value))
     return scored.groupBy("patient_id").agg(
