@@ -136,12 +136,13 @@ def diagnosis_group(code):
 def length_of_stay_model(loaded: SourceTables, mart: Mart) -> DataFrame:
     """Predicted stay in hours, from what is known at admission."""
     pat = mart.dim_patient.select("patient_id", "risk_segment")
-    frame = (loaded.encounters.join(pat, "patient_id", "left")
-             .select("encounter_id", "patient_id", "encounter_type", "service_line", "risk_segment",
-                     diagnosis_group(F.col("primary_diagnosis_code")).alias("diagnosis"),
-                     (X.micros_between("admit_datetime", "discharge_datetime")
-                      / X.MICROS_PER_HOUR).alias("stay_hours"),
-                     holdout_flag().alias("held_out")))
+    frame = stored(
+        loaded.encounters.join(pat, "patient_id", "left")
+        .select("encounter_id", "patient_id", "encounter_type", "service_line", "risk_segment",
+                diagnosis_group(F.col("primary_diagnosis_code")).alias("diagnosis"),
+                (X.micros_between("admit_datetime", "discharge_datetime")
+                 / X.MICROS_PER_HOUR).alias("stay_hours"),
+                holdout_flag().alias("held_out")))
     stages, cat_out = _categorical(["encounter_type", "service_line", "risk_segment", "diagnosis"])
     stages.append(VectorAssembler(inputCols=cat_out, outputCol="features"))
     stages.append(GBTRegressor(featuresCol="features", labelCol="stay_hours", maxIter=30,

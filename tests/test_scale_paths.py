@@ -5,9 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators import approx, integrity, mart, models, pathways
+from carelake.operators import approx, integrity, mart, models, pathways, training
+from carelake.operators.sequencing import hot_keys, with_following_first
 from carelake.plans import context as C
-from carelake.sources import loading
+from carelake.sources import loading, storage
+from carelake.sources.extracts import SourceTables
+from tests import fixtures
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +95,25 @@ def test_sliced_global_ranking_equals_one_window(odd):
     sliced = with_position(rows, ["_all"], order, "rank", hot=[(0, n)])
     plain = rows.withColumn("rank", F.row_number().over(Window.partitionBy("_all").orderBy(*order)))
     assert _same(sliced, plain)
+def _counting(df, counter):
+    """``df`` with every row counted each time that it is computed."""
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
+def test_models_compute_their_rows_once(spark, data_dir):
+    raw = C.raw_sources(spark, os.path.join(data_dir, "sf0.001"))
+    src = loading.loaded_sources(raw)
+    journey = C.mart_from_raw(raw).mart_patient_journey
+    read = spark.sparkContext.accumulator(0)
+    models.patient_segments_kmeans(_counting(journey, read))
+    assert read.value == journey.count()
+    for fit in (models.claim_denial_model, models.high_utilizer_forecast,
+                lambda s: models.length_of_stay_model(s, C.mart_from_raw(raw))):
+        read = spark.sparkContext.accumulator(0)
+        fit(SourceTables(src.patients, _counting(src.encounters, read), src.lab_orders, src.claims)).collect()
+        assert read.value == src.encounters.count()
