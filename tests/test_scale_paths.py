@@ -117,3 +117,12 @@ def test_models_compute_their_rows_once(spark, data_dir):
         read = spark.sparkContext.accumulator(0)
         fit(SourceTables(src.patients, _counting(src.encounters, read), src.lab_orders, src.claims)).collect()
         assert read.value == src.encounters.count()
+
+
+def test_first_following_value_of_a_patient_with_many_rows(spark):
+    # At one look at every later row for each row, this would take over a billion steps.
+    n = 60_000
+    rows = spark.range(n).select(F.lit("P").alias("p"), "id", F.when(F.col("id") == n - 1, F.col("id")).alias("v"))
+    plan = with_following_first(rows, ["p"], ["id"], F.col("v"), "next")
+    assert "unboundedfollowing" not in plan._jdf.queryExecution().executedPlan().toString().lower()
+    assert plan.where(F.col("next") == n - 1).count() == n - 1
