@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake import schemas as S
 from carelake.sources import storage
 from carelake.sources.extracts import SourceTables
-from carelake.sources.loading import load_counts, load_sources
+from carelake.sources.loading import load_sources, loaded_sources
 
 REJECTED = "rejected_rows"
 
@@ -24,13 +24,16 @@ def store_sources(raw: SourceTables, root: str) -> DataFrame:
     A run that stops earlier leaves the earlier set in place.  Returns the counts of each source table.
     """
     spark = raw.patients.sparkSession
-    result = load_sources(raw)
     folders = {}
-    for name, rows in [*result.loaded.items(), (REJECTED, result.rejected)]:
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
         folders[name] = storage.attempt_path(f"{root}/{name}")
-        storage.materialize(rows, folders[name])
+        return storage.materialize(rows, folders[name])
+
+    result = load_sources(raw, loaded_sources(raw, keep))
+    keep(REJECTED, result.rejected)
     storage.write_marker(spark, f"{root}/_CURRENT", "\n".join(f"{n}\t{f}" for n, f in folders.items()))
-    return load_counts(raw, stored_sources(spark, root))
+    return result.counts
 
 
 def stored_sources(spark: SparkSession, root: str) -> SourceTables:

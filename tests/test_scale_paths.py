@@ -126,3 +126,18 @@ def test_first_following_value_of_a_patient_with_many_rows(spark):
     plan = with_following_first(rows, ["p"], ["id"], F.col("v"), "next")
     assert "unboundedfollowing" not in plan._jdf.queryExecution().executedPlan().toString().lower()
     assert plan.where(F.col("next") == n - 1).count() == n - 1
+
+
+def test_each_source_table_is_loaded_once(spark, tmp_path):
+    raw = fixtures.raw_tables(spark)
+    read = spark.sparkContext.accumulator(0)
+    counted = SourceTables(_counting(raw.patients, read), raw.encounters, raw.lab_orders, raw.claims)
+    loaded = loading.loaded_sources(counted, lambda name, df: storage.materialize(df, f"{tmp_path}/{name}"))
+    assert [df.count() for _, df in loaded.items()] == [df.count() for _, df in loading.loaded_sources(raw).items()]
+    assert read.value == raw.patients.count()
+
+
+def test_rejected_rows_are_the_same_from_stored_tables(spark, odd):
+    raw, src = odd
+    rejected = loading.load_sources(raw).rejected
+    assert rejected.count() and _same(rejected, loading.load_sources(raw, src).rejected)
