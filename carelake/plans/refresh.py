@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from carelake import schemas as S
 from carelake.operators.mart import MART_TABLES, Mart, derive_mart, dim_date
-from carelake.plans.context import hot_patients
+from carelake.plans.context import hot_patients, stored_loaded
 from carelake.session import apply_recommended_conf, stored
 from carelake.sources import storage
 from carelake.sources.extracts import (SourceTables, current_rows, extracted_up_to, read_extract,
                                        read_extracts)
-from carelake.sources.loading import current_sources, loaded_sources, validate
+from carelake.sources.loading import current_sources, validate
 
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
@@ -32,7 +32,7 @@ def journey_as_of(spark: SparkSession, sources: str, as_of: str = DEFAULT_CUTOFF
     """The patient journey over the raw rows extracted at or before ``as_of``."""
     apply_recommended_conf(spark)
     raw = extracted_up_to(read_extracts(spark, sources), as_of)
-    return derive_mart(loaded_sources(raw), hot_patients(raw)).mart_patient_journey
+    return derive_mart(stored_loaded(raw), hot_patients(raw)).mart_patient_journey
 
 
 def changed_values(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
