@@ -69,7 +69,7 @@ def initial_state(raw: SourceTables, root: str) -> MartState:
     """Current rows and mart tables of ``raw``, written under ``root``."""
     keep = lambda name, df: storage.materialize(df, f"{root}/state0/{name}")
     current = current_sources(raw).map(keep)
-    loaded = validate(current, with_rejected=False)[0]
+    loaded = validate(current, with_rejected=False, keep=lambda name, df: keep(f"loaded/{name}", df))[0]
     return MartState(current, derive_mart(loaded, hot_patients(raw), reuse=keep))
 
 
