@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake import schemas as S
 from carelake.functions import expressions as X
 from carelake.operators.mart import ABNORMAL_STATUSES, MART_SQL
-from carelake.operators.sequencing import with_running
+from carelake.operators.sequencing import with_running_all
 from carelake.sources.extracts import SourceTables
 
 TOTALS = {"encounters": "bigint", "emergency_visits": "bigint", "abnormal_labs": "bigint", "cost": X.DECIMAL_2}
@@ -48,8 +48,7 @@ def readmission_training_table(raw: SourceTables, encounters: DataFrame, readmis
             _changes(raw.claims, "claim_id", cost=F.coalesce(X.to_decimal2("allowed_amount"), F.lit(0)))):
         line = line.unionByName(part)
     order = ["at", F.col("encounter_id").isNotNull()]  # rows extracted at the very moment of discharge count
-    for total in TOTALS:
-        line = with_running(line, ["patient_id"], order, F.col(total), f"known_{total}", hot=hot_patients)
+    line = with_running_all(line, ["patient_id"], order, {f"known_{t}": F.col(t) for t in TOTALS}, hot=hot_patients)
     known = line.where("encounter_id is not null").select("encounter_id", "patient_id", "at",
                                                           *[f"known_{t}" for t in TOTALS])
 

@@ -95,6 +95,8 @@ def test_sliced_global_ranking_equals_one_window(odd):
     sliced = with_position(rows, ["_all"], order, "rank", hot=[(0, n)])
     plain = rows.withColumn("rank", F.row_number().over(Window.partitionBy("_all").orderBy(*order)))
     assert _same(sliced, plain)
+
+
 def _counting(df, counter):
     """``df`` with every row counted each time that it is computed."""
     def count(batches):
@@ -128,6 +130,15 @@ def test_first_following_value_of_a_patient_with_many_rows(spark):
     assert plan.where(F.col("next") == n - 1).count() == n - 1
 
 
+def test_training_rows_of_a_patient_with_many_rows_are_sliced(spark, odd):
+    assert hot_keys(spark.range(300_000).select(F.lit("P").alias("p")), ["p"]) == [("P", 300_000)]
+    raw, src = odd
+    flags = mart.mart_readmission_30d(mart.fact_encounter(src.encounters, src.claims))
+    hot = C.hot_patients(raw, hot_rows=4, lab_orders=True)
+    assert _same(training.readmission_training_table(raw, src.encounters, flags),
+                 training.readmission_training_table(raw, src.encounters, flags, hot))
+
+
 def test_each_source_table_is_loaded_once(spark, tmp_path):
     raw = fixtures.raw_tables(spark)
     read = spark.sparkContext.accumulator(0)
