@@ -23,7 +23,7 @@ from carelake.session import apply_recommended_conf, stored
 from carelake.sources import storage
 from carelake.sources.extracts import (SourceTables, current_rows, extracted_up_to, read_extract,
                                        read_extracts)
-from carelake.sources.loading import current_sources, validate
+from carelake.sources.loading import current_sources, loaded_sources, validate
 
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
@@ -32,7 +32,7 @@ def journey_as_of(spark: SparkSession, sources: str, as_of: str = DEFAULT_CUTOFF
     """The patient journey over the raw rows extracted at or before ``as_of``."""
     apply_recommended_conf(spark)
     raw = extracted_up_to(read_extracts(spark, sources), as_of)
-    return derive_mart(stored_loaded(raw), hot_patients(raw)).mart_patient_journey
+    return derive_mart(loaded_sources(raw), hot_patients(raw)).mart_patient_journey
 
 
 def changed_values(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -54,7 +54,13 @@ def changed_values(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 def journey_changes(spark: SparkSession, sources: str, old_as_of: str = DEFAULT_CUTOFF,
                     new_as_of: str = "2026-02-01 00:00:00") -> DataFrame:
     """What changed in the patient journey between two extraction times, patients who appear or vanish included."""
-    return changed_values(journey_as_of(spark, sources, old_as_of), journey_as_of(spark, sources, new_as_of), "patient_id")
+    apply_recommended_conf(spark)
+
+    def journey(as_of: str) -> DataFrame:
+        raw = extracted_up_to(read_extracts(spark, sources), as_of)
+        return derive_mart(stored_loaded(raw), hot_patients(raw)).mart_patient_journey
+
+    return changed_values(journey(old_as_of), journey(new_as_of), "patient_id")
 
 
 @dataclass(frozen=True)
