@@ -27,3 +27,12 @@ def test_thresholds_come_from_all_labelled_texts(spark):
     rows = [("a", 1, 0.75), ("a", 0, 0.5), ("a", 0, 0.1), ("b", 1, 0.25), ("b", 0, 0.05), ("b", 1, 0.3), ("c", 0, 0.02)] * 4
     found = T._thresholds(spark.createDataFrame(rows, "lang string, toxic int, toxicity double"))
     assert {k: round(v, 2) for k, v in found.items()} == {"a": 0.63, "b": 0.15, "c": 0.18}
+
+
+def test_texts_are_scored_before_they_meet_their_labels(spark):
+    docs = spark.createDataFrame([(1, "a word", "en"), (1, None, None), (2, "more", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1)], "doc_id long, toxic int")
+    found = T.labelled_scores(docs, labels.hint("merge"), T.fit([], []))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("SortMergeJoin") < plan.index("ArrowEvalPython")  # inputs are printed below what reads them
+    assert sorted((r.doc_id, r.lang or "", r.toxic) for r in found.collect()) == [(1, "", 0), (1, "", 1), (1, "en", 0), (1, "en", 1)]
