@@ -152,3 +152,20 @@ def test_rejected_rows_are_the_same_from_stored_tables(spark, odd):
     raw, src = odd
     rejected = loading.load_sources(raw).rejected
     assert rejected.count() and _same(rejected, loading.load_sources(raw, src).rejected)
+
+
+def test_whole_rows_meet_only_ids_without_a_parent(spark, odd, tmp_path):
+    raw, src = odd
+    plans = {}
+
+    def keep(name, df):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return storage.materialize(df, f"{tmp_path}/{name}")
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")  # less than the ids of all encounters
+    try:
+        loaded = loading.loaded_sources(raw, keep)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plans["src_lab_orders"] + plans["src_claims"]
+    assert all(_same(df, src.table(name)) for name, df in loaded.items())
