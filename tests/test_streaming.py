@@ -110,3 +110,22 @@ def test_a_batch_writes_only_its_own_rows(spark):
     first, second = handler.state._folders("rows")
     assert (spark.read.parquet(first).count(), spark.read.parquet(second).count()) == (12, 1)
     assert handler.current().count() == 12
+
+
+def test_a_batch_writes_flags_of_its_own_patients_only(spark):
+    raw, later = fx.raw_tables(spark), fx.T0 + dt.timedelta(days=1)
+    handler = SR.ReadmissionFlags(spark, tempfile.mkdtemp(prefix="flags-"))
+    rows = [SR.envelope(raw.table(t), t) for t in SR.TABLES]
+    handler(rows[0].unionByName(rows[1]).unionByName(rows[2]), 0)
+    # A second claim doubles E09's row, and P4 can no longer be loaded.
+    claim = raw.claims.where("claim_id = 'C09'").withColumn("claim_id", F.lit("C99"))
+    patient = raw.patients.where("patient_id = 'P4'").withColumn("city", F.lit(None).cast("string"))
+    changes = type(raw)(patient, raw.encounters.limit(0), raw.lab_orders, claim).map(
+        lambda _, df: df.withColumn(S.EXTRACTED_AT, F.lit(later)))
+    handler(SR.envelope(changes.claims, S.CLAIMS).unionByName(SR.envelope(changes.patients, S.PATIENTS)), 1)
+    every = type(raw)(raw.patients.unionByName(changes.patients), raw.encounters, raw.lab_orders,
+                      raw.claims.unionByName(changes.claims))
+    expected = derive_mart(loaded_sources(every)).mart_readmission_30d
+    assert sorted(map(repr, handler.read_flags().collect())) == sorted(map(repr, expected.collect()))
+    written = spark.read.parquet(handler.state._folders("flags")[-1])
+    assert {r.encounter_id for r in written.collect()} == {"E09", "E10", "E11", "E12"}
