@@ -11,7 +11,7 @@ from carelake import schemas as S
 from carelake.operators.mart import derive_mart
 from carelake.plans import build, sql_steps
 from carelake.plans.context import hot_patients
-from carelake.session import apply_recommended_conf, stored
+from carelake.session import apply_recommended_conf, scratch_path
 from carelake.sources import storage
 from carelake.sources.extracts import SourceTables, read_extracts
 
@@ -29,12 +29,20 @@ def _without(rows: DataFrame, patients: DataFrame, encounters: DataFrame) -> Dat
 
 
 def _encounters_of(patients: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Ids of the encounters that any row of ``tables`` assigns to one of ``patients``."""
+    """Ids of the encounters that any row of ``tables`` assigns to one of ``patients``.
+
+    They are stored as a table, so that Spark knows their size and can broadcast a short list.
+    """
     found = [t.join(patients, "patient_id", "left_semi").select("encounter_id") for t in tables]
     ids = found[0]
     for more in found[1:]:
         ids = ids.unionByName(more)
-    return stored(ids.distinct())
+    return storage.materialize(ids.distinct(), scratch_path(patients.sparkSession, "erased-encounters"))
+
+
+def _listed(spark: SparkSession, patient_ids: Sequence[str]) -> DataFrame:
+    """The given ids as a table that is sent to the rows of other tables instead of shuffling those."""
+    return F.broadcast(spark.createDataFrame([(p,) for p in dict.fromkeys(patient_ids)], "patient_id string"))
 
 
 def erase_patients(spark: SparkSession, sources: str, patient_ids: Sequence[str], output: str,
@@ -48,7 +56,7 @@ def erase_patients(spark: SparkSession, sources: str, patient_ids: Sequence[str]
     """
     apply_recommended_conf(spark)
     raw = read_extracts(spark, sources)
-    patients = spark.createDataFrame([(p,) for p in dict.fromkeys(patient_ids)], "patient_id string")
+    patients = _listed(spark, patient_ids)
     encounters = _encounters_of(patients, raw.encounters)
     counts = []
     for name, rows in raw.items():

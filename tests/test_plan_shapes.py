@@ -5,7 +5,8 @@ import os
 import pytest
 
 from carelake import jobs
-from carelake.plans import refresh
+from carelake.plans import erase, refresh
+from carelake.sources.extracts import read_extracts
 
 QUERIES = ["mart_patient_journey", "mart_readmission_30d", "readmission_by_service_line",
            "quality_report", "overlapping_encounters", "care_episodes", "emergency_revisit_72h",
@@ -35,3 +36,11 @@ def test_as_of_filter_reaches_the_scan(spark, data_dir):
     df = refresh.journey_as_of(spark, os.path.join(data_dir, "sf0.001"), "2025-06-01 00:00:00")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(extracted_at), LessThanOrEqual(extracted_at" in plan
+
+
+def test_erasure_does_not_shuffle_the_extracts(spark, small):
+    raw = read_extracts(spark, small)
+    patients = erase._listed(spark, ["PAT-0000000001"])
+    encounters = erase._encounters_of(patients, raw.encounters)
+    for _, rows in raw.items():
+        assert "Exchange hashpartitioning" not in _plan(erase._without(rows, patients, encounters))
